@@ -43,6 +43,7 @@ class TableStore:
         base = (root or warehouse_root(spark)).rstrip("/")
         self.root = f"{base}/{namespace}"
         self.log_path = f"{self.root}/_commits"
+        self._written: dict[str, str] = {}
 
     # -- publishing ---------------------------------------------------------
     def _commits(self) -> DataFrame | None:
@@ -75,10 +76,13 @@ class TableStore:
         record = self.spark.createDataFrame(
             [(name, version, path, build_id, rows, now, seq)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._written[name] = path
         return path
 
     # -- reading ------------------------------------------------------------
     def path_of(self, name: str) -> str | None:
+        if name in self._written:
+            return self._written[name]
         latest = self._latest()
         if latest is None:
             return None
