@@ -97,6 +97,11 @@ people as (
 
 EXPLODE_ROSTER_PEOPLE_SQL = _PARSED_CTE + "select * from people"
 
+VALID_ROSTER_PEOPLE_SQL = _PARSED_CTE + """
+select pe.* from people pe
+where pe.payload_id in (select payload_id from parsed where not used_fallback)
+"""
+
 CREW_ROSTER_MESSAGES_SQL = _PARSED_CTE + """
 select payload_id, position, craft, name,
        name || ' is currently in space flying on the ' || craft || '! Hello! :)' as message

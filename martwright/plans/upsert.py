@@ -50,7 +50,8 @@ def merge_into_buckets(spark: SparkSession, path: str, fresh: DataFrame, touched
     checkpoint_root(spark)
     touched_keys = touched.select(key).where(F.col(key).isNotNull()).distinct() \
         .withColumn("bucket", _bucket(key, buckets))
-    current = spark.read.parquet(path)
+    stored_schema = fresh.withColumn("bucket", F.lit(0).cast("int")).schema
+    current = spark.read.schema(stored_schema).parquet(path)
     kept = current.join(touched_keys.select("bucket").distinct(), "bucket", "left_semi") \
         .join(touched_keys.select(key), key, "left_anti")
     new_content = kept.unionByName(fresh.withColumn("bucket", _bucket(key, buckets)))

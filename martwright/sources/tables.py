@@ -108,6 +108,14 @@ class TableStore:
         """Names of the tables whose latest version belongs to ``build_id``."""
         return {r["table_name"] for r in self.published(build_id).select("table_name").collect()}
 
+    def has_commit(self, name: str, build_id: str) -> bool:
+        """Whether any version of ``name`` was published under ``build_id``."""
+        commits = self._commits()
+        if commits is None:
+            return False
+        hit = commits.where((F.col("table_name") == name) & (F.col("build_id") == build_id))
+        return hit.limit(1).count() > 0
+
     def unpublished(self, name: str) -> list[str]:
         """Version folders of ``name`` that no commit points to (stopped writes)."""
         jvm = self.spark.sparkContext._jvm
