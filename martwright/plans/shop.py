@@ -1,7 +1,9 @@
 """Shop jobs: each takes a session and the folder of landed tables.
 
-These are the entry points a scheduler calls.  Read-only reports compose
-one lazy plan from the landed tables; jobs that build marts write them to a
+These are the entry points a scheduler calls.  A report that reads one mart
+composes one lazy plan from the landed tables.  A report that reads both
+marts along several branches first writes them to the checkpoint folder
+(see :func:`_marts`), and jobs that build marts write them to a
 :class:`~martwright.sources.tables.TableStore` and read the stored tables
 back, so a mart that feeds several branches is computed once.
 """
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions import month_start
 from martwright.operators import analytics, marts, staging
+from martwright.session import materialize
 from martwright.sources.landed import read_landed
 from martwright.sources.tables import TableStore
 
@@ -37,10 +40,28 @@ def staged_tables(spark: SparkSession, base_dir: str) -> Staged:
     )
 
 
+def _orders_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    st = staged_tables(spark, base_dir)
+    return marts.orders_mart(st.orders, st.payments)
+
+
+def _customers_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    st = staged_tables(spark, base_dir)
+    return marts.customers_mart(st.customers, marts.orders_mart(st.orders, st.payments))
+
+
 def _marts(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Customers and orders marts, each computed once and cut from its lineage.
+
+    Reports read the marts along several branches that need different
+    columns; without a cut, column pruning gives every branch its own scan,
+    deduplication and shuffle of the landed tables.  The marts are written
+    as parquet to the cluster's checkpoint folder instead and read back by
+    every branch.
+    """
     st = staged_tables(spark, base_dir)
-    orders = marts.orders_mart(st.orders, st.payments)
-    customers = marts.customers_mart(st.customers, orders)
+    orders = materialize(spark, marts.orders_mart(st.orders, st.payments), "orders_mart")
+    customers = materialize(spark, marts.customers_mart(st.customers, orders), "customers_mart")
     return customers, orders
 
 
@@ -135,27 +156,27 @@ def build_customers_mart(spark: SparkSession, base_dir: str, root: str | None =
 # -- analytics ------------------------------------------------------------
 
 def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
-    customers, _ = _marts(spark, base_dir)
+    customers = _customers_mart(spark, base_dir)
     return analytics.customer_segments(customers)
 
 
 def order_trends(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, orders = _marts(spark, base_dir)
+    orders = _orders_mart(spark, base_dir)
     return analytics.order_trends(orders)
 
 
 def customer_order_increases(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, orders = _marts(spark, base_dir)
+    orders = _orders_mart(spark, base_dir)
     return analytics.customer_order_increases(analytics.order_trends(orders))
 
 
 def customer_lifetime_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
-    customers, _ = _marts(spark, base_dir)
+    customers = _customers_mart(spark, base_dir)
     return analytics.customer_lifetime_analysis(customers)
 
 
 def segment_lifetime_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    customers, _ = _marts(spark, base_dir)
+    customers = _customers_mart(spark, base_dir)
     return analytics.segment_lifetime_profile(analytics.customer_lifetime_analysis(customers))
 
 
@@ -201,7 +222,7 @@ def monthly_payment_method_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def monthly_status_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, orders = _marts(spark, base_dir)
+    orders = _orders_mart(spark, base_dir)
     return analytics.monthly_status_breakdown(orders)
 
 
@@ -236,7 +257,7 @@ def approx_monthly_unique_customers(spark: SparkSession, base_dir: str) -> DataF
 
 def approx_monthly_median_order_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact paid-order count and a quantile-sketch median amount per month."""
-    _, orders = _marts(spark, base_dir)
+    orders = _orders_mart(spark, base_dir)
     paid = orders.where(F.col("amount").isNotNull())
     return paid.groupBy(month_start("order_date").alias("order_month")).agg(
         F.count(F.lit(1)).alias("paid_orders"),

@@ -59,3 +59,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def materialize(spark: SparkSession, df, name: str):
+    """Write ``df`` as parquet under the checkpoint folder and read it back.
+
+    Cuts the lineage the way ``checkpoint()`` does, with a columnar file that
+    later branches can prune and filter.  Each call writes a new folder.
+    """
+    import uuid
+
+    path = f"{checkpoint_root(spark)}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
