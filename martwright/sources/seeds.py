@@ -2,7 +2,7 @@
 
 A seed is a comma-separated file with a header row, standard double-quote
 quoting (a quote inside a value is doubled), NULL written as an empty
-unquoted field, dates as ``yyyy-MM-dd`` and timestamps as
+unquoted field and an empty string as ``""``, dates as ``yyyy-MM-dd`` and timestamps as
 ``yyyy-MM-dd HH:mm:ss.SSSSSS``.  Loading is strict: a row with the wrong
 number of fields or a value that does not parse as its declared type fails
 the job, and the error names the file.
@@ -19,7 +19,7 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -29,6 +29,12 @@ CSV_OPTIONS = {
 }
 
 
+# Reading: an unquoted empty field is NULL by itself; a value equal to
+# ``nullValue`` would also become NULL, so reading uses a character no text
+# field holds, and a quoted empty field stays an empty string.
+READ_OPTIONS = dict(CSV_OPTIONS, nullValue="\u0000", emptyValue="")
+
+
 class SeedLoadError(RuntimeError):
     """A seed file holds a row that does not fit its declared schema."""
 
@@ -41,7 +47,7 @@ def read_seed(spark: SparkSession, path: str, schema: T.StructType | None = None
     file and is meant for exploration only.  ``multiline`` allows line
     breaks inside quoted values at the cost of reading each file in one task.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST")
+    reader = spark.read.options(**READ_OPTIONS).option("mode", "FAILFAST")
     reader = reader.option("multiLine", "true" if multiline else "false")
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")

@@ -1,0 +1,85 @@
+"""Every query with a reference SQL statement returns the same rows as DuckDB.
+
+Runs over the sf0.01 tables and over the small tables with NULLs, repeated
+rows and repeated keys.
+"""
+
+import pytest
+
+from martwright.plans import quality, records, rollups, scoring, shop, shop_sql
+from martwright.streaming import records as stream_records
+from martwright.streaming import shop as stream_shop
+
+from .conftest import data_dir
+from .oracle import assert_same_rows
+
+CASES = [
+    (shop.stage_customers, shop_sql.STAGE_CUSTOMERS_SQL),
+    (shop.stage_orders, shop_sql.STAGE_ORDERS_SQL),
+    (shop.stage_payments, shop_sql.STAGE_PAYMENTS_SQL),
+    (shop.stage_shop_tables, shop_sql.STAGE_SHOP_TABLES_SQL),
+    (shop.customer_order_stats, shop_sql.CUSTOMER_ORDER_STATS_SQL),
+    (shop.customer_lifetime_value, shop_sql.CUSTOMER_LIFETIME_VALUE_SQL),
+    (shop.payment_owner, shop_sql.PAYMENT_OWNER_SQL),
+    (shop.order_payment_pivot, shop_sql.ORDER_PAYMENT_PIVOT_SQL),
+    (shop.unmatched_payments, shop_sql.UNMATCHED_PAYMENTS_SQL),
+    (shop.build_orders_mart, shop_sql.ORDERS_MART_SQL),
+    (shop.build_customers_mart, shop_sql.CUSTOMERS_MART_SQL),
+    (shop.customer_segments, shop_sql.CUSTOMER_SEGMENTS_SQL),
+    (shop.order_trends, shop_sql.ORDER_TRENDS_SQL),
+    (shop.customer_order_increases, shop_sql.CUSTOMER_ORDER_INCREASES_SQL),
+    (shop.customer_lifetime_analysis, shop_sql.CUSTOMER_LIFETIME_ANALYSIS_SQL),
+    (shop.segment_lifetime_profile, shop_sql.SEGMENT_LIFETIME_PROFILE_SQL),
+    (shop.monthly_segment_analytics, shop_sql.MONTHLY_SEGMENT_ANALYTICS_SQL),
+    (shop.monthly_revenue_share, shop_sql.MONTHLY_REVENUE_SHARE_SQL),
+    (shop.build_customer_analytics, shop_sql.CUSTOMER_ANALYTICS_SQL),
+    (shop.monthly_payment_method_mix, shop_sql.MONTHLY_PAYMENT_METHOD_MIX_SQL),
+    (shop.monthly_status_breakdown, shop_sql.MONTHLY_STATUS_BREAKDOWN_SQL),
+    (shop.first_order_cohorts, shop_sql.FIRST_ORDER_COHORTS_SQL),
+    (shop.top_customers_by_month, shop_sql.TOP_CUSTOMERS_BY_MONTH_SQL),
+    (shop.customer_segment_history, shop_sql.CUSTOMER_SEGMENT_HISTORY_SQL),
+    (shop.late_landing_report, shop_sql.LATE_LANDING_REPORT_SQL),
+    (quality.check_unique_keys, quality.CHECK_UNIQUE_KEYS_SQL),
+    (quality.check_not_null, quality.CHECK_NOT_NULL_SQL),
+    (quality.check_accepted_values, quality.CHECK_ACCEPTED_VALUES_SQL),
+    (quality.check_relationships, quality.CHECK_RELATIONSHIPS_SQL),
+    (quality.quarantine_invalid_orders, quality.QUARANTINE_INVALID_ORDERS_SQL),
+    (quality.landing_duplicates_report, quality.LANDING_DUPLICATES_REPORT_SQL),
+    (quality.metric_source_freshness, quality.METRIC_SOURCE_FRESHNESS_SQL),
+    (scoring.group_feature_stats, scoring.GROUP_FEATURE_STATS_SQL),
+    (scoring.group_zscore, scoring.GROUP_ZSCORE_SQL),
+    (scoring.lowest_z_per_group, scoring.LOWEST_Z_PER_GROUP_SQL),
+    (scoring.score_rows_id_range, scoring.SCORE_ROWS_ID_RANGE_SQL),
+    (scoring.score_rows_modulo_sample, scoring.SCORE_ROWS_MODULO_SAMPLE_SQL),
+    (rollups.raw_metric_extract, rollups.RAW_METRIC_EXTRACT_SQL),
+    (rollups.staging_rollup, rollups.STAGING_ROLLUP_SQL),
+    (rollups.intermediate_rollup, rollups.INTERMEDIATE_ROLLUP_SQL),
+    (rollups.mart_rollup, rollups.MART_ROLLUP_SQL),
+    (rollups.adjusted_intermediate_metrics, rollups.ADJUSTED_INTERMEDIATE_METRICS_SQL),
+    (rollups.layered_rollup, rollups.LAYERED_ROLLUP_SQL),
+    (rollups.approx_heavy_metric_names, rollups.APPROX_HEAVY_METRIC_NAMES_SQL),
+    (records.explode_roster_people, records.EXPLODE_ROSTER_PEOPLE_SQL),
+    (records.crew_roster_messages, records.CREW_ROSTER_MESSAGES_SQL),
+    (records.map_roster_records, records.CREW_ROSTER_MESSAGES_SQL),
+    (records.region_run_stats, records.REGION_RUN_STATS_SQL),
+    (records.region_run_summary, records.REGION_RUN_SUMMARY_SQL),
+    (records.partition_row_counts, records.PARTITION_ROW_COUNTS_SQL),
+]
+
+ORDERED = {shop.build_customer_analytics}
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, job, sql, sf):
+    base = data_dir(sf)
+    assert_same_rows(job(spark, base), sql, base, rel=1e-6, ordered=job in ORDERED)
+
+
+def test_stream_statements_agree_with_batch_counts(spark):
+    from .oracle import duckdb_rows
+    base = data_dir("sf0.01")
+    _, daily = duckdb_rows(stream_shop.DAILY_REVENUE_SQL, base)
+    assert sum(r[1] for r in daily) == shop.stage_orders(spark, base).count()
+    _, totals = duckdb_rows(stream_records.METRIC_TOTALS_SQL, base)
+    assert sum(r[3] for r in totals) == spark.read.parquet(f"{base}/metric_sources.parquet").count()
