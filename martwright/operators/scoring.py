@@ -16,7 +16,9 @@ Plan notes
   row's value does not depend on partitioning and a recomputed task after a
   lost executor produces the same numbers.
 * Ranking happens once, after the last filter.  Keeping ranks up to k is
-  planned as a partial top-k per map task before the shuffle.
+  planned as a partial top-k per map task before the shuffle; ranking every
+  row goes through per-group counts of z-score buckets, so no task holds a
+  whole group.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions import all_divisible, trig_feature, uniform_int, unit_random, vector_length
+from martwright.operators.sequences import bucketed_positions
 
 DEFAULT_MODULI = (19, 18, 17, 16, 15)
 
@@ -58,11 +61,32 @@ def group_zscore(rows: DataFrame) -> DataFrame:
     return featured.join(stats, "group_id", "inner").withColumn("z_score", z).drop("_mean", "_std")
 
 
-def rank_by_zscore(scored: DataFrame, k: int | None = None) -> DataFrame:
-    """Add rank_in_group (z ascending, NULLs last, ties by id); keep ranks <= k."""
-    w = Window.partitionBy("group_id").orderBy(F.asc_nulls_last("z_score"), F.asc("id"))
-    ranked = scored.withColumn("rank_in_group", F.row_number().over(w))
-    return ranked if k is None else ranked.where(F.col("rank_in_group") <= k)
+# z-scores are cut into buckets of this width for ranking, and rows without
+# a z-score (ranked last, by id) into id ranges of this size
+Z_BUCKET_WIDTH = 0.01
+NULL_ID_RANGE = 1_000_000
+
+
+def rank_by_zscore(scored: DataFrame, k: int | None = None,
+                   bucket_width: float = Z_BUCKET_WIDTH) -> DataFrame:
+    """Add rank_in_group (z ascending, NULLs last, ties by id); keep ranks <= k.
+
+    With ``k``, a row-number filter is planned as a partial top-k per map
+    task.  Without it every row is ranked, and the rank is built from
+    per-group counts of z-score buckets plus a row number within the bucket
+    (:func:`~martwright.operators.sequences.bucketed_positions`), so a group
+    holding a large share of the rows is spread over many tasks.
+    """
+    order = [F.asc_nulls_last("z_score"), F.asc("id")]
+    if k is not None:
+        w = Window.partitionBy("group_id").orderBy(*order)
+        return scored.withColumn("rank_in_group", F.row_number().over(w)) \
+            .where(F.col("rank_in_group") <= k)
+    bucket = F.when(F.col("z_score").isNull(),
+                    F.lit(1 << 62) + F.floor(F.col("id") / F.lit(NULL_ID_RANGE))) \
+        .otherwise(F.floor(F.col("z_score") / F.lit(bucket_width))).cast("long")
+    return bucketed_positions(scored, "group_id", bucket, order, "rank_in_group") \
+        .withColumn("rank_in_group", F.col("rank_in_group").cast("int"))
 
 
 def lowest_z_per_group(rows: DataFrame, k: int = 100) -> DataFrame:
@@ -71,13 +95,14 @@ def lowest_z_per_group(rows: DataFrame, k: int = 100) -> DataFrame:
 
 
 def staged_adjustment(scored: DataFrame, moduli: Sequence[int] = DEFAULT_MODULI,
-                      salt: str = "stage") -> DataFrame:
+                      salt: str = "stage", k: int | None = None) -> DataFrame:
     """Apply the stages to z-scored rows and rank the survivors.
 
     Stage 0 keeps every row; stage i keeps the rows of stage i - 1 whose id is
     divisible by the i-th modulus.  Every stage adds sin(z, 0 when NULL) to the
     trig feature and multiplies the length by 1 + r/10 (stage 0) or 1 + r/20
-    (later stages), r in [0, 1) drawn per row and stage.
+    (later stages), r in [0, 1) drawn per row and stage.  With ``k`` only
+    ranks up to k are kept.
     """
     stages = len(moduli) + 1
     shift = F.sin(F.coalesce(F.col("z_score"), F.lit(0.0)))
@@ -89,7 +114,7 @@ def staged_adjustment(scored: DataFrame, moduli: Sequence[int] = DEFAULT_MODULI,
         "id", "group_id", "z_score",
         (F.col("trig_result") + F.lit(float(stages)) * shift).alias("trig_adjusted"),
         (F.col("vector_length") * factor).alias("vector_length_adjusted"))
-    return rank_by_zscore(adjusted)
+    return rank_by_zscore(adjusted, k)
 
 
 def group_score_summary(adjusted: DataFrame, k: int = 100, max_groups: int = 1000) -> DataFrame:
@@ -111,7 +136,7 @@ def group_score_summary(adjusted: DataFrame, k: int = 100, max_groups: int = 100
 def group_scoring(rows: DataFrame, moduli: Sequence[int] = DEFAULT_MODULI, k: int = 100,
                   max_groups: int = 1000, salt: str = "stage") -> DataFrame:
     """z-score, staged adjustment, top-k per group and the per-group summary."""
-    adjusted = staged_adjustment(group_zscore(rows), moduli, salt)
+    adjusted = staged_adjustment(group_zscore(rows), moduli, salt, k)
     return group_score_summary(adjusted, k, max_groups)
 
 

@@ -17,11 +17,14 @@ previous and next value, centred rolling mean) without that bottleneck:
    Keys shorter than a chunk are never copied.
 
 Every result is exact; only the partitioning differs from the plain window.
+
+:func:`bucketed_positions` applies the same offsets idea to any order that
+can be cut into ordered buckets, such as ranking rows by a score.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -83,3 +86,27 @@ def ordered_neighbours(df: DataFrame, key: str, date_col: str, tie_col: str, val
     )
     return out.where(F.col("_home")).drop("_chunk", "_home") \
         .withColumnRenamed("_pos", position_col)
+
+
+def bucketed_positions(df: DataFrame, key: str, bucket: Column, order_cols: list,
+                       position_col: str = "_position") -> DataFrame:
+    """1-based position of each row within ``key`` by ``order_cols``.
+
+    ``bucket`` must be non-decreasing along ``order_cols`` within a key
+    (every row of a lower bucket sorts before every row of a higher one).
+    Rows are counted per (key, bucket); a running sum over those counts gives
+    each bucket's offset, and the row number within (key, bucket) adds the
+    rest.  No window holds more than one bucket of one key, so a key with a
+    large share of the rows is spread over as many tasks as it has buckets.
+    """
+    tagged = df.withColumn("_bucket", bucket)
+    per_bucket = tagged.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_bucket_rows"))
+    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        F.col(key).alias("_off_key"), F.col("_bucket").alias("_off_bucket"),
+        F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)).alias("_offset"))
+    joined = tagged.join(offsets, F.col(key).eqNullSafe(F.col("_off_key"))
+                         & (F.col("_bucket") == F.col("_off_bucket")), "inner")
+    within = Window.partitionBy(key, "_bucket").orderBy(*order_cols)
+    return joined.withColumn(position_col, F.col("_offset") + F.row_number().over(within)) \
+        .drop("_off_key", "_off_bucket", "_offset", "_bucket")

@@ -105,3 +105,15 @@ def test_means_of_means_and_record_counts(spark):
     assert mart["x"]["total_records"] == 4 and mart["x"]["total_metric_1"] == 10.0
     adj = rollups.adjust_metrics(staged).where("model = 'stg_a'").first()
     assert adj["adjusted_metric_1"] == 4.5 and adj["normalized_metric_2"] == 110.0
+
+
+def test_bucketed_rank_equals_plain_window(spark):
+    from pyspark.sql import Window
+    rows = score_rows(spark, n=900, groups=3)
+    z = scoring.group_zscore(rows)
+    # coarse buckets put many rows in one bucket, fine ones spread them
+    for width in (0.01, 0.5, 5.0):
+        got = {r["id"]: r["rank_in_group"] for r in scoring.rank_by_zscore(z, bucket_width=width).collect()}
+        w = Window.partitionBy("group_id").orderBy(F.asc_nulls_last("z_score"), F.asc("id"))
+        want = {r["id"]: r["r"] for r in z.select("id", F.row_number().over(w).alias("r")).collect()}
+        assert got == want
