@@ -37,6 +37,11 @@ def _people_literal(people: Iterable[tuple[str | None, str | None]]) -> F.Column
     return F.array(*items).cast(PEOPLE) if items else F.array().cast(PEOPLE)
 
 
+def records_table(spark: SparkSession, records: Iterable, schema: T.StructType | str) -> DataFrame:
+    """Rows from a literal list of values or dicts, with a declared schema."""
+    return spark.createDataFrame(list(records), schema)
+
+
 def parse_payloads(df: DataFrame, body_col: str = "body", fallback_number: int = 0,
                    fallback_people: Sequence[tuple[str | None, str | None]] = ()) -> DataFrame:
     """Add number, people and used_fallback parsed from a JSON body column.

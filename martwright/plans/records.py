@@ -97,6 +97,14 @@ people as (
 
 EXPLODE_ROSTER_PEOPLE_SQL = _PARSED_CTE + "select * from people"
 
+PARSE_FEED_PAYLOADS_SQL = _PARSED_CTE + """
+select payload_id, fetched_at, number,
+       case when used_fallback then []::struct(craft varchar, name varchar)[]
+            else from_json(people_json, '[{"craft": "VARCHAR", "name": "VARCHAR"}]') end as people,
+       used_fallback
+from parsed
+"""
+
 VALID_ROSTER_PEOPLE_SQL = _PARSED_CTE + """
 select pe.* from people pe
 where pe.payload_id in (select payload_id from parsed where not used_fallback)

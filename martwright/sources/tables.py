@@ -135,3 +135,9 @@ class TableStore:
             if leaf.startswith("v_") and leaf not in seen:
                 out.append(status.getPath().toString())
         return sorted(out)
+
+
+def register_view(df: DataFrame, name: str) -> DataFrame:
+    """Name a query for SQL without storing rows; returns ``df`` unchanged."""
+    df.createOrReplaceTempView(name)
+    return df

@@ -58,6 +58,7 @@ CASES = [
     (rollups.adjusted_intermediate_metrics, rollups.ADJUSTED_INTERMEDIATE_METRICS_SQL),
     (rollups.layered_rollup, rollups.LAYERED_ROLLUP_SQL),
     (rollups.approx_heavy_metric_names, rollups.APPROX_HEAVY_METRIC_NAMES_SQL),
+    (records.parse_feed_payloads, records.PARSE_FEED_PAYLOADS_SQL),
     (records.explode_roster_people, records.EXPLODE_ROSTER_PEOPLE_SQL),
     (records.crew_roster_messages, records.CREW_ROSTER_MESSAGES_SQL),
     (records.map_roster_records, records.CREW_ROSTER_MESSAGES_SQL),
