@@ -19,7 +19,7 @@ Plan notes
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions import (
@@ -231,7 +231,7 @@ def top_customers_by_month(customers: DataFrame, orders: DataFrame, k: int = 10)
         .select("order_month", "rank", "customer_id", "revenue", "orders")
 
 
-def customer_segment_history(spark: SparkSession, customers: DataFrame, orders: DataFrame) -> DataFrame:
+def customer_segment_history(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Per month, customers per segment pair using only orders up to that month.
 
     A customer's labels change only in months in which it orders, so each
@@ -255,15 +255,15 @@ def customer_segment_history(spark: SparkSession, customers: DataFrame, orders:
         F.col("next_month").alias("month"), "frequency_segment", "value_segment", F.lit(-1).alias("step"))
     steps = starts.unionByName(ends).groupBy("frequency_segment", "value_segment", "month") \
         .agg(F.sum("step").alias("step"))
-    last_month = steps.agg(F.max("month").alias("m")).first()["m"]
-    if last_month is None:
-        return spark.createDataFrame([], "month date, frequency_segment string, value_segment string, customers bigint")
+    # steps hold at most one row per segment pair and month (16 pairs), so the
+    # latest month is taken with a window over all of them
     pair = Window.partitionBy("frequency_segment", "value_segment").orderBy("month")
     running = steps.select(
         "frequency_segment", "value_segment", "month",
         F.sum("step").over(pair.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("customers"),
-        F.lead("month").over(pair).alias("until"))
-    last = F.coalesce(F.add_months(F.col("until"), -1), F.lit(last_month))
+        F.lead("month").over(pair).alias("until"),
+        F.max("month").over(Window.partitionBy()).alias("last_month"))
+    last = F.coalesce(F.add_months(F.col("until"), -1), F.col("last_month"))
     spans = running.where(F.col("customers") > 0).select(
         F.explode(F.sequence(F.col("month"), last, F.expr("interval 1 month"))).alias("month"),
         "frequency_segment", "value_segment", F.col("customers").cast("long").alias("customers"))

@@ -238,7 +238,7 @@ def top_customers_by_month(spark: SparkSession, base_dir: str, k: int = 10) -> D
 
 def customer_segment_history(spark: SparkSession, base_dir: str) -> DataFrame:
     customers, orders = _marts(spark, base_dir)
-    return analytics.customer_segment_history(spark, customers, orders)
+    return analytics.customer_segment_history(customers, orders)
 
 
 def late_landing_report(spark: SparkSession, base_dir: str) -> DataFrame:

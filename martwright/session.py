@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC dates, adaptive execution (runtime
-# broadcast decisions, partition coalescing and skew-join splitting) and
-# Arrow for the few pandas steps.
+# broadcast decisions, partition coalescing and skew-join splitting), Arrow
+# for the few pandas steps, and streaming state kept in RocksDB rather than
+# on the JVM heap, since deduplication state grows with the number of keys.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
