@@ -22,7 +22,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LAYERS = ("raw", "staging", "intermediate", "mart")
 VALUE_COLUMNS = tuple(f"value_{i}" for i in range(1, 6))
 MAX_BROADCAST_MODELS = 100_000
 
@@ -32,6 +31,38 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_MODELS) -> D
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+class GraphError(ValueError):
+    """The model graph has a model without inputs or with inputs from the wrong layer."""
+
+
+def graph_problems(graph: DataFrame) -> DataFrame:
+    """Non-raw models with no inputs, or with an input that is not in the layer below.
+
+    One row per problem: model, input (NULL for an empty list), problem.
+    """
+    below = {"staging": "raw", "intermediate": "staging", "mart": "intermediate"}
+    expected = F.create_map(*[F.lit(x) for kv in below.items() for x in kv])
+    layer_of = graph.select(F.col("model").alias("input"), F.col("layer").alias("input_layer"))
+    upper = graph.where(F.col("layer") != "raw")
+    empty = upper.where(F.coalesce(F.size("inputs"), F.lit(0)) <= 0).select(
+        "model", F.lit(None).cast("string").alias("input"), F.lit("no inputs").alias("problem"))
+    edges = upper.select("model", "layer", F.explode("inputs").alias("input")) \
+        .join(layer_of, "input", "left")
+    wrong = edges.where(F.col("input_layer").isNull()
+                        | (F.col("input_layer") != expected[F.col("layer")])).select(
+        "model", "input", F.when(F.col("input_layer").isNull(), F.lit("unknown input"))
+        .otherwise(F.lit("input from another layer")).alias("problem"))
+    return empty.unionByName(wrong)
+
+
+def validate_graph(graph: DataFrame) -> None:
+    """Raise :class:`GraphError` listing the graph's problems, if any."""
+    problems = graph_problems(graph).limit(20).collect()
+    if problems:
+        listed = "; ".join(f"{r['model']}: {r['problem']} {r['input'] or ''}".strip() for r in problems)
+        raise GraphError(f"model graph is not layered: {listed}")
+
+
 def _pick_value(selector: str) -> F.Column:
     sel = F.col(selector)
     expr = None

@@ -35,7 +35,6 @@ BUILD_NAMESPACE = "shop_build"
 ALL_TABLES = ("stg_customers", "stg_orders", "stg_payments", "orders", "customers",
               "customer_analytics", "group_scores")
 CUSTOMER_TAGGED_TABLES = ("stg_customers", "stg_orders", "stg_payments", "customers")
-BUILD_REPORT_SCHEMA = "table_name string, rows bigint, checks bigint, failed_checks bigint"
 
 
 @dataclass

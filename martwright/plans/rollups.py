@@ -57,10 +57,13 @@ def layered_rollup(spark: SparkSession, base_dir: str, root: str | None = None,
 
     Each layer is written as one stored table partitioned by model, so
     ``<layer>/model=<name>`` is that model's table; the next layer reads the
-    stored one, which also keeps each layer's plan short.  Returns the row
-    count of every model in the graph (0 for a model without rows).
+    stored one, which also keeps each layer's plan short.  A graph with a
+    model that reads nothing, or reads outside the layer below, is rejected
+    before anything is written.  Returns the row count of every model in the
+    graph (0 for a model without rows).
     """
     sources, graph = _inputs(spark, base_dir)
+    rollups.validate_graph(graph)
     store = TableStore(spark, root, ROLLUP_NAMESPACE)
     builders = [("raw", lambda _lower: rollups.raw_layer(sources, graph)),
                 ("staging", lambda lower: rollups.staging_layer(lower, graph)),

@@ -31,10 +31,6 @@ from martwright.plans.upsert import DEFAULT_BUCKETS, merge_into_buckets, write_b
 from martwright.sources.tables import TableStore
 from martwright.streaming.landing import landing_stream, start
 
-MART_COLUMNS = ["order_id", "customer_id", "order_date", "status"] + \
-    [f"{m}_amount" for m in PAYMENT_METHODS] + ["amount"]
-
-
 def order_events(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Orders and payments as one stream of rows keyed by order id."""
     o = orders.select(

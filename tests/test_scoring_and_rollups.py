@@ -117,3 +117,18 @@ def test_bucketed_rank_equals_plain_window(spark):
         w = Window.partitionBy("group_id").orderBy(F.asc_nulls_last("z_score"), F.asc("id"))
         want = {r["id"]: r["r"] for r in z.select("id", F.row_number().over(w).alias("r")).collect()}
         assert got == want
+
+
+def test_graph_problems_are_reported(spark):
+    graph = spark.createDataFrame([
+        ("raw_a", "raw", "d", [], 1, "value_1", "value_2"),
+        ("stg_a", "staging", "d", ["raw_a"], None, None, None),
+        ("stg_empty", "staging", "d", [], None, None, None),
+        ("int_bad", "intermediate", "d", ["raw_a", "missing"], None, None, None),
+    ], SCHEMAS["model_graph"])
+    problems = {(r["model"], r["input"], r["problem"]) for r in rollups.graph_problems(graph).collect()}
+    assert problems == {("stg_empty", None, "no inputs"), ("int_bad", "raw_a", "input from another layer"),
+                        ("int_bad", "missing", "unknown input")}
+    with pytest.raises(rollups.GraphError):
+        rollups.validate_graph(graph)
+    rollups.validate_graph(graph.where("model in ('raw_a', 'stg_a')"))
