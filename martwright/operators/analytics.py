@@ -282,3 +282,39 @@ def late_landing_report(landed_orders: DataFrame) -> DataFrame:
         F.count_if(landed_day > F.last_day("order_date")).alias("late_orders"),
         F.max(days_between("order_date", landed_day)).alias("max_lag_days"),
         F.count_if(F.col("versions") > 1).alias("updated_orders"))
+
+
+def repeat_purchase_cohorts(customers: DataFrame, orders: DataFrame,
+                            windows_months: tuple[int, ...] = (1, 3, 6)) -> DataFrame:
+    """Per first-order month: customers, and the share who ordered again within N months.
+
+    A repeat is any order dated after the customer's first order date and no
+    later than N calendar months after it.  Each customer is reduced to its
+    first and second order dates first (one grouping, combined map-side), so
+    no step holds a customer's whole history.
+    """
+    known = _known_orders(customers, orders)
+    later = F.when(F.col("order_date") > F.col("first_order"), F.col("order_date"))
+    per_customer = known.groupBy("customer_id").agg(
+        F.min("first_order").alias("first_order"), F.min(later).alias("second_order"))
+    repeat = [F.count_if(F.col("second_order").isNotNull()
+                         & (F.col("second_order") <= F.add_months("first_order", n))).alias(f"_r{n}")
+              for n in windows_months]
+    cohorts = per_customer.groupBy(month_start("first_order").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("customers"), *repeat)
+    return cohorts.select(
+        "cohort_month", "customers",
+        *[safe_ratio(f"_r{n}", "customers").alias(f"repeat_within_{n}_months") for n in windows_months])
+
+
+def segment_payment_mix(customers: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per order month, segment pair and payment method: payments and amount.
+
+    Payments reach their order (inner join on the order id) and the order its
+    customer's labels; payments of unknown orders or customers are left out.
+    """
+    owned = payments.join(orders.select("order_id", "customer_id", "order_date"), "order_id", "inner") \
+        .join(customer_segments(customers), "customer_id", "inner")
+    return owned.groupBy(month_start("order_date").alias("order_month"), "frequency_segment",
+                         "value_segment", "payment_method").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount"))

@@ -39,6 +39,8 @@ CASES = [
     (shop.top_customers_by_month, shop_sql.TOP_CUSTOMERS_BY_MONTH_SQL),
     (shop.customer_segment_history, shop_sql.CUSTOMER_SEGMENT_HISTORY_SQL),
     (shop.late_landing_report, shop_sql.LATE_LANDING_REPORT_SQL),
+    (shop.repeat_purchase_cohorts, shop_sql.REPEAT_PURCHASE_COHORTS_SQL),
+    (shop.segment_payment_mix, shop_sql.SEGMENT_PAYMENT_MIX_SQL),
     (quality.check_unique_keys, quality.CHECK_UNIQUE_KEYS_SQL),
     (quality.check_not_null, quality.CHECK_NOT_NULL_SQL),
     (quality.check_accepted_values, quality.CHECK_ACCEPTED_VALUES_SQL),
