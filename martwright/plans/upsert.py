@@ -60,8 +60,13 @@ def merge_into_buckets(spark: SparkSession, path: str, fresh: DataFrame, touched
         .partitionBy("bucket").parquet(path)
 
 
+def ntz(t: dt.datetime) -> F.Column:
+    """A zone-free timestamp literal, independent of the session time zone."""
+    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _since(col: str, since: dt.datetime) -> F.Column:
-    return F.col(col) > F.lit(since).cast("timestamp_ntz")
+    return F.col(col) > ntz(since)
 
 
 def touched_orders(orders: DataFrame, payments: DataFrame, since: dt.datetime) -> DataFrame:

@@ -104,7 +104,7 @@ def test_upsert_orders_in_two_steps(spark, scratch_dir):
     payments = spark.read.parquet(f"{base}/shop_payments.parquet")
     t1, t2 = dt.datetime(2019, 6, 1), dt.datetime(2020, 6, 1)
     def cut(df, t):
-        return df.where(F.col("loaded_at") <= F.lit(t).cast("timestamp_ntz"))
+        return df.where(F.col("loaded_at") <= upsert.ntz(t))
     path = f"{scratch_dir}/orders_mart"
     upsert.build_orders_mart_at(spark, path, cut(orders, t1), cut(payments, t1), buckets=4)
     upsert.upsert_orders_mart(spark, path, cut(orders, t2), cut(payments, t2), t1, buckets=4)
