@@ -16,6 +16,11 @@ previous and next value, centred rolling mean) without that bottleneck:
    window runs per (key, chunk), and only each chunk's own rows are kept.
    Keys shorter than a chunk are never copied.
 
+Only keys longer than one chunk take this path.  They are found first with
+one grouping (combined map-side); there are at most ``rows / chunk_rows``
+of them, so their list is broadcast, and every other key is windowed the
+plain way with a single shuffle.
+
 Every result is exact; only the partitioning differs from the plain window.
 
 :func:`bucketed_positions` applies the same offsets idea to any order that
@@ -47,6 +52,16 @@ def dated_positions(df: DataFrame, key: str, date_col: str, tie_col: str,
         .drop("_off_key", "_off_date", "_day_offset")
 
 
+def _neighbour_columns(ordered: Window, before: int, after: int, value_col: str, previous_col: str,
+                       next_col: str, rolling_col: str) -> list[Column]:
+    frame = ordered.rowsBetween(-before, after)
+    value = F.col(value_col)
+    return [F.lag(value, 1).over(ordered).alias(previous_col),
+            F.lead(value, 1).over(ordered).alias(next_col),
+            F.try_divide(F.sum(value).over(frame).cast("double"),
+                         F.count(value).over(frame).cast("double")).alias(rolling_col)]
+
+
 def ordered_neighbours(df: DataFrame, key: str, date_col: str, tie_col: str, value_col: str,
                        before: int = 2, after: int = 2, chunk_rows: int = 500_000,
                        position_col: str = "position", previous_col: str = "previous_value",
@@ -54,11 +69,33 @@ def ordered_neighbours(df: DataFrame, key: str, date_col: str, tie_col: str, val
     """Position, previous and next value and centred rolling mean per key.
 
     The rolling mean covers positions p - before .. p + after that exist and
-    averages their non-NULL values (NULL if none), as a double.
+    averages their non-NULL values (NULL if none), as a double.  Keys with
+    more than ``chunk_rows`` rows are split into chunks; the others use one
+    plain window.
     """
     halo_back, halo_ahead = max(before, 1), max(after, 1)
     if chunk_rows <= halo_back + halo_ahead:
         raise ValueError("chunk_rows must exceed the window reach")
+    # at most rows / chunk_rows keys are longer than a chunk, so the list is small
+    hot = F.broadcast(df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+                      .where(F.col("_rows") > chunk_rows).select(F.col(key).alias("_hot_key")))
+    is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
+    plain_rows = df.join(hot, is_hot, "left_anti")
+    hot_rows = df.join(hot, is_hot, "left_semi")
+
+    ordered = Window.partitionBy(key).orderBy(date_col, tie_col)
+    plain = plain_rows.select(
+        "*", F.row_number().over(ordered).cast("long").alias(position_col),
+        *_neighbour_columns(ordered, before, after, value_col, previous_col, next_col, rolling_col))
+    chunked = _chunked_neighbours(hot_rows, key, date_col, tie_col, value_col, before, after,
+                                  chunk_rows, position_col, previous_col, next_col, rolling_col)
+    return plain.unionByName(chunked)
+
+
+def _chunked_neighbours(df: DataFrame, key: str, date_col: str, tie_col: str, value_col: str,
+                        before: int, after: int, chunk_rows: int, position_col: str,
+                        previous_col: str, next_col: str, rolling_col: str) -> DataFrame:
+    halo_back, halo_ahead = max(before, 1), max(after, 1)
     positioned = dated_positions(df, key, date_col, tie_col, "_pos")
     zero_based = F.col("_pos") - 1
     chunk = F.floor(zero_based / F.lit(chunk_rows)).cast("long")
@@ -75,17 +112,10 @@ def ordered_neighbours(df: DataFrame, key: str, date_col: str, tie_col: str, val
         .withColumn("_chunk", F.col("_copy.c")).withColumn("_home", F.col("_copy.home")).drop("_copy")
 
     ordered = Window.partitionBy(key, "_chunk").orderBy("_pos")
-    frame = ordered.rowsBetween(-before, after)
-    value = F.col(value_col)
     out = spread.select(
-        "*",
-        F.lag(value, 1).over(ordered).alias(previous_col),
-        F.lead(value, 1).over(ordered).alias(next_col),
-        F.try_divide(F.sum(value).over(frame).cast("double"),
-                     F.count(value).over(frame).cast("double")).alias(rolling_col),
-    )
+        "*", *_neighbour_columns(ordered, before, after, value_col, previous_col, next_col, rolling_col))
     return out.where(F.col("_home")).drop("_chunk", "_home") \
-        .withColumnRenamed("_pos", position_col)
+        .withColumn(position_col, F.col("_pos").cast("long")).drop("_pos")
 
 
 def bucketed_positions(df: DataFrame, key: str, bucket: Column, order_cols: list,
