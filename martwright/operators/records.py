@@ -10,7 +10,9 @@ that is not a well-formed object with an integer ``number`` and an array
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -127,13 +129,35 @@ def summarize_runs(stats: DataFrame) -> DataFrame:
         F.bool_and(F.col("status") == F.lit("completed")).alias("all_successful"))
 
 
+def _listed_ranges(starts: list[tuple[str, dt.date]]) -> list[tuple[dt.date, dt.date]]:
+    """Merged half-open date ranges covering the listed days and months."""
+    spans = []
+    for kind, start in starts:
+        if start is None:
+            continue
+        if kind == "day":
+            spans.append((start, start + dt.timedelta(days=1)))
+        else:
+            nxt = dt.date(start.year + start.month // 12, start.month % 12 + 1, 1)
+            spans.append((start, nxt))
+    merged: list[tuple[dt.date, dt.date]] = []
+    for lo, hi in sorted(spans):
+        if merged and lo <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(hi, merged[-1][1]))
+        else:
+            merged.append((lo, hi))
+    return merged
+
+
 def partition_row_counts(spark: SparkSession, manifest: DataFrame, base_dir: str) -> DataFrame:
     """Rows of each listed table partition (a day or a month); 0 when empty.
 
-    The manifest is a short list of table partitions.  For every table it
-    names, one aggregation counts the table's rows per calendar date of the
-    named column (map-side combined, at most one row per day), and the
-    manifest's days and months are matched against those daily counts.
+    The manifest is a short list of table partitions, read to the driver.
+    For every table it names, the listed days and months become date ranges
+    on the named column, pushed down to the scan so that only the files and
+    row groups that can hold them are read; one aggregation then counts the
+    remaining rows per calendar date (map-side combined), and the manifest's
+    days and months are matched against those daily counts.
     """
     entries = manifest.select("database", "table_name", "partition", "date_column").distinct()
     wanted = entries.select(
@@ -141,12 +165,21 @@ def partition_row_counts(spark: SparkSession, manifest: DataFrame, base_dir: str
         F.when(F.length("partition") == 7, F.lit("month")).otherwise(F.lit("day")).alias("_kind"),
         F.when(F.length("partition") == 7, F.try_to_date(F.concat("partition", F.lit("-01")), "yyyy-MM-dd"))
         .otherwise(F.try_to_date(F.col("partition"), "yyyy-MM-dd")).alias("_start"))
-    tables = [(r["table_name"], r["date_column"])
-              for r in entries.select("table_name", "date_column").distinct().collect()]
+    listed: dict[tuple[str, str], list] = {}
+    for r in wanted.select("table_name", "date_column", "_kind", "_start").collect():
+        listed.setdefault((r["table_name"], r["date_column"]), []).append((r["_kind"], r["_start"]))
     counted = []
-    for table, column in sorted(tables):
-        daily = read_landed(spark, base_dir, table) \
-            .select(F.to_date(F.col(column)).alias("_day")).where(F.col("_day").isNotNull()) \
+    for (table, column), starts in sorted(listed.items()):
+        source = read_landed(spark, base_dir, table)
+        col_type = source.schema[column].dataType.simpleString()
+        ranges = _listed_ranges(starts)
+        if not ranges:
+            continue
+        c = F.col(column)
+        in_ranges = reduce(lambda a, b: a | b, [
+            (c >= F.lit(lo.isoformat()).cast(col_type)) & (c < F.lit(hi.isoformat()).cast(col_type))
+            for lo, hi in ranges])
+        daily = source.where(in_ranges).select(F.to_date(c).alias("_day")) \
             .groupBy("_day").agg(F.count(F.lit(1)).alias("_rows"))
         mine = wanted.where((F.col("table_name") == table) & (F.col("date_column") == column))
         days = mine.where(F.col("_kind") == "day").join(
@@ -157,10 +190,7 @@ def partition_row_counts(spark: SparkSession, manifest: DataFrame, base_dir: str
         counted.append(months.select("database", "table_name", "partition", "_rows"))
     keys = ["database", "table_name", "partition"]
     if counted:
-        all_counts = counted[0]
-        for part in counted[1:]:
-            all_counts = all_counts.unionByName(part)
-        sums = all_counts.groupBy(*keys).agg(F.sum("_rows").alias("_rows"))
+        sums = reduce(DataFrame.unionByName, counted).groupBy(*keys).agg(F.sum("_rows").alias("_rows"))
     else:
         sums = spark.createDataFrame([], "database string, table_name string, partition string, _rows bigint")
     return entries.select(*keys).distinct().join(sums, keys, "left").select(

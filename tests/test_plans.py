@@ -39,3 +39,12 @@ def test_report_has_no_unbounded_join_fan_out(spark):
     df = shop.customer_analytics_report(spark, data_dir("sf0.001"))
     rows = df.count()
     assert rows == df.select("order_month", "frequency_segment", "value_segment").distinct().count()
+
+
+def test_partition_counts_push_date_ranges_to_the_scan(spark):
+    from martwright.operators import records as rec
+    base = data_dir("sf0.001")
+    df = rec.partition_row_counts(spark, rec.read_manifest(spark, base), base)
+    df.collect()
+    plan = plan_of(df)
+    assert "PushedFilters: [IsNotNull(order_date), Or(" in plan or "GreaterThanOrEqual(order_date" in plan
