@@ -111,12 +111,6 @@ def segment_lifetime_profile(lifetimes: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_customers(approx: bool) -> Column:
-    if approx:
-        return F.approx_count_distinct("customer_id", rsd=0.01)
-    return F.count_distinct("customer_id")
-
-
 def _median_amount(approx: bool) -> Column:
     # medians are taken over whole cents so that interpolation is exact
     cents = cents_as_double("amount")
@@ -135,8 +129,11 @@ def monthly_segment_analytics(trends: DataFrame, segments: DataFrame, approx: bo
     joined = trends.join(segments, "customer_id", "inner") \
         .withColumn("order_month", month_start("order_date"))
     amount = F.col("amount")
-    return joined.groupBy("order_month", "frequency_segment", "value_segment").agg(
-        _distinct_customers(approx).cast("long").alias("unique_customers"),
+    keys = ["order_month", "frequency_segment", "value_segment"]
+    distinct = [F.approx_count_distinct("customer_id", rsd=0.01).cast("long").alias("unique_customers")] \
+        if approx else []
+    stats = joined.groupBy(*keys).agg(
+        *distinct,
         F.count("order_id").alias("total_orders"),
         F.sum(amount).alias("total_revenue"),
         F.try_divide(F.sum(amount).cast("double"), F.count(amount).cast("double")).alias("avg_order_value"),
@@ -146,7 +143,14 @@ def monthly_segment_analytics(trends: DataFrame, segments: DataFrame, approx: bo
         _median_amount(approx).alias("median_order_value"),
         F.sum("increased").cast("long").alias("orders_with_increased_value"),
         F.avg("rolling_avg_amount").alias("avg_rolling_amount"),
-    ).select(*MONTHLY_COLUMNS)
+    )
+    if not approx:
+        # Counted apart: a distinct count in the same grouping would first group
+        # by customer as well and keep a median buffer per customer and group.
+        customers = joined.select(*keys, "customer_id").distinct() \
+            .groupBy(*keys).agg(F.count(F.lit(1)).alias("unique_customers"))
+        stats = stats.join(customers, keys, "inner")
+    return stats.select(*MONTHLY_COLUMNS)
 
 
 def revenue_share(monthly: DataFrame) -> DataFrame:
