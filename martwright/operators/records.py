@@ -152,7 +152,7 @@ def _listed_ranges(starts: list[tuple[str, dt.date]]) -> list[tuple[dt.date, dt.
 def partition_row_counts(spark: SparkSession, manifest: DataFrame, base_dir: str) -> DataFrame:
     """Rows of each listed table partition (a day or a month); 0 when empty.
 
-    The manifest is a short list of table partitions, read to the driver.
+    The manifest is a short list of table partitions, read to the Spark driver.
     For every table it names, the listed days and months become date ranges
     on the named column, pushed down to the scan so that only the files and
     row groups that can hold them are read; one aggregation then counts the

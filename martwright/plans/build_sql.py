@@ -1,4 +1,4 @@
-"""Reference SQL for the build jobs, as DuckDB statements over the landed tables.
+"""The build jobs restated as DuckDB SQL over the landed tables, for checking.
 
 Each declared check is restated as a SQL count over the table it guards:
 offending distinct values for ``unique`` and ``accepted_values``, rows for

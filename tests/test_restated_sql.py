@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement returns the same rows as DuckDB.
+"""Every query with a restated SQL statement returns the same rows as DuckDB.
 
 Runs over the sf0.01 tables and over the small tables with NULLs, repeated
 rows and repeated keys.
@@ -74,7 +74,7 @@ ORDERED = {shop.build_customer_analytics}
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, job, sql, sf):
+def test_matches_restated_sql(spark, job, sql, sf):
     base = data_dir(sf)
     assert_same_rows(job(spark, base), sql, base, rel=1e-6, ordered=job in ORDERED)
 
@@ -93,6 +93,6 @@ def test_stream_statements_agree_with_batch_counts(spark):
     (build.shop_build, build_sql.RUN_SHOP_BUILD_SQL),
     (build.build_customer_tagged_models, build_sql.BUILD_CUSTOMER_TAGGED_MODELS_SQL),
 ], ids=["shop_quality_report", "run_shop_build", "build_customer_tagged_models"])
-def test_builds_match_reference_sql(spark, job, sql):
+def test_builds_match_restated_sql(spark, job, sql):
     base = data_dir("odd")
     assert_same_rows(job(spark, base), sql, base)
