@@ -26,9 +26,24 @@ VALUE_COLUMNS = tuple(f"value_{i}" for i in range(1, 6))
 MAX_BROADCAST_MODELS = 100_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_MODELS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_MODELS,
+                       known_small: bool | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    ``known_small`` passes the answer of a check already made.
+    """
+    small = known_small if known_small is not None else df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
+
+
+def graph_is_small(graph: DataFrame, max_rows: int = MAX_BROADCAST_MODELS) -> bool:
+    """Whether the graph's model list and its edge list both fit ``max_rows``.
+
+    Every table broadcast by the layers is a subset of one of the two.
+    """
+    r = graph.agg(F.count(F.lit(1)).alias("models"),
+                  F.sum(F.coalesce(F.size("inputs"), F.lit(0))).alias("edges")).first()
+    return r["models"] <= max_rows and (r["edges"] or 0) <= max_rows
 
 
 class GraphError(ValueError):
@@ -77,13 +92,13 @@ def model_edges(graph: DataFrame, layer: str) -> DataFrame:
         "model", F.explode("inputs").alias("input"))
 
 
-def raw_layer(sources: DataFrame, graph: DataFrame) -> DataFrame:
+def raw_layer(sources: DataFrame, graph: DataFrame, small_graph: bool | None = None) -> DataFrame:
     """Rows of every raw model: its source rows with metric_1 and metric_2 chosen.
 
     A source read by two raw models appears under both.
     """
     raw_models = broadcast_if_small(graph.where(F.col("layer") == "raw").select(
-        "model", "domain", "source_no", "metric_1_from", "metric_2_from"))
+        "model", "domain", "source_no", "metric_1_from", "metric_2_from"), known_small=small_graph)
     joined = sources.join(raw_models, ["domain", "source_no"], "inner")
     return joined.select(
         "model", "id", "name", "created_at", "updated_at",
@@ -91,34 +106,35 @@ def raw_layer(sources: DataFrame, graph: DataFrame) -> DataFrame:
         _pick_value("metric_2_from").alias("metric_2"))
 
 
-def _read_inputs(lower: DataFrame, graph: DataFrame, layer: str) -> DataFrame:
+def _read_inputs(lower: DataFrame, graph: DataFrame, layer: str,
+                 small_graph: bool | None = None) -> DataFrame:
     """Rows of the layer below, tagged with each model of ``layer`` that reads them."""
     edges = broadcast_if_small(model_edges(graph, layer).select(
-        F.col("model").alias("_reader"), F.col("input").alias("_input")))
+        F.col("model").alias("_reader"), F.col("input").alias("_input")), known_small=small_graph)
     tagged = lower.join(edges, F.col("model") == F.col("_input"), "inner")
     return tagged.drop("model", "_input").withColumnRenamed("_reader", "model")
 
 
-def staging_layer(raw_rows: DataFrame, graph: DataFrame) -> DataFrame:
+def staging_layer(raw_rows: DataFrame, graph: DataFrame, small_graph: bool | None = None) -> DataFrame:
     """Per staging model and (id, name, created_at): sum of metric_1, mean of metric_2."""
-    rows = _read_inputs(raw_rows, graph, "staging")
+    rows = _read_inputs(raw_rows, graph, "staging", small_graph)
     return rows.groupBy("model", "id", "name", "created_at").agg(
         F.sum("metric_1").alias("total_metric_1"),
         F.avg("metric_2").alias("avg_metric_2"))
 
 
-def intermediate_layer(staging_rows: DataFrame, graph: DataFrame) -> DataFrame:
+def intermediate_layer(staging_rows: DataFrame, graph: DataFrame, small_graph: bool | None = None) -> DataFrame:
     """Per intermediate model and key: sum of totals, unweighted mean of means, rows."""
-    rows = _read_inputs(staging_rows, graph, "intermediate")
+    rows = _read_inputs(staging_rows, graph, "intermediate", small_graph)
     return rows.groupBy("model", "id", "name", "created_at").agg(
         F.sum("total_metric_1").alias("enhanced_metric_1"),
         F.avg("avg_metric_2").alias("enhanced_metric_2"),
         F.count(F.lit(1)).alias("record_count"))
 
 
-def mart_layer(intermediate_rows: DataFrame, graph: DataFrame) -> DataFrame:
+def mart_layer(intermediate_rows: DataFrame, graph: DataFrame, small_graph: bool | None = None) -> DataFrame:
     """Per mart model and name: latest creation, sums, mean of means, record total."""
-    rows = _read_inputs(intermediate_rows, graph, "mart")
+    rows = _read_inputs(intermediate_rows, graph, "mart", small_graph)
     return rows.groupBy("model", "name").agg(
         F.max("created_at").alias("latest_update"),
         F.sum("enhanced_metric_1").alias("total_metric_1"),

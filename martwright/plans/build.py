@@ -102,7 +102,7 @@ def run_shop_build(spark: SparkSession, base_dir: str, root: str | None = None,
         if table in done_before:
             skipped.append(table)
         else:
-            store.write(table, builders[table](), build_id=build_id)
+            store.write(table, builders[table](), build_id=build_id, count_rows=False)
         written.append(table)
         pending[table] = list(table_rules[table])
         # run every pending rule whose tables now all exist
@@ -124,7 +124,10 @@ def run_shop_build(spark: SparkSession, base_dir: str, root: str | None = None,
 
     checks = reduce(DataFrame.unionByName, reports) if reports else \
         spark.createDataFrame([], quality.REPORT_SCHEMA)
-    published = store.published(build_id).select("table_name", "rows")
+    # one job counts every table of the build
+    published = reduce(DataFrame.unionByName, [
+        store.read(t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
+        for t in selected])
     per_table = checks.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("checks"), F.count_if(~F.col("passed")).alias("failed_checks"))
     order = spark.createDataFrame([(t, i) for i, t in enumerate(selected)], "table_name string, _i int")

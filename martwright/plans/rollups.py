@@ -64,15 +64,17 @@ def layered_rollup(spark: SparkSession, base_dir: str, root: str | None = None,
     """
     sources, graph = _inputs(spark, base_dir)
     rollups.validate_graph(graph)
+    small = rollups.graph_is_small(graph)
     store = TableStore(spark, root, ROLLUP_NAMESPACE)
-    builders = [("raw", lambda _lower: rollups.raw_layer(sources, graph)),
-                ("staging", lambda lower: rollups.staging_layer(lower, graph)),
-                ("intermediate", lambda lower: rollups.intermediate_layer(lower, graph)),
-                ("mart", lambda lower: rollups.mart_layer(lower, graph))]
+    builders = [("raw", lambda _lower: rollups.raw_layer(sources, graph, small)),
+                ("staging", lambda lower: rollups.staging_layer(lower, graph, small)),
+                ("intermediate", lambda lower: rollups.intermediate_layer(lower, graph, small)),
+                ("mart", lambda lower: rollups.mart_layer(lower, graph, small))]
     lower = None
     counts = []
     for layer, build in builders:
-        store.write(f"{layer}_models", build(lower), build_id=build_id, partition_by=["model"])
+        store.write(f"{layer}_models", build(lower), build_id=build_id, partition_by=["model"],
+                    count_rows=False)
         lower = store.read(f"{layer}_models")
         counts.append(lower.groupBy("model").agg(F.count(F.lit(1)).alias("rows")))
     per_model = reduce(DataFrame.unionByName, counts)

@@ -62,8 +62,12 @@ class TableStore:
         return commits.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
     def write(self, name: str, df: DataFrame, build_id: str | None = None,
-              partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as a new version of ``name`` and publish it."""
+              partition_by: list[str] | None = None, count_rows: bool = True) -> str:
+        """Write ``df`` as a new version of ``name`` and publish it.
+
+        ``count_rows`` records the row count in the commit log, at the cost
+        of one more pass over the written files' footers.
+        """
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         version = now.strftime("%Y%m%d%H%M%S%f") + "_" + uuid.uuid4().hex[:8]
         path = f"{self.root}/{name}/v_{version}"
@@ -71,7 +75,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        rows = self.spark.read.parquet(path).count()
+        rows = self.spark.read.parquet(path).count() if count_rows else None
         seq = time.time_ns() // 1000
         record = self.spark.createDataFrame(
             [(name, version, path, build_id, rows, now, seq)], COMMIT_SCHEMA)
