@@ -10,7 +10,7 @@ rewritten.
 The recomputation reads the landed tables once each, filtered by semi-joins
 against the touched keys; adaptive execution broadcasts the touched-key set
 when it is small and shuffles otherwise.  The new bucket contents are
-checkpointed to the cluster's checkpoint folder before the overwrite, so the
+written to the cluster's checkpoint folder before the overwrite, so the
 write never reads the files it replaces.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators import marts, staging
-from martwright.session import checkpoint_root
+from martwright.session import materialize
 
 DEFAULT_BUCKETS = 64
 
@@ -47,7 +47,6 @@ def merge_into_buckets(spark: SparkSession, path: str, fresh: DataFrame, touched
 
     Keys in ``touched`` without a row in ``fresh`` are removed.
     """
-    checkpoint_root(spark)
     touched_keys = touched.select(key).where(F.col(key).isNotNull()).distinct() \
         .withColumn("bucket", _bucket(key, buckets))
     stored_schema = fresh.withColumn("bucket", F.lit(0).cast("int")).schema
@@ -55,7 +54,7 @@ def merge_into_buckets(spark: SparkSession, path: str, fresh: DataFrame, touched
     kept = current.join(touched_keys.select("bucket").distinct(), "bucket", "left_semi") \
         .join(touched_keys.select(key), key, "left_anti")
     new_content = kept.unionByName(fresh.withColumn("bucket", _bucket(key, buckets)))
-    new_content = new_content.checkpoint(eager=True)
+    new_content = materialize(spark, new_content, "bucket_merge")
     new_content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("bucket").parquet(path)
 

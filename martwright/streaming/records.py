@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions import round_half_even
 from martwright.operators.records import explode_people, parse_payloads
-from martwright.session import checkpoint_root
+from martwright.session import materialize
 from martwright.streaming.landing import landing_stream, start
 
 
@@ -102,13 +102,12 @@ def metric_totals_stream(spark: SparkSession, sources_path: str, out_root: str,
         F.count("value_1").alias("values"))
 
     def apply_batch(batch: DataFrame, epoch_id: int) -> None:
-        checkpoint_root(spark)
         batch.persist()
         months = batch.select("created_month").distinct()
         current = spark.read.schema(PER_ID_SCHEMA).parquet(per_id_path)
         kept = current.join(months, "created_month", "left_semi") \
             .join(batch.select(*GROUP, "id"), GROUP + ["id"], "left_anti")
-        merged = kept.unionByName(batch.select(*current.columns)).checkpoint(eager=True)
+        merged = materialize(spark, kept.unionByName(batch.select(*current.columns)), "metric_ids")
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("created_month").parquet(per_id_path)
         totals = merged.groupBy(*GROUP, "created_month").agg(
