@@ -322,3 +322,23 @@ def segment_payment_mix(customers: DataFrame, orders: DataFrame, payments: DataF
     return owned.groupBy(month_start("order_date").alias("order_month"), "frequency_segment",
                          "value_segment", "payment_method").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount"))
+
+
+# Order amount bands: lower bounds in currency units, each band up to the next.
+ORDER_VALUE_BANDS = (("under 10", None), ("10 to 50", 10), ("50 to 100", 50), ("100 and over", 100))
+
+
+def order_value_bands(orders: DataFrame, bands=ORDER_VALUE_BANDS) -> DataFrame:
+    """Per order month and amount band: orders and revenue.
+
+    Bands are ordered by lower bound; an order falls in the last band whose
+    bound its amount reaches.  Unpaid orders (NULL amount) form the band
+    'unpaid'.  One grouping, combined map-side.
+    """
+    amount = F.col("amount")
+    band = F.when(amount.isNull(), F.lit("unpaid"))
+    for label, lower in reversed(bands):
+        band = band.when(amount >= F.lit(lower), F.lit(label)) if lower is not None else band
+    band = band.otherwise(F.lit(bands[0][0]))
+    return orders.groupBy(month_start("order_date").alias("order_month"), band.alias("band")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("revenue"))

@@ -284,3 +284,8 @@ def segment_payment_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     st = staged_tables(spark, base_dir)
     customers = marts.customers_mart(st.customers, marts.orders_mart(st.orders, st.payments))
     return analytics.segment_payment_mix(customers, st.orders, st.payments)
+
+
+def order_value_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders and revenue per month in amount bands."""
+    return analytics.order_value_bands(_orders_mart(spark, base_dir))

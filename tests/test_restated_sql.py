@@ -41,6 +41,7 @@ CASES = [
     (shop.late_landing_report, shop_sql.LATE_LANDING_REPORT_SQL),
     (shop.repeat_purchase_cohorts, shop_sql.REPEAT_PURCHASE_COHORTS_SQL),
     (shop.segment_payment_mix, shop_sql.SEGMENT_PAYMENT_MIX_SQL),
+    (shop.order_value_bands, shop_sql.ORDER_VALUE_BANDS_SQL),
     (quality.check_unique_keys, quality.CHECK_UNIQUE_KEYS_SQL),
     (quality.check_not_null, quality.CHECK_NOT_NULL_SQL),
     (quality.check_accepted_values, quality.CHECK_ACCEPTED_VALUES_SQL),
