@@ -56,19 +56,19 @@ def rule_failures_sql(rule: Rule) -> str:
             f"(select count(*) from ({body})) as failures")
 
 
-def _checks_sql(rules) -> str:
+def _rules_sql(rules) -> str:
     return "\nunion all\n".join(rule_failures_sql(r) for r in rules)
 
 
 def _report(rules) -> str:
-    return ("with " + BUILD_CTES + ", checks as (\n" + _checks_sql(rules) + "\n)\n"
+    return ("with " + BUILD_CTES + ", checks as (\n" + _rules_sql(rules) + "\n)\n"
             "select table_name, column_name, check_name, failures, failures = 0 as passed from checks")
 
 
 def _summary(tables, rules) -> str:
     counts = "\nunion all\n".join(f"select '{t}' as table_name, (select count(*) from {RELATION[t]}) as rows"
                                  for t in tables)
-    return ("with " + BUILD_CTES + ", checks as (\n" + _checks_sql(rules) + "\n),\n"
+    return ("with " + BUILD_CTES + ", checks as (\n" + _rules_sql(rules) + "\n),\n"
             "counts as (\n" + counts + "\n)\n"
             "select c.table_name, c.rows, count(k.check_name) as checks,\n"
             "       count(case when k.failures > 0 then 1 end) as failed_checks\n"
