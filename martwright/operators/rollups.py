@@ -19,6 +19,9 @@ execution.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,6 +89,14 @@ def _pick_value(selector: str) -> F.Column:
     return expr
 
 
+def union_all(frames: Sequence[DataFrame], cols: Sequence[str] | None = None) -> DataFrame:
+    """The same columns of several tables, one after the other, duplicates kept."""
+    if not frames:
+        raise ValueError("union_all needs at least one table")
+    picked = [f.select(*cols) if cols else f for f in frames]
+    return reduce(DataFrame.unionByName, picked)
+
+
 def model_edges(graph: DataFrame, layer: str) -> DataFrame:
     """(model, input) pairs of one layer, one per listed input."""
     return graph.where(F.col("layer") == layer).select(

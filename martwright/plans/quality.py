@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions import ORDER_STATUSES, PAYMENT_METHODS
 from martwright.operators import marts, quality
+from martwright.operators.rollups import union_all
 from martwright.plans.shop import SHOP_NAMESPACE, staged_tables
 from martwright.plans.shop_sql import MART_CTES, STAGING_CTES, _with
 from martwright.sources.landed import KEYS, read_landed
@@ -24,7 +23,7 @@ def check_unique_keys(spark: SparkSession, base_dir: str) -> DataFrame:
         dupes = quality.check_unique(read_landed(spark, base_dir, table), KEYS[table])
         parts.append(dupes.select(F.lit(table).alias("table_name"),
                                   F.col(KEYS[table]).alias("key_value"), "rows"))
-    return reduce(DataFrame.unionByName, parts)
+    return union_all(parts)
 
 
 def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,7 +68,7 @@ def landing_duplicates_report(spark: SparkSession, base_dir: str) -> DataFrame:
     for table in ("shop_customers", "shop_orders", "shop_payments", "feed_payloads", "task_records"):
         stats = quality.landing_duplicates(read_landed(spark, base_dir, table), KEYS[table])
         parts.append(stats.select(F.lit(table).alias("table_name"), "*"))
-    return reduce(DataFrame.unionByName, parts)
+    return union_all(parts)
 
 
 def metric_source_freshness(spark: SparkSession, base_dir: str) -> DataFrame:

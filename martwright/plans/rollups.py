@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,7 +75,7 @@ def layered_rollup(spark: SparkSession, base_dir: str, root: str | None = None,
                     count_rows=False)
         lower = store.read(f"{layer}_models")
         counts.append(lower.groupBy("model").agg(F.count(F.lit(1)).alias("rows")))
-    per_model = reduce(DataFrame.unionByName, counts)
+    per_model = rollups.union_all(counts)
     return graph.select("model", "layer").join(per_model, "model", "left").select(
         "model", "layer", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))
 
