@@ -43,10 +43,9 @@ def order_events(orders: DataFrame, payments: DataFrame) -> DataFrame:
         F.lit(None).cast("long").alias("customer_id"), F.lit(None).cast("date").alias("order_date"),
         F.lit(None).cast("string").alias("status"), "payment_method",
         money_from_cents("amount").alias("amount"), "loaded_at")
-    # a payment is counted once by id; every order version is kept
-    token = F.when(F.col("kind") == "order", F.col("loaded_at"))
-    return o.unionByName(p).withColumn("_version", token) \
-        .dropDuplicates(["kind", "id", "_version"]).drop("_version")
+    # a payment is counted once by id, so payments alone keep dedup state;
+    # repeated order versions need none, the latest one wins by loaded_at
+    return o.unionByName(p.dropDuplicates(["id"]))
 
 
 def order_state(events: DataFrame, methods: Sequence[str] = PAYMENT_METHODS) -> DataFrame:
