@@ -111,3 +111,21 @@ def test_upsert_orders_in_two_steps(spark, scratch_dir):
     got = upsert.upsert_orders_mart(spark, path, orders, payments, t2, buckets=4)
     want = marts.orders_mart(staging.stage_orders(orders), staging.stage_payments(payments))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_running_twice_leaves_the_same_tables(spark, scratch_dir):
+    from martwright.plans import shop
+    base = data_dir("sf0.001")
+    first = shop.stage_shop_tables(spark, base, scratch_dir).collect()
+    tables = {t: TableStore(spark, scratch_dir, "shop").read(t) for t in ("stg_customers", "stg_orders",
+                                                                          "stg_payments")}
+    snap = {t: sorted(df.collect()) for t, df in tables.items()}
+    second = shop.stage_shop_tables(spark, base, scratch_dir).collect()
+    assert first == second
+    for t in snap:
+        assert sorted(TableStore(spark, scratch_dir, "shop").read(t).collect()) == snap[t]
+    a = build.run_shop_build(spark, base, scratch_dir, namespace="twice").tables.collect()
+    before = sorted(TableStore(spark, scratch_dir, "twice").read("group_scores").collect())
+    b = build.run_shop_build(spark, base, scratch_dir, namespace="twice").tables.collect()
+    assert a == b
+    assert sorted(TableStore(spark, scratch_dir, "twice").read("group_scores").collect()) == before
