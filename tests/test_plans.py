@@ -1,5 +1,7 @@
 """Physical plan properties: pushdown, no Python in SQL work, partial top-k."""
 
+import pytest
+
 from martwright.plans import quality, records, rollups, scoring, shop
 
 from .conftest import data_dir
@@ -48,3 +50,12 @@ def test_partition_counts_push_date_ranges_to_the_scan(spark):
     df.collect()
     plan = plan_of(df)
     assert "PushedFilters: [IsNotNull(order_date), Or(" in plan or "GreaterThanOrEqual(order_date" in plan
+
+
+def test_command_line_runner_writes_a_job_result(spark, scratch_dir):
+    from martwright.__main__ import main, resolve
+    assert resolve("shop.build_orders_mart") is shop.build_orders_mart
+    with pytest.raises(SystemExit):
+        resolve("nowhere.job")
+    main(["quality.check_relationships", data_dir("sf0.001"), "--output", f"{scratch_dir}/out"])
+    assert spark.read.parquet(f"{scratch_dir}/out").columns == ["order_id", "customer_id"]
