@@ -31,10 +31,32 @@ def _bucket(key: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def _layout_path(path: str) -> str:
+    # folders starting with an underscore are skipped by parquet readers
+    return f"{path.rstrip('/')}/_layout"
+
+
 def write_bucketed(df: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Replace the table at ``path`` with ``df`` laid out in key buckets."""
+    """Replace the table at ``path`` with ``df`` laid out in key buckets.
+
+    The key and bucket count are recorded beside the data, so that later
+    merges place rows in the same buckets whatever they are called with.
+    """
     df.withColumn("bucket", _bucket(key, buckets)).write.mode("overwrite") \
         .option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(path)
+    df.sparkSession.createDataFrame([(key, buckets)], "key string, buckets int") \
+        .coalesce(1).write.mode("overwrite").json(_layout_path(path))
+
+
+def stored_layout(spark: SparkSession, path: str) -> tuple[str, int] | None:
+    """The (key, bucket count) a bucketed table was written with, if recorded."""
+    try:
+        row = spark.read.schema("key string, buckets int").json(_layout_path(path)).first()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+    return (row["key"], row["buckets"]) if row else None
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
@@ -45,8 +67,14 @@ def merge_into_buckets(spark: SparkSession, path: str, fresh: DataFrame, touched
                        key: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Replace the rows of ``touched`` keys at ``path`` by ``fresh``.
 
-    Keys in ``touched`` without a row in ``fresh`` are removed.
+    Keys in ``touched`` without a row in ``fresh`` are removed.  The bucket
+    count recorded with the table takes precedence over ``buckets``.
     """
+    layout = stored_layout(spark, path)
+    if layout is not None:
+        if layout[0] != key:
+            raise ValueError(f"{path} is bucketed by {layout[0]}, not {key}")
+        buckets = layout[1]
     touched_keys = touched.select(key).where(F.col(key).isNotNull()).distinct() \
         .withColumn("bucket", _bucket(key, buckets))
     stored_schema = fresh.withColumn("bucket", F.lit(0).cast("int")).schema

@@ -129,3 +129,18 @@ def test_running_twice_leaves_the_same_tables(spark, scratch_dir):
     b = build.run_shop_build(spark, base, scratch_dir, namespace="twice").tables.collect()
     assert a == b
     assert sorted(TableStore(spark, scratch_dir, "twice").read("group_scores").collect()) == before
+
+
+def test_merges_follow_the_stored_bucket_count(spark, scratch_dir):
+    path = f"{scratch_dir}/bucketed"
+    df = spark.createDataFrame([(i, i * 10) for i in range(50)], "k long, v long")
+    upsert.write_bucketed(df, path, "k", buckets=4)
+    assert upsert.stored_layout(spark, path) == ("k", 4)
+    fresh = spark.createDataFrame([(3, -1), (77, 770)], "k long, v long")
+    upsert.merge_into_buckets(spark, path, fresh, fresh.select("k"), "k", buckets=16)
+    got = {r["k"]: r["v"] for r in upsert.read_bucketed(spark, path).collect()}
+    assert len(got) == 51 and got[3] == -1 and got[77] == 770
+    assert upsert.read_bucketed(spark, path).count() == 51
+    with pytest.raises(ValueError):
+        upsert.merge_into_buckets(spark, path, fresh.withColumnRenamed("k", "j"),
+                                  fresh.select(F.col("k").alias("j")), "j")
