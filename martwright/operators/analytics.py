@@ -32,7 +32,13 @@ from martwright.functions import (
     safe_ratio,
     value_segment,
 )
-from martwright.operators.sequences import ordered_neighbours
+from martwright.operators.sequences import (
+    chunked_neighbours,
+    hot_keys,
+    ordered_neighbours,
+    plain_neighbours,
+    split_hot,
+)
 
 MONTHLY_COLUMNS = [
     "order_month", "frequency_segment", "value_segment", "unique_customers", "total_orders",
@@ -54,6 +60,40 @@ def customer_segments(customers: DataFrame) -> DataFrame:
         value_segment("customer_lifetime_value").alias("value_segment"))
 
 
+TREND_NAMES = dict(position_col="order_sequence", previous_col="previous_order_amount",
+                   next_col="next_order_amount", rolling_col="rolling_avg_amount")
+
+
+def _trend_columns(df: DataFrame, *extra: str) -> DataFrame:
+    return df.select(
+        "order_id", "customer_id", "order_date", "amount", "previous_order_amount",
+        "next_order_amount", F.col("order_sequence").cast("long").alias("order_sequence"),
+        "rolling_avg_amount", increase_flag("amount", "previous_order_amount").alias("increased"),
+        *extra)
+
+
+def labelled_order_trends(orders: DataFrame, segments: DataFrame, chunk_rows: int = 500_000) -> DataFrame:
+    """Order trends of known customers, each row with its customer's labels.
+
+    The labels are joined before the history window, so the window reuses the
+    join's partitioning by customer instead of shuffling the orders again.
+    Customers longer than one chunk are split off first: their orders take
+    the chunked path and meet their labels through a broadcast of those few
+    customers, so no join or window task holds a hot customer whole.
+    Orders of customers without labels are dropped; a known customer's
+    history holds only its own orders, so its trends are unchanged.
+    """
+    base = orders.select("order_id", "customer_id", "order_date", "amount")
+    hot = hot_keys(base, "customer_id", chunk_rows)
+    ordinary, long_histories = split_hot(base, "customer_id", hot)
+    hot_labels = F.broadcast(segments.join(hot, F.col("customer_id") == F.col("_hot_key"), "left_semi"))
+    plain = plain_neighbours(ordinary.join(segments, "customer_id", "inner"), "customer_id",
+                             "order_date", "order_id", "amount", 2, 2, **TREND_NAMES)
+    chunked = chunked_neighbours(long_histories.join(hot_labels, "customer_id", "inner"), "customer_id",
+                                 "order_date", "order_id", "amount", 2, 2, chunk_rows, **TREND_NAMES)
+    return _trend_columns(plain.unionByName(chunked), "frequency_segment", "value_segment")
+
+
 def order_trends(orders: DataFrame, chunk_rows: int = 500_000) -> DataFrame:
     """Every orders-mart row with its customer's neighbouring orders.
 
@@ -65,14 +105,8 @@ def order_trends(orders: DataFrame, chunk_rows: int = 500_000) -> DataFrame:
     """
     base = orders.select("order_id", "customer_id", "order_date", "amount")
     out = ordered_neighbours(base, "customer_id", "order_date", "order_id", "amount",
-                             before=2, after=2, chunk_rows=chunk_rows,
-                             position_col="order_sequence", previous_col="previous_order_amount",
-                             next_col="next_order_amount", rolling_col="rolling_avg_amount")
-    return out.select(
-        "order_id", "customer_id", "order_date", "amount", "previous_order_amount",
-        "next_order_amount", F.col("order_sequence").cast("long").alias("order_sequence"),
-        "rolling_avg_amount",
-        increase_flag("amount", "previous_order_amount").alias("increased"))
+                             before=2, after=2, chunk_rows=chunk_rows, **TREND_NAMES)
+    return _trend_columns(out)
 
 
 def customer_order_increases(trends: DataFrame) -> DataFrame:
@@ -126,8 +160,12 @@ def monthly_segment_analytics(trends: DataFrame, segments: DataFrame, approx: bo
     ``approx`` the distinct count and the median are estimated from
     mergeable sketches, which keeps memory per group fixed.
     """
-    joined = trends.join(segments, "customer_id", "inner") \
-        .withColumn("order_month", month_start("order_date"))
+    return segment_month_stats(trends.join(segments, "customer_id", "inner"), approx)
+
+
+def segment_month_stats(labelled: DataFrame, approx: bool = False) -> DataFrame:
+    """The monthly statistics over trend rows that already carry their labels."""
+    joined = labelled.withColumn("order_month", month_start("order_date"))
     amount = F.col("amount")
     keys = ["order_month", "frequency_segment", "value_segment"]
     distinct = [F.approx_count_distinct("customer_id", rsd=0.01).cast("long").alias("unique_customers")] \
@@ -171,8 +209,7 @@ def customer_analytics(customers: DataFrame, orders: DataFrame, approx: bool = F
     Sorted by order_month descending, then both labels ascending.
     """
     segments = customer_segments(customers)
-    trends = order_trends(orders, chunk_rows=chunk_rows)
-    monthly = monthly_segment_analytics(trends, segments, approx=approx)
+    monthly = segment_month_stats(labelled_order_trends(orders, segments, chunk_rows), approx=approx)
     profile = segment_lifetime_profile(customer_lifetime_analysis(customers)) \
         .select("frequency_segment", "value_segment", *PROFILE_COLUMNS)
     report = revenue_share(monthly.join(profile, ["frequency_segment", "value_segment"], "left"))

@@ -62,6 +62,33 @@ def _neighbour_columns(ordered: Window, before: int, after: int, value_col: str,
                          F.count(value).over(frame).cast("double")).alias(rolling_col)]
 
 
+def hot_keys(df: DataFrame, key: str, min_rows: int) -> DataFrame:
+    """Keys with more than ``min_rows`` rows, as a broadcast column ``_hot_key``.
+
+    One grouping, combined map-side.  At most ``rows / min_rows`` keys qualify,
+    which bounds what is broadcast.
+    """
+    return F.broadcast(df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+                       .where(F.col("_rows") > min_rows).select(F.col(key).alias("_hot_key")))
+
+
+def split_hot(df: DataFrame, key: str, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ordinary keys and rows of hot keys (NULL keys compare equal)."""
+    is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
+    return df.join(hot, is_hot, "left_anti"), df.join(hot, is_hot, "left_semi")
+
+
+def plain_neighbours(df: DataFrame, key: str, date_col: str, tie_col: str, value_col: str,
+                     before: int = 2, after: int = 2, position_col: str = "position",
+                     previous_col: str = "previous_value", next_col: str = "next_value",
+                     rolling_col: str = "rolling_mean") -> DataFrame:
+    """The neighbour columns with one window per key, for keys of ordinary size."""
+    ordered = Window.partitionBy(key).orderBy(date_col, tie_col)
+    return df.select(
+        "*", F.row_number().over(ordered).cast("long").alias(position_col),
+        *_neighbour_columns(ordered, before, after, value_col, previous_col, next_col, rolling_col))
+
+
 def ordered_neighbours(df: DataFrame, key: str, date_col: str, tie_col: str, value_col: str,
                        before: int = 2, after: int = 2, chunk_rows: int = 500_000,
                        position_col: str = "position", previous_col: str = "previous_value",
@@ -73,28 +100,27 @@ def ordered_neighbours(df: DataFrame, key: str, date_col: str, tie_col: str, val
     more than ``chunk_rows`` rows are split into chunks; the others use one
     plain window.
     """
-    halo_back, halo_ahead = max(before, 1), max(after, 1)
-    if chunk_rows <= halo_back + halo_ahead:
-        raise ValueError("chunk_rows must exceed the window reach")
-    # at most rows / chunk_rows keys are longer than a chunk, so the list is small
-    hot = F.broadcast(df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-                      .where(F.col("_rows") > chunk_rows).select(F.col(key).alias("_hot_key")))
-    is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
-    plain_rows = df.join(hot, is_hot, "left_anti")
-    hot_rows = df.join(hot, is_hot, "left_semi")
-
-    ordered = Window.partitionBy(key).orderBy(date_col, tie_col)
-    plain = plain_rows.select(
-        "*", F.row_number().over(ordered).cast("long").alias(position_col),
-        *_neighbour_columns(ordered, before, after, value_col, previous_col, next_col, rolling_col))
-    chunked = _chunked_neighbours(hot_rows, key, date_col, tie_col, value_col, before, after,
-                                  chunk_rows, position_col, previous_col, next_col, rolling_col)
+    check_reach(before, after, chunk_rows)
+    plain_rows, hot_rows = split_hot(df, key, hot_keys(df, key, chunk_rows))
+    names = dict(position_col=position_col, previous_col=previous_col, next_col=next_col,
+                 rolling_col=rolling_col)
+    plain = plain_neighbours(plain_rows, key, date_col, tie_col, value_col, before, after, **names)
+    chunked = chunked_neighbours(hot_rows, key, date_col, tie_col, value_col, before, after,
+                                 chunk_rows, **names)
     return plain.unionByName(chunked)
 
 
-def _chunked_neighbours(df: DataFrame, key: str, date_col: str, tie_col: str, value_col: str,
-                        before: int, after: int, chunk_rows: int, position_col: str,
-                        previous_col: str, next_col: str, rolling_col: str) -> DataFrame:
+def check_reach(before: int, after: int, chunk_rows: int) -> None:
+    if chunk_rows <= max(before, 1) + max(after, 1):
+        raise ValueError("chunk_rows must exceed the window reach")
+
+
+def chunked_neighbours(df: DataFrame, key: str, date_col: str, tie_col: str, value_col: str,
+                       before: int = 2, after: int = 2, chunk_rows: int = 500_000,
+                       position_col: str = "position", previous_col: str = "previous_value",
+                       next_col: str = "next_value", rolling_col: str = "rolling_mean") -> DataFrame:
+    """The neighbour columns for long keys: positions from per-day offsets, chunked windows."""
+    check_reach(before, after, chunk_rows)
     halo_back, halo_ahead = max(before, 1), max(after, 1)
     positioned = dated_positions(df, key, date_col, tie_col, "_pos")
     zero_based = F.col("_pos") - 1
