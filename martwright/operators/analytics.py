@@ -238,15 +238,29 @@ def _known_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return orders.join(customers.select("customer_id", "first_order"), "customer_id", "inner")
 
 
+def _known_customer_months(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per known customer and order month: orders and the sum of their amounts.
+
+    Orders are summed per customer and month first (combined map-side) and
+    only then matched to the customers mart, so the join sees one row per
+    customer-month rather than every order.
+    """
+    per_month = orders.where(F.col("customer_id").isNotNull()) \
+        .groupBy("customer_id", month_start("order_date").alias("month")).agg(
+            F.count("order_id").alias("n"), F.sum("amount").alias("v"))
+    return per_month.join(customers.select("customer_id"), "customer_id", "left_semi")
+
+
 def first_order_cohorts(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Per first-order month and order month: active customers, orders, revenue."""
-    known = _known_orders(customers, orders) \
-        .withColumn("cohort_month", month_start("first_order")) \
-        .withColumn("order_month", month_start("order_date"))
-    activity = known.groupBy("cohort_month", "order_month").agg(
-        F.count_distinct("customer_id").alias("active_customers"),
-        F.count("order_id").alias("orders"),
-        F.sum("amount").alias("revenue"))
+    # one row per active customer and month, so customers are counted, not deduplicated
+    per_month = _known_customer_months(customers, orders) \
+        .join(customers.select("customer_id", month_start("first_order").alias("cohort_month")),
+              "customer_id", "inner")
+    activity = per_month.groupBy("cohort_month", F.col("month").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        F.sum("n").alias("orders"),
+        F.sum("v").alias("revenue"))
     sizes = customers.where(F.col("first_order").isNotNull()) \
         .groupBy(month_start("first_order").alias("cohort_month")) \
         .agg(F.count(F.lit(1)).alias("cohort_size"))
@@ -262,10 +276,9 @@ def top_customers_by_month(customers: DataFrame, orders: DataFrame, k: int = 10)
     The rank filter is planned as a partial top-k before the shuffle, so
     each month moves at most k rows per map task.
     """
-    per = _known_orders(customers, orders) \
-        .groupBy(month_start("order_date").alias("order_month"), "customer_id").agg(
-            F.sum("amount").cast("decimal(28,2)").alias("revenue"),
-            F.count("order_id").alias("orders")) \
+    per = _known_customer_months(customers, orders).select(
+        F.col("month").alias("order_month"), "customer_id",
+        F.col("v").cast("decimal(28,2)").alias("revenue"), F.col("n").alias("orders")) \
         .where(F.col("revenue").isNotNull())
     w = Window.partitionBy("order_month").orderBy(F.desc("revenue"), F.asc("customer_id"))
     return per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k) \
@@ -281,9 +294,7 @@ def customer_segment_history(customers: DataFrame, orders: DataFrame) -> DataFra
     them forward per pair gives the counts; windows see at most one row per
     customer-month or pair-month, never all customers of a month.
     """
-    monthly = _known_orders(customers, orders) \
-        .groupBy("customer_id", month_start("order_date").alias("month")).agg(
-            F.count("order_id").alias("n"), F.sum("amount").alias("v"))
+    monthly = _known_customer_months(customers, orders)
     upto = Window.partitionBy("customer_id").orderBy("month") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     labelled = monthly.select(
