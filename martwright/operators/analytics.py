@@ -234,10 +234,6 @@ def monthly_status_breakdown(orders: DataFrame) -> DataFrame:
         F.sum("amount").alias("revenue"))
 
 
-def _known_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    return orders.join(customers.select("customer_id", "first_order"), "customer_id", "inner")
-
-
 def _known_customer_months(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Per known customer and order month: orders and the sum of their amounts.
 
@@ -342,13 +338,18 @@ def repeat_purchase_cohorts(customers: DataFrame, orders: DataFrame,
 
     A repeat is any order dated after the customer's first order date and no
     later than N calendar months after it.  Each customer is reduced to its
-    first and second order dates first (one grouping, combined map-side), so
-    no step holds a customer's whole history.
+    first two order days (distinct days, then a row-number filter planned as
+    a partial top-2 per map task), so no step holds a customer's whole
+    history, and only then matched to the known customers.
     """
-    known = _known_orders(customers, orders)
-    later = F.when(F.col("order_date") > F.col("first_order"), F.col("order_date"))
-    per_customer = known.groupBy("customer_id").agg(
-        F.min("first_order").alias("first_order"), F.min(later).alias("second_order"))
+    days = orders.where(F.col("customer_id").isNotNull()).select("customer_id", "order_date").distinct()
+    first_two = days.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("customer_id").orderBy("order_date"))) \
+        .where(F.col("_r") <= 2)
+    per_customer = first_two.groupBy("customer_id").agg(
+        F.min("order_date").alias("first_order"),
+        F.when(F.count(F.lit(1)) == 2, F.max("order_date")).alias("second_order")) \
+        .join(customers.select("customer_id"), "customer_id", "left_semi")
     repeat = [F.count_if(F.col("second_order").isNotNull()
                          & (F.col("second_order") <= F.add_months("first_order", n))).alias(f"_r{n}")
               for n in windows_months]
