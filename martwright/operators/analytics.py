@@ -14,7 +14,12 @@ Plan notes
   customer of the pair and grouping again.
 * Joins carry no broadcast hints: adaptive execution measures each side at
   run time and broadcasts only a side below its threshold, falling back to a
-  shuffle join (with skew splitting) otherwise.
+  shuffle join (with skew splitting) otherwise.  The exceptions are lists
+  with a proven bound: customers longer than one chunk (at most rows / chunk
+  rows of them) and their labels.
+* The report joins labels to the orders before the history window, so the
+  window reuses the join's partitioning by customer; per-month reports sum
+  orders per customer and month before they meet the customers mart.
 """
 
 from __future__ import annotations
