@@ -13,9 +13,9 @@ buckets are rewritten), which is idempotent if Spark replays the batch.
 Daily revenue is kept from the same per-order results: the batch's new
 values and the previous stored values of the same orders give per-day
 deltas (an order whose date changes leaves one day and joins another), which
-are added to the small per-day table.  The per-day table is written with the
-epoch id as its build id; a replayed epoch finds it already published and
-skips the addition, so deltas are never applied twice.
+are added to the small per-day table.  The per-day table records the last
+epoch added into it; a replayed epoch finds itself there and skips the
+addition, so deltas are never applied twice.
 """
 
 from __future__ import annotations
@@ -122,18 +122,20 @@ def daily_revenue_stream(spark: SparkSession, orders_path: str, payments_path: s
         new = batch.where(F.col("order_seen") == 1).select(
             "order_id", "v.order_date", F.col("amount").cast("decimal(28,2)").alias("amount"), "amounts")
         touched = batch.select("order_id")
-        marker = f"epoch-{epoch_id}"
         batch.persist()
-        if not store.has_commit("daily_revenue", marker):
+        current = store.read("daily_revenue") if store.path_of("daily_revenue") else \
+            spark.createDataFrame([], DAILY_SCHEMA + ", applied_epoch bigint")
+        # the per-day table is small; it records the last epoch added into it
+        applied = current.agg(F.max("applied_epoch")).first()[0]
+        if applied is None or applied < epoch_id:
             previous = spark.read.schema(PER_ORDER_SCHEMA + ", bucket int").parquet(per_order_path) \
                 .join(touched, "order_id", "left_semi").drop("bucket")
             deltas = _contribution(new, 1).unionByName(_contribution(previous, -1))
-            current = store.read("daily_revenue") if store.path_of("daily_revenue") else \
-                spark.createDataFrame([], DAILY_SCHEMA)
-            daily = current.unionByName(deltas).groupBy("order_date").agg(
+            daily = current.drop("applied_epoch").unionByName(deltas).groupBy("order_date").agg(
                 *[F.sum(c).alias(c) for c in ("orders", "paid_orders", "revenue_sum", "amounts")]) \
-                .where(F.col("orders") > 0)
-            store.write("daily_revenue", daily.coalesce(1), build_id=marker)
+                .where(F.col("orders") > 0).withColumn("applied_epoch", F.lit(epoch_id).cast("long"))
+            store.write("daily_revenue", daily.coalesce(1), build_id=f"epoch-{epoch_id}",
+                        count_rows=False)
         merge_into_buckets(spark, per_order_path, new, touched, "order_id", buckets)
         batch.unpersist()
 
