@@ -31,25 +31,35 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def dated_positions(df: DataFrame, key: str, date_col: str, tie_col: str,
                     position_col: str = "_position") -> DataFrame:
     """Add the 1-based position of each row in its key's (date, tie) order.
 
-    NULL keys form one history of their own.
+    NULL keys form one history of their own.  The key is carried as a filled
+    value plus a NULL flag, so the day offsets join on plain equality and the
+    window within each day reuses that join's partitioning.
     """
-    per_day = df.groupBy(key, date_col).agg(F.count(F.lit(1)).alias("_day_rows"))
-    before_day = Window.partitionBy(key).orderBy(date_col) \
+    key_type = df.schema[key].dataType
+    if isinstance(key_type, (T.NumericType, T.StringType)):
+        filled = F.coalesce(F.col(key), F.lit(0).cast(key_type))
+    else:
+        # other key types compare through their text form
+        filled = F.coalesce(F.col(key).cast("string"), F.lit(""))
+    tagged = df.withColumn("_kn", F.col(key).isNull()).withColumn("_kf", filled)
+    per_day = tagged.groupBy("_kf", "_kn", date_col).agg(F.count(F.lit(1)).alias("_day_rows"))
+    before_day = Window.partitionBy("_kf", "_kn").orderBy(date_col) \
         .rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_day.select(
-        F.col(key).alias("_off_key"), F.col(date_col).alias("_off_date"),
+        F.col("_kf").alias("_off_kf"), F.col("_kn").alias("_off_kn"), F.col(date_col).alias("_off_date"),
         F.coalesce(F.sum("_day_rows").over(before_day), F.lit(0)).alias("_day_offset"))
-    joined = df.join(offsets, F.col(key).eqNullSafe(F.col("_off_key"))
-                     & (F.col(date_col) == F.col("_off_date")), "inner")
-    in_day = Window.partitionBy(key, date_col).orderBy(tie_col)
+    joined = tagged.join(offsets, (F.col("_kf") == F.col("_off_kf")) & (F.col("_kn") == F.col("_off_kn"))
+                         & (F.col(date_col) == F.col("_off_date")), "inner")
+    in_day = Window.partitionBy("_kf", "_kn", date_col).orderBy(tie_col)
     return joined.withColumn(position_col, F.col("_day_offset") + F.row_number().over(in_day)) \
-        .drop("_off_key", "_off_date", "_day_offset")
+        .drop("_off_kf", "_off_kn", "_off_date", "_day_offset", "_kf", "_kn")
 
 
 def _neighbour_columns(ordered: Window, before: int, after: int, value_col: str, previous_col: str,
