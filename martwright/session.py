@@ -55,13 +55,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Reads ``spark.checkpoint.dir``; when the session leaves it unset, a
-    ``_checkpoints`` folder under the warehouse is used, which is shared
-    storage as well.  The folder is also registered with the SparkContext so
-    that ``DataFrame.checkpoint()`` can cut lineage there.
+    ``_checkpoints`` folder under the warehouse is used.  On a cluster that
+    must not be a folder of one machine, so it is an error there.  The folder
+    is also registered with the SparkContext so that ``DataFrame.checkpoint()``
+    can cut lineage there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = warehouse_root(spark) + "/_checkpoints"
+        if root.startswith(("file:", "/")) and not spark.conf.get("spark.master", "local").startswith("local"):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors share, not {root}")
     try:
         sc = spark.sparkContext
     except Exception:  # sessions without a SparkContext can still write tables there
@@ -82,3 +85,9 @@ def materialize(spark: SparkSession, df, name: str):
     path = f"{checkpoint_root(spark)}/tables/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def cut_lineage(df):
+    """``df`` stored under the checkpoint folder, so that it is neither computed twice nor lost with an executor."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
