@@ -28,12 +28,11 @@ def _stars(links: DataFrame, both_ways: bool) -> DataFrame:
 def component_of(links: DataFrame) -> DataFrame:
     """(node, component) for every node of the links (a, b); a component is called by its least node."""
     links = links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    state = None
     while True:
         links = cut_lineage(_stars(_stars(links, both_ways=True), both_ways=False))
-        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == state or not now[0]:
+        # Done when every node points at one other, which points nowhere.
+        ends = links.select(F.col("a").alias("node"), F.lit(1).alias("points")).union(links.select("b", F.lit(0)).distinct())
+        if ends.groupBy("node").agg(F.count("*").alias("n"), F.sum("points").alias("points")).filter("points > 0 and n > 1").isEmpty():
             break
-        state = now
     members = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return members.union(links.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()

@@ -219,8 +219,9 @@ def near_duplicate_classes(docs: DataFrame, identity: str = "doc_id", text: str
     pairs = cut_lineage(pairs)
     links = cut_lineage(compare(pairs, texts).filter(F.col("similarity") >= SIMILARITY).select("a", "b"))
 
-    more = missing_links(signed, texts, component_of(pairs), component_of(links))
-    classes = component_of(links.union(more))
+    components = component_of(links)
+    more = cut_lineage(missing_links(signed, texts, component_of(pairs), components))
+    classes = component_of(components.toDF("a", "b").union(more))
     named = copies.join(classes.toDF("text_id", "class_id"), "text_id", "left").select("id", F.coalesce("class_id", "text_id").alias("class_id")).distinct()
     sizes = named.groupBy("class_id").agg(F.count("*").alias("class_size"))
     return named.join(sizes, "class_id").select(F.col("id").alias(identity), "class_id", "class_size")
