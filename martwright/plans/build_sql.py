@@ -14,16 +14,9 @@ from martwright.plans.build import CUSTOMER_TAGGED_TABLES, ALL_TABLES
 # The stored tables, as CTE names of the statements below.
 RELATION = {"stg_customers": "stg_customers", "stg_orders": "stg_orders", "stg_payments": "stg_payments",
             "orders": "orders_mart", "customers": "customers_mart",
-            "customer_analytics": "report", "group_scores": "group_scores"}
+            "customer_analytics": "shares", "group_scores": "group_scores"}
 
 BUILD_CTES = ANALYTICS_CTES + """,
-report as (
-    select ma.*, sum(ma.total_revenue) over (partition by ma.order_month) as monthly_total_revenue,
-           cast(ma.total_revenue as double)
-               / nullif(cast(sum(ma.total_revenue) over (partition by ma.order_month) as double), 0)
-               as revenue_share_by_segment
-    from monthly_analytics ma
-),
 group_scores as (
     select group_id, count(*) as count_records
     from (select group_id, row_number() over (partition by group_id order by id) as r

@@ -1,7 +1,7 @@
 """Small landed shop tables built in tests.
 
-All names and values are made up for the tests; the dated orders and
-payments follow a hand-worked example whose results are known.
+All names and values are made up for the tests, with round amounts so that
+results can be worked out by hand.
 """
 
 import datetime as dt
@@ -12,19 +12,18 @@ T0 = dt.datetime(2018, 5, 1, 12, 0, 0)
 
 # (order id, customer, date, status, [(method, cents)])
 EXAMPLE_ORDERS = [
-    (1, 1, "2018-01-01", "returned", [("credit_card", 1000)]),
-    (37, 1, "2018-02-10", "completed", [("credit_card", 2300)]),
-    (8, 2, "2018-01-11", "returned", [("credit_card", 2300)]),
-    (25, 51, "2018-01-28", "completed", [("bank_transfer", 2000), ("credit_card", 2200), ("coupon", 1600)]),
-    (38, 51, "2018-02-10", "completed", [("credit_card", 1500)]),
-    (50, 51, "2018-02-23", "completed", [("credit_card", 2600)]),
-    (6, 54, "2018-01-07", "completed", [("credit_card", 600)]),
-    (19, 54, "2018-01-22", "completed", [("gift_card", 600)]),
-    (52, 54, "2018-02-25", "return_pending", [("bank_transfer", 1500)]),
-    (54, 54, "2018-02-26", "completed", [("credit_card", 1800), ("bank_transfer", 1100)]),
-    (83, 54, "2018-03-24", "shipped", [("credit_card", 100)]),
+    (301, 11, "2019-04-03", "completed", [("coupon", 4000)]),
+    (305, 11, "2019-05-03", "shipped", [("credit_card", 7000)]),
+    (302, 12, "2019-04-15", "placed", [("gift_card", 1250)]),
+    (310, 13, "2019-04-20", "completed", [("credit_card", 500), ("coupon", 700), ("gift_card", 900)]),
+    (311, 13, "2019-04-30", "completed", [("bank_transfer", 3900)]),
+    (320, 14, "2019-04-01", "completed", [("credit_card", 2000)]),
+    (321, 14, "2019-04-11", "completed", [("credit_card", 4000)]),
+    (322, 14, "2019-05-11", "returned", [("bank_transfer", 1000), ("coupon", 2000)]),
+    (323, 14, "2019-05-21", "completed", [("gift_card", 5000)]),
+    (324, 14, "2019-06-10", "completed", [("credit_card", 6000)]),
 ]
-EXAMPLE_CUSTOMERS = [(1, "Ada", "M."), (2, "Bo", "K."), (4, "Cy", "L."), (51, "Di", "N."), (54, "Ed", "P.")]
+EXAMPLE_CUSTOMERS = [(11, "Runa", "T."), (12, "Iven", "S."), (13, "Oda", "W."), (14, "Kjell", "B."), (15, "Mirte", "V.")]
 
 
 def landed_frames(spark, customers=EXAMPLE_CUSTOMERS, orders=EXAMPLE_ORDERS, extra_payments=()):
