@@ -59,8 +59,10 @@ def stored_layout(spark: SparkSession, path: str) -> tuple[str, int] | None:
     return (row["key"], row["buckets"]) if row else None
 
 
-def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("bucket")
+def read_bucketed(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The rows of a bucketed table; a table that may have none needs its ``schema``."""
+    reader = spark.read.schema(f"{schema}, bucket int") if schema else spark.read
+    return reader.parquet(path).drop("bucket")
 
 
 def merge_into_buckets(spark: SparkSession, path: str, fresh: DataFrame, touched: DataFrame,

@@ -1,8 +1,8 @@
 """Stored tables that readers only ever see whole.
 
 A table is written to a fresh version folder ``<root>/<name>/v_<id>`` and
-only then published by appending one row to the commit log
-``<root>/_commits``.  Readers resolve a table through the log, so a write
+only then published by a commit of its own in the log ``<root>/_commits``.
+Every commit is a new folder, so writers never touch each other's files.  Readers resolve a table through the log, so a write
 that stops midway leaves an unpublished folder that nobody reads: every
 reader sees either the previous version or the new one.  A restarted build
 can ask which tables a given build id already published and skip them.
@@ -48,7 +48,7 @@ class TableStore:
     # -- publishing ---------------------------------------------------------
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
+            return self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(self.log_path)
         except Exception as exc:  # no commit has been made yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
@@ -79,7 +79,7 @@ class TableStore:
         seq = time.time_ns() // 1000
         record = self.spark.createDataFrame(
             [(name, version, path, build_id, rows, now, seq)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").parquet(self.log_path)
+        record.coalesce(1).write.mode("errorifexists").parquet(f"{self.log_path}/{name}_{version}")
         self._written[name] = path
         return path
 

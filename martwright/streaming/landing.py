@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +22,16 @@ def landing_stream(spark: SparkSession, path: str, table: str,
     return reader.parquet(path)
 
 
+def landed_rows(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """All rows of ``table`` that have landed in ``path`` so far; none if no file has."""
+    try:
+        return spark.read.schema(SCHEMAS[table]).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], SCHEMAS[table])
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query and surface its failure, if any."""
     query.awaitTermination()

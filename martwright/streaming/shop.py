@@ -1,79 +1,41 @@
 """Streaming upkeep of the orders mart and of daily revenue.
 
-Order and payment rows are read as one stream and aggregated per order id
-by a streaming aggregation in update mode: the latest order version (by
-``loaded_at``) and the payment sums, each payment counted once by its id.
-The state lives in the query's checkpoint, so a restarted query resumes
-where it stopped without losing or double counting rows.
-
-Each micro-batch carries the full current values of the orders it touched;
-``foreachBatch`` replaces those orders in the stored mart (only their hash
-buckets are rewritten), which is idempotent if Spark replays the batch.
-
-Daily revenue is kept from the same per-order results: the batch's new
-values and the previous stored values of the same orders give per-day
-deltas (an order whose date changes leaves one day and joins another), which
-are added to the small per-day table.  The per-day table records the last
-epoch added into it; a replayed epoch finds itself there and skips the
-addition, so deltas are never applied twice.
+Landed orders and payments are read as one stream of keys.  Each micro-batch
+finds the orders it touches: those with a new version, those its payments
+belong to, and those that earlier versions of these payments belonged to.
+Exactly these orders are computed again from all landed rows that concern them
+and replaced in the stored mart.  A corrected or moved payment, late rows and a
+batch that Spark replays after a stop therefore all lead to what one batch run
+over the landed rows gives.
+
+Daily revenue is summed from such a mart when it is read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.functions import PAYMENT_METHODS, money_from_cents
-from martwright.plans.upsert import DEFAULT_BUCKETS, merge_into_buckets, write_bucketed
-from martwright.sources.tables import TableStore
-from martwright.streaming.landing import landing_stream, start
-
-def order_events(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Orders and payments as one stream of rows keyed by order id."""
-    o = orders.select(
-        F.lit("order").alias("kind"), F.col("id").alias("order_id"), F.col("id"),
-        F.col("user_id").alias("customer_id"), "order_date", "status",
-        F.lit(None).cast("string").alias("payment_method"),
-        F.lit(None).cast("decimal(18,2)").alias("amount"), "loaded_at")
-    p = payments.where(F.col("order_id").isNotNull()).select(
-        F.lit("payment").alias("kind"), "order_id", "id",
-        F.lit(None).cast("long").alias("customer_id"), F.lit(None).cast("date").alias("order_date"),
-        F.lit(None).cast("string").alias("status"), "payment_method",
-        money_from_cents("amount").alias("amount"), "loaded_at")
-    # a payment is counted once by id, so payments alone keep dedup state;
-    # repeated order versions need none, the latest one wins by loaded_at
-    return o.unionByName(p.dropDuplicates(["id"]))
-
-
-def order_state(events: DataFrame, methods: Sequence[str] = PAYMENT_METHODS) -> DataFrame:
-    """Per order id: latest order version, payment sums and count of amounts."""
-    is_order, is_payment = F.col("kind") == "order", F.col("kind") == "payment"
-    version = F.max_by(F.struct("customer_id", "order_date", "status"),
-                       F.when(is_order, F.col("loaded_at")))
-    aggs = [version.alias("v"), F.max(is_order.cast("int")).alias("order_seen")]
-    aggs += [F.sum(F.when(is_payment, F.when(F.col("payment_method") == m, F.col("amount"))
-                          .otherwise(F.lit(0)))).alias(f"{m}_amount") for m in methods]
-    aggs += [F.sum(F.when(is_payment, F.col("amount"))).alias("amount"),
-             F.count(F.when(is_payment, F.col("amount"))).alias("amounts")]
-    return events.groupBy("order_id").agg(*aggs)
-
-
-def _mart_rows(state: DataFrame) -> DataFrame:
-    return state.where(F.col("order_seen") == 1).select(
-        "order_id", "v.customer_id", "v.order_date", "v.status",
-        *[F.col(f"{m}_amount").cast("decimal(28,2)").alias(f"{m}_amount") for m in PAYMENT_METHODS],
-        F.col("amount").cast("decimal(28,2)").alias("amount"))
+from martwright.functions import PAYMENT_METHODS
+from martwright.plans.upsert import DEFAULT_BUCKETS, merge_into_buckets, read_bucketed, recompute_orders, write_bucketed
+from martwright.session import materialize
+from martwright.streaming.landing import landed_rows, landing_stream, start
+
+MART_SCHEMA = "order_id bigint, customer_id bigint, order_date date, status string, " + ", ".join(
+    f"{c} decimal(28,2)" for c in [*(f"{m}_amount" for m in PAYMENT_METHODS), "amount"])
 
 
 def init_mart(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    empty = spark.createDataFrame([], "order_id bigint, customer_id bigint, order_date date, "
-                                      "status string, credit_card_amount decimal(28,2), "
-                                      "coupon_amount decimal(28,2), bank_transfer_amount decimal(28,2), "
-                                      "gift_card_amount decimal(28,2), amount decimal(28,2)")
-    write_bucketed(empty, path, "order_id", buckets)
+    """Store an empty orders mart for a stream to fill."""
+    write_bucketed(spark.createDataFrame([], MART_SCHEMA), path, "order_id", buckets)
+
+
+def touched_by(keys: DataFrame, payments: DataFrame) -> DataFrame:
+    """Order ids that landed keys (order_id, payment_id) concern, earlier orders of the payments included."""
+    paid = keys.select(F.col("payment_id").alias("id")).where("id is not null").distinct()
+    earlier = payments.join(paid, "id", "left_semi").select("order_id")
+    return keys.select("order_id").union(earlier).where("order_id is not null").distinct()
 
 
 def orders_mart_stream(spark: SparkSession, orders_path: str, payments_path: str, mart_path: str,
@@ -81,82 +43,41 @@ def orders_mart_stream(spark: SparkSession, orders_path: str, payments_path: str
                        max_files_per_trigger: int | None = None,
                        buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Keep the bucketed orders mart at ``mart_path`` current as rows land."""
-    events = order_events(landing_stream(spark, orders_path, "shop_orders", max_files_per_trigger),
-                          landing_stream(spark, payments_path, "shop_payments", max_files_per_trigger))
-
-    def upsert_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        merge_into_buckets(spark, mart_path, _mart_rows(batch), batch.select("order_id"), "order_id", buckets)
-        batch.unpersist()
-
-    writer = order_state(events).writeStream.outputMode("update") \
-        .option("checkpointLocation", checkpoint).foreachBatch(upsert_batch)
+    orders = landing_stream(spark, orders_path, "shop_orders", max_files_per_trigger)
+    payments = landing_stream(spark, payments_path, "shop_payments", max_files_per_trigger)
+    keys = orders.select(F.col("id").alias("order_id"), F.lit(None).cast("bigint").alias("payment_id")) \
+        .union(payments.select("order_id", F.col("id").alias("payment_id")))
+
+    def replace_touched(batch: DataFrame, epoch_id: int) -> None:
+        landed_orders = landed_rows(spark, orders_path, "shop_orders")
+        landed_payments = landed_rows(spark, payments_path, "shop_payments")
+        landed_keys = materialize(spark, batch.distinct(), "landed_keys")
+        touched = materialize(spark, touched_by(landed_keys, landed_payments), "touched_orders")
+        fresh = recompute_orders(landed_orders, landed_payments, touched)
+        merge_into_buckets(spark, mart_path, fresh, touched, "order_id", buckets)
+
+    writer = keys.writeStream.option("checkpointLocation", checkpoint).foreachBatch(replace_touched)
     return start(writer, trigger, "orders_mart_upkeep")
 
 
-DAILY_SCHEMA = ("order_date date, orders bigint, paid_orders bigint, revenue_sum decimal(38,2), "
-                "amounts bigint")
-PER_ORDER_SCHEMA = "order_id bigint, order_date date, amount decimal(28,2), amounts bigint"
-
-
-def _contribution(rows: DataFrame, sign: int) -> DataFrame:
-    s = F.lit(sign)
-    return rows.select(
-        "order_date", s.cast("long").alias("orders"),
-        (F.when(F.col("amounts") > 0, s).otherwise(F.lit(0))).cast("long").alias("paid_orders"),
-        (F.coalesce(F.col("amount"), F.lit(0)) * s).cast("decimal(38,2)").alias("revenue_sum"),
-        (F.col("amounts") * s).cast("long").alias("amounts"))
+def init_daily_revenue(spark: SparkSession, out_root: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    init_mart(spark, f"{out_root}/per_order", buckets)
 
 
 def daily_revenue_stream(spark: SparkSession, orders_path: str, payments_path: str, out_root: str,
                          checkpoint: str, trigger: str = "availableNow",
                          max_files_per_trigger: int | None = None,
                          buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
-    """Keep daily orders, paid orders and revenue current under ``out_root``."""
-    per_order_path = f"{out_root}/per_order"
-    store = TableStore(spark, out_root, "daily")
-    events = order_events(landing_stream(spark, orders_path, "shop_orders", max_files_per_trigger),
-                          landing_stream(spark, payments_path, "shop_payments", max_files_per_trigger))
-
-    def apply_batch(batch: DataFrame, epoch_id: int) -> None:
-        new = batch.where(F.col("order_seen") == 1).select(
-            "order_id", "v.order_date", F.col("amount").cast("decimal(28,2)").alias("amount"), "amounts")
-        touched = batch.select("order_id")
-        batch.persist()
-        current = store.read("daily_revenue") if store.path_of("daily_revenue") else \
-            spark.createDataFrame([], DAILY_SCHEMA + ", applied_epoch bigint")
-        # the per-day table is small; it records the last epoch added into it
-        applied = current.agg(F.max("applied_epoch")).first()[0]
-        if applied is None or applied < epoch_id:
-            previous = spark.read.schema(PER_ORDER_SCHEMA + ", bucket int").parquet(per_order_path) \
-                .join(touched, "order_id", "left_semi").drop("bucket")
-            deltas = _contribution(new, 1).unionByName(_contribution(previous, -1))
-            daily = current.drop("applied_epoch").unionByName(deltas).groupBy("order_date").agg(
-                *[F.sum(c).alias(c) for c in ("orders", "paid_orders", "revenue_sum", "amounts")]) \
-                .where(F.col("orders") > 0).withColumn("applied_epoch", F.lit(epoch_id).cast("long"))
-            store.write("daily_revenue", daily.coalesce(1), build_id=f"epoch-{epoch_id}",
-                        count_rows=False)
-        merge_into_buckets(spark, per_order_path, new, touched, "order_id", buckets)
-        batch.unpersist()
-
-    writer = order_state(events).writeStream.outputMode("update") \
-        .option("checkpointLocation", checkpoint).foreachBatch(apply_batch)
-    return start(writer, trigger, "daily_revenue_upkeep")
-
-
-def init_daily_revenue(spark: SparkSession, out_root: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    write_bucketed(spark.createDataFrame([], PER_ORDER_SCHEMA), f"{out_root}/per_order", "order_id", buckets)
+    """Keep the orders that daily revenue is summed from current under ``out_root``."""
+    return orders_mart_stream(spark, orders_path, payments_path, f"{out_root}/per_order", checkpoint,
+                              trigger, max_files_per_trigger, buckets)
 
 
 def read_daily_revenue(spark: SparkSession, out_root: str) -> DataFrame:
-    """The per-day table in its reported form."""
-    store = TableStore(spark, out_root, "daily")
-    if store.path_of("daily_revenue") is None:
-        return spark.createDataFrame([], "order_date date, orders bigint, paid_orders bigint, "
-                                         "revenue decimal(38,2)")
-    return store.read("daily_revenue").select(
-        "order_date", "orders", "paid_orders",
-        F.when(F.col("amounts") > 0, F.col("revenue_sum")).cast("decimal(38,2)").alias("revenue"))
+    """Orders, paid orders and revenue per order date."""
+    return read_bucketed(spark, f"{out_root}/per_order", MART_SCHEMA).groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("orders"), F.count("amount").alias("paid_orders"),
+        F.sum("amount").cast("decimal(38,2)").alias("revenue"))
 
 
 # Daily revenue restated over the final landed tables, for checking.

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,3 +145,16 @@ def test_merges_follow_the_stored_bucket_count(spark, scratch_dir):
     with pytest.raises(ValueError):
         upsert.merge_into_buckets(spark, path, fresh.withColumnRenamed("k", "j"),
                                   fresh.select(F.col("k").alias("j")), "j")
+
+
+def test_writers_side_by_side_lose_no_table(spark, scratch_dir):
+    def write(i):
+        store = TableStore(spark, scratch_dir, "shared")
+        for k in range(4):
+            store.write(f"t{i}_{k}", spark.range(i * 10 + k))
+
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(write, range(6)))
+    store = TableStore(spark, scratch_dir, "shared")
+    assert {r["table_name"]: r["rows"] for r in store.published().collect()} == \
+        {f"t{i}_{k}": i * 10 + k for i in range(6) for k in range(4)}

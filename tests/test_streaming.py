@@ -60,6 +60,31 @@ def test_orders_mart_and_daily_revenue_resume(spark, scratch_dir):
     assert daily_got.exceptAll(daily_want).count() == 0 and daily_want.exceptAll(daily_got).count() == 0
 
 
+def test_orders_mart_follows_corrected_and_moved_payments(spark, scratch_dir):
+    day = lambda d: dt.datetime(2019, 3, d)
+    order = lambda i, d: (i, 7, dt.date(2019, 3, 1), "placed", day(d))
+    batches = [  # made up for the test: (orders, payments) that land together
+        ([], [(1, 100, "coupon", 100, day(1))]),
+        ([order(100, 2), order(200, 2)], []),
+        ([], [(1, 100, "coupon", 900, day(3)), (2, 200, "credit_card", 500, day(3))]),
+        ([], [(2, 100, "credit_card", 500, day(4))]),
+    ]
+    o_land, p_land = f"{scratch_dir}/o", f"{scratch_dir}/p"
+    sshop.init_mart(spark, f"{scratch_dir}/mart", 4)
+    all_orders, all_payments = [], []
+    for i, (orders, payments) in enumerate(batches):
+        for rows, table, landing, so_far in ((orders, "shop_orders", o_land, all_orders),
+                                             (payments, "shop_payments", p_land, all_payments)):
+            so_far += rows
+            if rows:
+                spark.createDataFrame(rows, SCHEMAS[table]).coalesce(1).write.parquet(f"{landing}/slice_{i}")
+        run_to_end(sshop.orders_mart_stream(spark, f"{o_land}/*", f"{p_land}/*", f"{scratch_dir}/mart",
+                                            f"{scratch_dir}/ck", buckets=4))
+        want = marts.orders_mart(staging.stage_orders(spark.createDataFrame(all_orders, SCHEMAS["shop_orders"])),
+                                 staging.stage_payments(spark.createDataFrame(all_payments, SCHEMAS["shop_payments"])))
+        assert sorted(map(str, read_bucketed(spark, f"{scratch_dir}/mart", sshop.MART_SCHEMA).collect())) == sorted(map(str, want.collect()))
+
+
 def test_task_roster_and_metric_streams(spark, scratch_dir):
     base = data_dir("sf0.001")
     tasks = spark.read.schema(SCHEMAS["task_records"]).parquet(f"{base}/task_records.parquet")
