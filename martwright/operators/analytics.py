@@ -396,3 +396,39 @@ def order_value_bands(orders: DataFrame, bands=ORDER_VALUE_BANDS) -> DataFrame:
     band = band.otherwise(F.lit(bands[0][0]))
     return orders.groupBy(month_start("order_date").alias("order_month"), band.alias("band")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("revenue"))
+
+
+#: Columns of customers by days since their latest order, with the least age of each band.
+RECENCY_BANDS = {"days_0_30": 0, "days_31_90": 31, "days_91_180": 91, "days_181_365": 181, "days_over_365": 366}
+
+
+def customer_recency_bands(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per month end, customers by the days since their latest order up to then.
+
+    A customer's latest order of a month counts until the customer's next month
+    with orders.  While it does, it enters and leaves each band once, at month
+    ends that follow from its date, so a few changes per customer and active
+    month are summed up over the months instead of pairing every customer with
+    every month.
+    """
+    known = orders.join(customers.select("customer_id"), "customer_id", "left_semi")
+    month = lambda day: F.trunc(day, "month")
+    latest = known.groupBy("customer_id", month("order_date").alias("month")).agg(F.max("order_date").alias("day"))
+    following = F.lead("month").over(Window.partitionBy("customer_id").orderBy("month"))
+    latest = latest.withColumn("until", F.coalesce(following, F.lit("9999-01-01").cast("date")))
+    bounds = [*RECENCY_BANDS.values(), None]
+    changes = []
+    for name, low, high in zip(RECENCY_BANDS, bounds, bounds[1:]):
+        # The first month end at which the order is that old lies in the month of the day it gets so old.
+        enters = F.least("until", month(F.date_add("day", low)))
+        leaves = F.least("until", month(F.date_add("day", high))) if high is not None else F.col("until")
+        changes += [F.struct(enters.alias("month"), F.lit(name).alias("band"), F.lit(1).alias("change")),
+                    F.struct(leaves.alias("month"), F.lit(name).alias("band"), F.lit(-1).alias("change"))]
+    summed = latest.select(F.inline(F.array(*changes))).groupBy("month").agg(
+        *[F.sum(F.when(F.col("band") == n, F.col("change")).otherwise(0)).alias(n) for n in RECENCY_BANDS])
+    span = known.agg(month(F.min("order_date")).alias("first"), month(F.max("order_date")).alias("last")).where("first is not null")
+    months = span.select(F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month"))
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)  # one row per month
+    counts = months.join(summed, "month", "left").select(
+        F.last_day("month").alias("month_end"), *[F.coalesce(F.sum(n).over(so_far), F.lit(0)).alias(n) for n in RECENCY_BANDS])
+    return counts.select("month_end", sum(F.col(n) for n in RECENCY_BANDS).alias("customers"), *RECENCY_BANDS)

@@ -289,3 +289,9 @@ def segment_payment_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_value_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders and revenue per month in amount bands."""
     return analytics.order_value_bands(_orders_mart(spark, base_dir))
+
+
+def customer_recency_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers per month end by days since their latest order, to follow lapsing customers."""
+    st = staged_tables(spark, base_dir)
+    return analytics.customer_recency_bands(st.customers, st.orders)

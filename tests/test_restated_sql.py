@@ -42,6 +42,7 @@ CASES = [
     (shop.repeat_purchase_cohorts, shop_sql.REPEAT_PURCHASE_COHORTS_SQL),
     (shop.segment_payment_mix, shop_sql.SEGMENT_PAYMENT_MIX_SQL),
     (shop.order_value_bands, shop_sql.ORDER_VALUE_BANDS_SQL),
+    (shop.customer_recency_bands, shop_sql.CUSTOMER_RECENCY_BANDS_SQL),
     (quality.check_unique_keys, quality.CHECK_UNIQUE_KEYS_SQL),
     (quality.check_not_null, quality.CHECK_NOT_NULL_SQL),
     (quality.check_accepted_values, quality.CHECK_ACCEPTED_VALUES_SQL),
