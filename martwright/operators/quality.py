@@ -176,9 +176,9 @@ def landing_duplicates(df: DataFrame, key: str) -> DataFrame:
     per_key = whole.groupBy(key).agg(F.sum("_copies").alias("_rows"),
                                      F.count(F.lit(1)).alias("_versions"))
     return per_key.agg(
-        F.sum("_rows").cast("long").alias("rows"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_keys"),
-        (F.sum("_rows") - F.sum("_versions")).cast("long").alias("repeated_rows"),
+        F.coalesce(F.sum("_rows") - F.sum("_versions"), F.lit(0)).cast("long").alias("repeated_rows"),
         F.count_if(F.col("_versions") > 1).alias("versioned_keys"))
 
 

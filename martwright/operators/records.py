@@ -125,7 +125,9 @@ def summarize_runs(stats: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_regions"),
         F.sort_array(F.collect_list("region")).alias("regions_processed"),
         F.sum("processed_count").cast("long").alias("total_records_processed"),
-        round_half_even(F.avg("success_rate"), 3).alias("average_success_rate"),
+        # as decimals, since the mean of doubles can miss a tie by its last bit
+        round_half_even(F.avg(F.col("success_rate").cast("decimal(10,6)")), 3).cast("double")
+        .alias("average_success_rate"),
         F.bool_and(F.col("status") == F.lit("completed")).alias("all_successful"))
 
 

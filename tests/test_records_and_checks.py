@@ -118,3 +118,14 @@ def test_checks_find_planted_faults(spark):
 
 def test_declared_rules_count():
     assert len(quality.DECLARED_RULES) == 31
+
+
+def test_mean_rate_rounds_ties_to_even(spark):
+    stats = spark.createDataFrame([("a", 5, 0.960, "completed"), ("b", 5, 0.755, "completed")],
+                                  "region string, processed_count long, success_rate double, status string")
+    assert records.summarize_runs(stats).first()["average_success_rate"] == 0.858
+
+
+def test_an_empty_landed_table_has_no_duplicates(spark):
+    report = quality.landing_duplicates(spark.createDataFrame([], "id long, name string"), "id").first()
+    assert tuple(report) == (0, 0, 0, 0)
