@@ -32,16 +32,13 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m martwright", description=__doc__.split("\n")[0])
     parser.add_argument("job", help="module.function, for example shop.build_orders_mart")
     parser.add_argument("tables_dir", help="folder holding the landed tables as <name>.parquet")
-    parser.add_argument("--output", help="where to write the result as parquet")
+    parser.add_argument("--output", required=True, help="new folder to write the result to as parquet")
     parser.add_argument("--master", help="Spark master, when not given by spark-submit")
     args = parser.parse_args(argv)
     job = resolve(args.job)
     spark = build_session(master=args.master, app_name=f"martwright {args.job}")
     result = job(spark, args.tables_dir)
-    if args.output:
-        result.write.mode("overwrite").parquet(args.output)
-    else:
-        result.show(50, truncate=False)
+    result.write.parquet(args.output)
 
 
 if __name__ == "__main__":

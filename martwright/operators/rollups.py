@@ -74,8 +74,8 @@ def graph_problems(graph: DataFrame) -> DataFrame:
 
 
 def validate_graph(graph: DataFrame) -> None:
-    """Raise :class:`GraphError` listing the graph's problems, if any."""
-    problems = graph_problems(graph).limit(20).collect()
+    """Raise :class:`GraphError` listing all of the graph's problems, if any."""
+    problems = graph_problems(graph).collect()  # at most one per model and input
     if problems:
         listed = "; ".join(f"{r['model']}: {r['problem']} {r['input'] or ''}".strip() for r in problems)
         raise GraphError(f"model graph is not layered: {listed}")
