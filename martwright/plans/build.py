@@ -2,9 +2,7 @@
 
 :func:`run_shop_build` writes each table into a target namespace of a
 :class:`~martwright.sources.tables.TableStore` and runs the table's declared
-checks right after it, once every table a check refers to exists.  Later
-tables are computed from the stored earlier ones, so each mart is computed
-once however many tables read it.
+checks right after it.  Later tables are computed from the stored earlier ones.
 
 Restarting.  Every table is published only after it is fully written, under
 the build id of its run.  Rerunning with the same build id and
@@ -32,7 +30,7 @@ from martwright.sources.seeds import load_seed
 from martwright.sources.tables import TableStore
 
 BUILD_NAMESPACE = "shop_build"
-ALL_TABLES = ("stg_customers", "stg_orders", "stg_payments", "orders", "customers",
+ALL_TABLES = ("stg_customers", "stg_orders", "stg_payments", "customers", "orders",
               "customer_analytics", "group_scores")
 CUSTOMER_TAGGED_TABLES = ("stg_customers", "stg_orders", "stg_payments", "customers")
 
@@ -45,23 +43,19 @@ class BuildResult:
     unpublished: dict[str, list[str]]  # half-written folders left by a stopped run
 
 
-def _builders(spark: SparkSession, base_dir: str, store: TableStore,
-              selected: Sequence[str]) -> dict[str, Callable[[], DataFrame]]:
+def _builders(spark: SparkSession, base_dir: str, store: TableStore) -> dict[str, Callable[[], DataFrame]]:
     def landed(name):
         return read_landed(spark, base_dir, name)
 
-    def orders_source():
-        # a build without the orders table computes the mart in memory
-        if "orders" in selected:
-            return store.read("orders")
+    def orders_mart():
         return marts.orders_mart(store.read("stg_orders"), store.read("stg_payments"))
 
     return {
         "stg_customers": lambda: staging.stage_customers(landed("shop_customers")),
         "stg_orders": lambda: staging.stage_orders(landed("shop_orders")),
         "stg_payments": lambda: staging.stage_payments(landed("shop_payments")),
-        "orders": lambda: marts.orders_mart(store.read("stg_orders"), store.read("stg_payments")),
-        "customers": lambda: marts.customers_mart(store.read("stg_customers"), orders_source()),
+        "customers": lambda: marts.customers_mart(store.read("stg_customers"), orders_mart()),
+        "orders": orders_mart,
         "customer_analytics": lambda: analytics.customer_analytics(
             store.read("customers"), store.read("orders")),
         "group_scores": lambda: scoring.group_scoring(landed("score_rows")),
@@ -89,7 +83,7 @@ def run_shop_build(spark: SparkSession, base_dir: str, root: str | None = None,
     store = TableStore(spark, root, namespace)
     build_id = build_id or uuid.uuid4().hex
     selected = [t for t in ALL_TABLES if t in tables]
-    builders = _builders(spark, base_dir, store, selected)
+    builders = _builders(spark, base_dir, store)
     table_rules = _rules_by_table(rules, selected)
     done_before = store.published_names(build_id) if resume else set()
     unpublished = {t: store.unpublished(t) for t in selected} if resume else {}
@@ -97,21 +91,14 @@ def run_shop_build(spark: SparkSession, base_dir: str, root: str | None = None,
     written: list[str] = []
     skipped: list[str] = []
     reports: list[DataFrame] = []
-    pending: dict[str, list[Rule]] = {}
     for table in selected:
         if table in done_before:
             skipped.append(table)
         else:
             store.write(table, builders[table](), build_id=build_id, count_rows=False)
         written.append(table)
-        pending[table] = list(table_rules[table])
-        # run every pending rule whose tables now all exist
-        ready: list[Rule] = []
-        for owner, owner_rules in pending.items():
-            for r in list(owner_rules):
-                if r.check != "relationships" or r.parent in written:
-                    ready.append(r)
-                    owner_rules.remove(r)
+        # a reference to a table that this build leaves out cannot be checked
+        ready = [r for r in table_rules[table] if r.check != "relationships" or r.parent in written]
         if ready:
             needed = {r.table for r in ready} | {r.parent for r in ready if r.parent}
             report = quality.quality_report(spark, {t: store.read(t) for t in needed}, ready)

@@ -53,9 +53,9 @@ def layered_rollup(spark: SparkSession, base_dir: str, root: str | None = None,
                    build_id: str | None = None) -> DataFrame:
     """Build every model of the graph and write one table per model.
 
-    Each layer is written as one stored table partitioned by model, so
-    ``<layer>/model=<name>`` is that model's table; the next layer reads the
-    stored one, which also keeps each layer's plan short.  A graph with a
+    The tables of a layer are written by one job, as partitions of one folder,
+    and :func:`read_model` gives each by its name, also one without rows.  The
+    next layer reads the stored one, which also keeps each layer's plan short.  A graph with a
     model that reads nothing, or reads outside the layer below, is rejected
     before anything is written.  Returns the row count of every model in the
     graph (0 for a model without rows).
@@ -68,10 +68,12 @@ def layered_rollup(spark: SparkSession, base_dir: str, root: str | None = None,
                 ("staging", lambda lower: rollups.staging_layer(lower, graph, small)),
                 ("intermediate", lambda lower: rollups.intermediate_layer(lower, graph, small)),
                 ("mart", lambda lower: rollups.mart_layer(lower, graph, small))]
+    store.write("model_layers", graph.select("model", "layer"), build_id=build_id, count_rows=False)
     lower = None
     counts = []
     for layer, build in builders:
-        store.write(f"{layer}_models", build(lower), build_id=build_id, partition_by=["model"],
+        # bring the rows of a model together, so that not every task writes a file for it
+        store.write(f"{layer}_models", build(lower).hint("rebalance", F.col("model")), build_id=build_id, partition_by=["model"],
                     count_rows=False)
         lower = store.read(f"{layer}_models")
         counts.append(lower.groupBy("model").agg(F.count(F.lit(1)).alias("rows")))
@@ -80,6 +82,15 @@ def layered_rollup(spark: SparkSession, base_dir: str, root: str | None = None,
         "model", "layer", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))
 
 
+def read_model(spark: SparkSession, model: str, root: str | None = None) -> DataFrame:
+    """The table of one model of the last :func:`layered_rollup`; only its own files are read."""
+    store = TableStore(spark, root, ROLLUP_NAMESPACE)
+    row = store.read("model_layers").where(F.col("model") == model).first()
+    if row is None:
+        raise KeyError(f"no model {model!r} has been built")
+    return store.read(f"{row['layer']}_models").where(F.col("model") == model).drop("model")
+
+
 _RAW_CTE = """
 raw_rows as (
     select g.model, s.id, s.name, s.created_at, s.updated_at,

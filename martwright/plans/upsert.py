@@ -1,17 +1,13 @@
 """Incremental upkeep of stored marts from records landed after their build.
 
-A stored mart is laid out in hash buckets of its key
-(``<path>/bucket=<b>/``).  An upsert finds the keys touched by rows landed
-after ``since``, recomputes exactly those keys from all landed rows that
-concern them, and rewrites only the buckets holding a touched key (dynamic
-partition overwrite).  Untouched buckets are not read for writing and not
-rewritten.
+A stored mart is laid out in hash buckets of its key.  An upsert finds the keys
+touched by rows landed after ``since``, recomputes exactly those keys from all
+landed rows that concern them, and replaces only the buckets that hold a touched
+key (:mod:`martwright.sources.buckets`).
 
 The recomputation reads the landed tables once each, filtered by semi-joins
 against the touched keys; adaptive execution broadcasts the touched-key set
-when it is small and shuffles otherwise.  The new bucket contents are
-written to the cluster's checkpoint folder before the overwrite, so the
-write never reads the files it replaces.
+when it is small and shuffles otherwise.
 """
 
 from __future__ import annotations
@@ -22,71 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators import marts, staging
-from martwright.session import materialize
-
-DEFAULT_BUCKETS = 64
-
-
-def _bucket(key: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def _layout_path(path: str) -> str:
-    # folders starting with an underscore are skipped by parquet readers
-    return f"{path.rstrip('/')}/_layout"
-
-
-def write_bucketed(df: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Replace the table at ``path`` with ``df`` laid out in key buckets.
-
-    The key and bucket count are recorded beside the data, so that later
-    merges place rows in the same buckets whatever they are called with.
-    """
-    df.withColumn("bucket", _bucket(key, buckets)).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(path)
-    df.sparkSession.createDataFrame([(key, buckets)], "key string, buckets int") \
-        .coalesce(1).write.mode("overwrite").json(_layout_path(path))
-
-
-def stored_layout(spark: SparkSession, path: str) -> tuple[str, int] | None:
-    """The (key, bucket count) a bucketed table was written with, if recorded."""
-    try:
-        row = spark.read.schema("key string, buckets int").json(_layout_path(path)).first()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return (row["key"], row["buckets"]) if row else None
-
-
-def read_bucketed(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """The rows of a bucketed table; a table that may have none needs its ``schema``."""
-    reader = spark.read.schema(f"{schema}, bucket int") if schema else spark.read
-    return reader.parquet(path).drop("bucket")
-
-
-def merge_into_buckets(spark: SparkSession, path: str, fresh: DataFrame, touched: DataFrame,
-                       key: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Replace the rows of ``touched`` keys at ``path`` by ``fresh``.
-
-    Keys in ``touched`` without a row in ``fresh`` are removed.  The bucket
-    count recorded with the table takes precedence over ``buckets``.
-    """
-    layout = stored_layout(spark, path)
-    if layout is not None:
-        if layout[0] != key:
-            raise ValueError(f"{path} is bucketed by {layout[0]}, not {key}")
-        buckets = layout[1]
-    touched_keys = touched.select(key).where(F.col(key).isNotNull()).distinct() \
-        .withColumn("bucket", _bucket(key, buckets))
-    stored_schema = fresh.withColumn("bucket", F.lit(0).cast("int")).schema
-    current = spark.read.schema(stored_schema).parquet(path)
-    kept = current.join(touched_keys.select("bucket").distinct(), "bucket", "left_semi") \
-        .join(touched_keys.select(key), key, "left_anti")
-    new_content = kept.unionByName(fresh.withColumn("bucket", _bucket(key, buckets)))
-    new_content = materialize(spark, new_content, "bucket_merge")
-    new_content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("bucket").parquet(path)
+from martwright.sources.buckets import DEFAULT_BUCKETS, merge_into_buckets, read_bucketed, write_bucketed
 
 
 def ntz(t: dt.datetime) -> F.Column:
@@ -129,11 +61,11 @@ def build_orders_mart_at(spark: SparkSession, path: str, orders: DataFrame, paym
 
 
 def upsert_orders_mart(spark: SparkSession, path: str, orders: DataFrame, payments: DataFrame,
-                       since: dt.datetime, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                       since: dt.datetime) -> DataFrame:
     """Merge orders and payments landed after ``since`` into the stored orders mart."""
     touched = touched_orders(orders, payments, since)
     fresh = recompute_orders(orders, payments, touched)
-    merge_into_buckets(spark, path, fresh, touched, "order_id", buckets)
+    merge_into_buckets(spark, path, fresh, touched, "order_id")
     return read_bucketed(spark, path)
 
 
@@ -178,10 +110,9 @@ def build_customers_mart_at(spark: SparkSession, path: str, customers: DataFrame
 
 
 def upsert_customers_mart(spark: SparkSession, path: str, customers: DataFrame, orders: DataFrame,
-                          payments: DataFrame, since: dt.datetime,
-                          buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                          payments: DataFrame, since: dt.datetime) -> DataFrame:
     """Merge customer, order and payment rows landed after ``since`` into the customers mart."""
     touched = touched_customers(customers, orders, payments, since)
     fresh = recompute_customers(customers, orders, payments, touched)
-    merge_into_buckets(spark, path, fresh, touched, "customer_id", buckets)
+    merge_into_buckets(spark, path, fresh, touched, "customer_id")
     return read_bucketed(spark, path)

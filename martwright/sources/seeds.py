@@ -40,12 +40,13 @@ class SeedLoadError(RuntimeError):
 
 
 def read_seed(spark: SparkSession, path: str, schema: T.StructType | None = None,
-              multiline: bool = False) -> DataFrame:
+              multiline: bool = True) -> DataFrame:
     """Read one seed file strictly (``FAILFAST``) with ``schema``.
 
     Without a schema, types are inferred, which needs an extra pass over the
-    file and is meant for exploration only.  ``multiline`` allows line
-    breaks inside quoted values at the cost of reading each file in one task.
+    file and is meant for exploration only.  Quoted values may hold line
+    breaks, so each file is read in one task; for files too large for that and
+    without such values, turn ``multiline`` off.
     """
     reader = spark.read.options(**READ_OPTIONS).option("mode", "FAILFAST")
     reader = reader.option("multiLine", "true" if multiline else "false")
@@ -57,13 +58,13 @@ def read_seed(spark: SparkSession, path: str, schema: T.StructType | None = None
 
 
 def load_seed(spark: SparkSession, path: str, schema: T.StructType, store, name: str,
-              build_id: str | None = None) -> str:
+              build_id: str | None = None, multiline: bool = True) -> str:
     """Load the seed at ``path`` into table ``name`` of ``store``.
 
     The write is where the file is parsed, so a malformed row surfaces there;
     it is re-raised as :class:`SeedLoadError` naming the file.
     """
-    df = read_seed(spark, path, schema)
+    df = read_seed(spark, path, schema, multiline)
     try:
         return store.write(name, df, build_id=build_id)
     except Exception as exc:

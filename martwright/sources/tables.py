@@ -14,6 +14,7 @@ shared storage and are listed by :meth:`TableStore.unpublished`.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import time
 import uuid
 
@@ -32,6 +33,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("rows", T.LongType(), True),
     T.StructField("committed_at", T.TimestampNTZType(), False),
     T.StructField("seq", T.LongType(), False),
+    T.StructField("columns", T.StringType(), True),
 ])
 
 
@@ -43,7 +45,7 @@ class TableStore:
         base = (root or warehouse_root(spark)).rstrip("/")
         self.root = f"{base}/{namespace}"
         self.log_path = f"{self.root}/_commits"
-        self._written: dict[str, str] = {}
+        self._written: dict[str, tuple[str, str | None]] = {}
 
     # -- publishing ---------------------------------------------------------
     def _commits(self) -> DataFrame | None:
@@ -75,29 +77,35 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        rows = self.spark.read.parquet(path).count() if count_rows else None
+        columns = df.schema.json()
+        rows = self._open(path, columns).count() if count_rows else None
         seq = time.time_ns() // 1000
         record = self.spark.createDataFrame(
-            [(name, version, path, build_id, rows, now, seq)], COMMIT_SCHEMA)
+            [(name, version, path, build_id, rows, now, seq, columns)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").parquet(f"{self.log_path}/{name}_{version}")
-        self._written[name] = path
+        self._written[name] = path, columns
         return path
 
     # -- reading ------------------------------------------------------------
-    def path_of(self, name: str) -> str | None:
+    def _open(self, path: str, columns: str | None) -> DataFrame:
+        # a partitioned table without rows has no file to take its columns from
+        reader = self.spark.read.schema(T.StructType.fromJson(json.loads(columns))) if columns else self.spark.read
+        return reader.parquet(path)
+
+    def _find(self, name: str) -> tuple[str, str | None] | None:
         if name in self._written:
             return self._written[name]
         latest = self._latest()
         if latest is None:
             return None
-        row = latest.where(F.col("table_name") == name).select("path").first()
-        return row["path"] if row else None
+        row = latest.where(F.col("table_name") == name).select("path", "columns").first()
+        return tuple(row) if row else None
 
     def read(self, name: str) -> DataFrame:
-        path = self.path_of(name)
-        if path is None:
+        found = self._find(name)
+        if found is None:
             raise FileNotFoundError(f"table {name!r} has not been published under {self.root}")
-        return self.spark.read.parquet(path)
+        return self._open(*found)
 
     def published(self, build_id: str | None = None) -> DataFrame:
         """Latest published version of every table, optionally of one build."""

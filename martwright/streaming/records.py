@@ -7,10 +7,10 @@
   payloads go to two file sinks, each exactly-once through its own sink log
   and checkpoint.
 * Metric source totals: distinct counts are not incremental, so rows are
-  first aggregated per (source table, day, id) in update mode; every batch
-  merges those into a per-id table partitioned by creation month, and the
-  months it touched are recounted from that table and overwritten in the
-  result.  Late rows rewrite only their own old months.
+  aggregated per (source table, day, id) in update mode and every batch
+  replaces those totals in a stored table, from which days are summed when
+  they are read.  Each month has buckets of its own, so late rows rewrite only
+  parts of their own old months.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.functions import round_half_even
 from martwright.operators.records import explode_people, parse_payloads
 from martwright.session import materialize
+from martwright.sources.buckets import merge_into_buckets, read_bucketed, write_bucketed
 from martwright.streaming.landing import landing_stream, start
 
 
@@ -77,54 +78,41 @@ def roster_streams(spark: SparkSession, payloads_path: str, people_path: str, qu
 
 GROUP = ["domain", "source_no", "created_day"]
 PER_ID_SCHEMA = ("domain string, source_no int, created_day date, id bigint, rows bigint, "
-                 "value_sum double, values bigint, created_month date")
-TOTALS_SCHEMA = ("domain string, source_no int, created_day date, rows bigint, distinct_ids bigint, "
-                 "sum_value_1 double, created_month date")
+                 "value_sum double, values bigint")
+BUCKETS_PER_MONTH = 16
 
 
-def init_metric_totals(spark: SparkSession, out_root: str) -> None:
-    spark.createDataFrame([], PER_ID_SCHEMA).write.mode("overwrite") \
-        .partitionBy("created_month").parquet(f"{out_root}/per_id")
-    spark.createDataFrame([], TOTALS_SCHEMA).write.mode("overwrite") \
-        .partitionBy("created_month").parquet(f"{out_root}/totals")
+def init_metric_totals(spark: SparkSession, out_root: str, buckets: int = BUCKETS_PER_MONTH) -> None:
+    """Store an empty table of metric rows per id for a stream to fill."""
+    write_bucketed(spark.createDataFrame([], PER_ID_SCHEMA), f"{out_root}/per_id", [*GROUP, "id"],
+                   buckets, month_of="created_day")
 
 
 def metric_totals_stream(spark: SparkSession, sources_path: str, out_root: str, checkpoint: str,
                          trigger: str = "availableNow",
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep rows, distinct ids and the value_1 sum per source table and day."""
-    per_id_path, totals_path = f"{out_root}/per_id", f"{out_root}/totals"
+    """Keep rows and the value_1 sum per source table, day and id."""
     rows = landing_stream(spark, sources_path, "metric_sources", max_files_per_trigger) \
-        .withColumn("created_day", F.to_date("created_at")) \
-        .withColumn("created_month", F.trunc("created_at", "month"))
-    per_id = rows.groupBy(*GROUP, "id", "created_month").agg(
+        .withColumn("created_day", F.to_date("created_at"))
+    per_id = rows.groupBy(*GROUP, "id").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("value_1").alias("value_sum"),
         F.count("value_1").alias("values"))
 
-    def apply_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        months = batch.select("created_month").distinct()
-        current = spark.read.schema(PER_ID_SCHEMA).parquet(per_id_path)
-        kept = current.join(months, "created_month", "left_semi") \
-            .join(batch.select(*GROUP, "id"), GROUP + ["id"], "left_anti")
-        merged = materialize(spark, kept.unionByName(batch.select(*current.columns)), "metric_ids")
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("created_month").parquet(per_id_path)
-        totals = merged.groupBy(*GROUP, "created_month").agg(
-            F.sum("rows").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_ids"),
-            F.when(F.sum("values") > 0, F.sum("value_sum")).alias("sum_value_1"))
-        totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("created_month").parquet(totals_path)
-        batch.unpersist()
+    def replace_ids(batch: DataFrame, epoch_id: int) -> None:
+        totals = materialize(spark, batch, "metric_ids")
+        merge_into_buckets(spark, f"{out_root}/per_id", totals, totals, [*GROUP, "id"])
 
     writer = per_id.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
-        .foreachBatch(apply_batch)
+        .foreachBatch(replace_ids)
     return start(writer, trigger, "metric_totals_upkeep")
 
 
 def read_metric_totals(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.schema(TOTALS_SCHEMA).parquet(f"{out_root}/totals").select(
-        "domain", "source_no", "created_day", "rows", "distinct_ids", "sum_value_1")
+    """Rows, distinct ids and the value_1 sum (NULL if none) per source table and day."""
+    per_id = read_bucketed(spark, f"{out_root}/per_id")
+    return per_id.groupBy(*GROUP).agg(
+        F.sum("rows").cast("long").alias("rows"), F.count("id").alias("distinct_ids"),
+        F.when(F.sum("values") > 0, F.sum("value_sum")).alias("sum_value_1"))
 
 
 # Final totals restated over the whole metric table, for checking.

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions import PAYMENT_METHODS
-from martwright.plans.upsert import DEFAULT_BUCKETS, merge_into_buckets, read_bucketed, recompute_orders, write_bucketed
+from martwright.plans.upsert import recompute_orders
 from martwright.session import materialize
+from martwright.sources.buckets import DEFAULT_BUCKETS, merge_into_buckets, read_bucketed, write_bucketed
 from martwright.streaming.landing import landed_rows, landing_stream, start
 
 MART_SCHEMA = "order_id bigint, customer_id bigint, order_date date, status string, " + ", ".join(
@@ -40,8 +41,7 @@ def touched_by(keys: DataFrame, payments: DataFrame) -> DataFrame:
 
 def orders_mart_stream(spark: SparkSession, orders_path: str, payments_path: str, mart_path: str,
                        checkpoint: str, trigger: str = "availableNow",
-                       max_files_per_trigger: int | None = None,
-                       buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the bucketed orders mart at ``mart_path`` current as rows land."""
     orders = landing_stream(spark, orders_path, "shop_orders", max_files_per_trigger)
     payments = landing_stream(spark, payments_path, "shop_payments", max_files_per_trigger)
@@ -54,7 +54,7 @@ def orders_mart_stream(spark: SparkSession, orders_path: str, payments_path: str
         landed_keys = materialize(spark, batch.distinct(), "landed_keys")
         touched = materialize(spark, touched_by(landed_keys, landed_payments), "touched_orders")
         fresh = recompute_orders(landed_orders, landed_payments, touched)
-        merge_into_buckets(spark, mart_path, fresh, touched, "order_id", buckets)
+        merge_into_buckets(spark, mart_path, fresh, touched, "order_id")
 
     writer = keys.writeStream.option("checkpointLocation", checkpoint).foreachBatch(replace_touched)
     return start(writer, trigger, "orders_mart_upkeep")
@@ -66,16 +66,15 @@ def init_daily_revenue(spark: SparkSession, out_root: str, buckets: int = DEFAUL
 
 def daily_revenue_stream(spark: SparkSession, orders_path: str, payments_path: str, out_root: str,
                          checkpoint: str, trigger: str = "availableNow",
-                         max_files_per_trigger: int | None = None,
-                         buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the orders that daily revenue is summed from current under ``out_root``."""
     return orders_mart_stream(spark, orders_path, payments_path, f"{out_root}/per_order", checkpoint,
-                              trigger, max_files_per_trigger, buckets)
+                              trigger, max_files_per_trigger)
 
 
 def read_daily_revenue(spark: SparkSession, out_root: str) -> DataFrame:
     """Orders, paid orders and revenue per order date."""
-    return read_bucketed(spark, f"{out_root}/per_order", MART_SCHEMA).groupBy("order_date").agg(
+    return read_bucketed(spark, f"{out_root}/per_order").groupBy("order_date").agg(
         F.count(F.lit(1)).alias("orders"), F.count("amount").alias("paid_orders"),
         F.sum("amount").cast("decimal(38,2)").alias("revenue"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators import marts, staging
 from martwright.plans import build, upsert
+from martwright.sources import buckets
 from martwright.sources.landed import SCHEMAS
 from martwright.sources.seeds import SeedLoadError, load_seed, read_seed
 from martwright.sources.tables import TableStore
@@ -57,6 +58,17 @@ def test_seed_load_fails_naming_the_file(spark, scratch_dir, bad_line):
         load_seed(spark, path, SCHEMAS["shop_customers"], TableStore(spark, scratch_dir, "raw"), "raw_customers")
 
 
+def test_seed_values_may_hold_line_breaks(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "broken_lines.csv")
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write(SEED_TEXT + '4,"two\nlines","and\r\nmore",2020-01-02 03:04:05.000000\n')
+    store = TableStore(spark, scratch_dir, "raw")
+    load_seed(spark, path, SCHEMAS["shop_customers"], store, "raw_customers")
+    row = store.read("raw_customers").where("id = 4").first()
+    assert (row["first_name"], row["last_name"]) == ("two\nlines", "and\r\nmore")
+    assert store.read("raw_customers").count() == 4
+
+
 def test_build_then_resume_equals_clean_run(spark, scratch_dir):
     base = data_dir("sf0.001")
     clean = build.run_shop_build(spark, base, scratch_dir, namespace="clean").tables.collect()
@@ -92,7 +104,7 @@ def test_upsert_moves_order_between_customers(spark, scratch_dir):
     p2 = p.unionByName(spark.createDataFrame([(50, 11, "gift_card", 250, later)], SCHEMAS["shop_payments"]))
     c2 = c.unionByName(spark.createDataFrame([(3, "E", "F", later)], SCHEMAS["shop_customers"]))
     got = {r["customer_id"]: r for r in
-           upsert.upsert_customers_mart(spark, path, c2, o2, p2, T0, buckets=4).collect()}
+           upsert.upsert_customers_mart(spark, path, c2, o2, p2, T0).collect()}
     want = {r["customer_id"]: r for r in marts.customers_mart(
         staging.stage_customers(c2),
         marts.orders_mart(staging.stage_orders(o2), staging.stage_payments(p2))).collect()}
@@ -108,8 +120,8 @@ def test_upsert_orders_in_two_steps(spark, scratch_dir):
         return df.where(F.col("loaded_at") <= upsert.ntz(t))
     path = f"{scratch_dir}/orders_mart"
     upsert.build_orders_mart_at(spark, path, cut(orders, t1), cut(payments, t1), buckets=4)
-    upsert.upsert_orders_mart(spark, path, cut(orders, t2), cut(payments, t2), t1, buckets=4)
-    got = upsert.upsert_orders_mart(spark, path, orders, payments, t2, buckets=4)
+    upsert.upsert_orders_mart(spark, path, cut(orders, t2), cut(payments, t2), t1)
+    got = upsert.upsert_orders_mart(spark, path, orders, payments, t2)
     want = marts.orders_mart(staging.stage_orders(orders), staging.stage_payments(payments))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -135,16 +147,44 @@ def test_running_twice_leaves_the_same_tables(spark, scratch_dir):
 def test_merges_follow_the_stored_bucket_count(spark, scratch_dir):
     path = f"{scratch_dir}/bucketed"
     df = spark.createDataFrame([(i, i * 10) for i in range(50)], "k long, v long")
-    upsert.write_bucketed(df, path, "k", buckets=4)
-    assert upsert.stored_layout(spark, path) == ("k", 4)
+    buckets.write_bucketed(df, path, "k", buckets=4)
+    assert buckets.stored_layout(spark, path) == (["k"], 4)
     fresh = spark.createDataFrame([(3, -1), (77, 770)], "k long, v long")
-    upsert.merge_into_buckets(spark, path, fresh, fresh.select("k"), "k", buckets=16)
-    got = {r["k"]: r["v"] for r in upsert.read_bucketed(spark, path).collect()}
+    buckets.merge_into_buckets(spark, path, fresh, fresh.select("k"), "k")
+    got = {r["k"]: r["v"] for r in buckets.read_bucketed(spark, path).collect()}
     assert len(got) == 51 and got[3] == -1 and got[77] == 770
-    assert upsert.read_bucketed(spark, path).count() == 51
+    assert buckets.read_bucketed(spark, path).count() == 51
     with pytest.raises(ValueError):
-        upsert.merge_into_buckets(spark, path, fresh.withColumnRenamed("k", "j"),
-                                  fresh.select(F.col("k").alias("j")), "j")
+        buckets.merge_into_buckets(spark, path, fresh.withColumnRenamed("k", "j"),
+                                   fresh.select(F.col("k").alias("j")), "j")
+
+
+def test_keys_without_fresh_rows_leave_their_bucket_empty(spark, scratch_dir):
+    path = f"{scratch_dir}/emptied"
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k long, v string")
+    buckets.write_bucketed(df, path, "k", buckets=64)
+    buckets.merge_into_buckets(spark, path, df.limit(0), spark.createDataFrame([(1,), (None,)], "k long"), "k")
+    assert [tuple(r) for r in buckets.read_bucketed(spark, path).collect()] == [(2, "b")]
+    buckets.merge_into_buckets(spark, path, df.limit(0), df, "k")
+    assert buckets.read_bucketed(spark, path).count() == 0
+
+
+def test_a_merge_that_stops_before_publishing_changes_nothing(spark, scratch_dir, monkeypatch):
+    path = f"{scratch_dir}/stopped"
+    df = spark.createDataFrame([(i, 0) for i in range(20)], "k long, v int")
+    buckets.write_bucketed(df, path, "k", buckets=4)
+    fresh = df.where("k < 10").withColumn("v", F.lit(1))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(buckets, "_publish", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            buckets.merge_into_buckets(spark, path, fresh, fresh, "k")
+    assert sorted(buckets.read_bucketed(spark, path).collect()) == sorted(df.collect())
+    buckets.merge_into_buckets(spark, path, fresh, fresh, "k")
+    assert buckets.read_bucketed(spark, path).agg(F.sum("v"), F.count("*")).first()[:] == (10, 20)
 
 
 def test_writers_side_by_side_lose_no_table(spark, scratch_dir):

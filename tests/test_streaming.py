@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from martwright.operators import marts, records, staging
-from martwright.plans.upsert import read_bucketed
+from martwright.sources.buckets import read_bucketed
 from martwright.sources.landed import SCHEMAS
 from martwright.streaming import records as srec
 from martwright.streaming import shop as sshop
@@ -39,9 +39,9 @@ def test_orders_mart_and_daily_revenue_resume(spark, scratch_dir):
 
     def run():
         run_to_end(sshop.orders_mart_stream(spark, f"{o_land}/*", f"{p_land}/*", f"{scratch_dir}/mart",
-                                            f"{scratch_dir}/ck/mart", max_files_per_trigger=1, buckets=4))
+                                            f"{scratch_dir}/ck/mart", max_files_per_trigger=1))
         run_to_end(sshop.daily_revenue_stream(spark, f"{o_land}/*", f"{p_land}/*", f"{scratch_dir}/daily",
-                                              f"{scratch_dir}/ck/daily", max_files_per_trigger=1, buckets=4))
+                                              f"{scratch_dir}/ck/daily", max_files_per_trigger=1))
 
     land(orders, "loaded_at", o_land, 4, 0, 2)
     land(payments, "loaded_at", p_land, 4, 0, 2)
@@ -79,10 +79,10 @@ def test_orders_mart_follows_corrected_and_moved_payments(spark, scratch_dir):
             if rows:
                 spark.createDataFrame(rows, SCHEMAS[table]).coalesce(1).write.parquet(f"{landing}/slice_{i}")
         run_to_end(sshop.orders_mart_stream(spark, f"{o_land}/*", f"{p_land}/*", f"{scratch_dir}/mart",
-                                            f"{scratch_dir}/ck", buckets=4))
+                                            f"{scratch_dir}/ck"))
         want = marts.orders_mart(staging.stage_orders(spark.createDataFrame(all_orders, SCHEMAS["shop_orders"])),
                                  staging.stage_payments(spark.createDataFrame(all_payments, SCHEMAS["shop_payments"])))
-        assert sorted(map(str, read_bucketed(spark, f"{scratch_dir}/mart", sshop.MART_SCHEMA).collect())) == sorted(map(str, want.collect()))
+        assert sorted(map(str, read_bucketed(spark, f"{scratch_dir}/mart").collect())) == sorted(map(str, want.collect()))
 
 
 def test_task_roster_and_metric_streams(spark, scratch_dir):
