@@ -1,11 +1,11 @@
 """Record fan-out: JSON payloads to rows, per-record functions, run summaries.
 
 Payloads fetched from a roster service hold a count and a list of people.
-They are parsed with ``from_json`` (JVM side, no Python per row); a payload
-that is not a well-formed object with an integer ``number`` and an array
-``people`` is replaced as a whole by a fallback.  Lists become rows with
+They are parsed as variants (JVM side, no Python per row), which keep the type
+of every value; a payload that is not a well-formed object with an integer
+``number`` and a list of ``people`` is replaced as a whole by a fallback.  Lists become rows with
 ``posexplode``.  A caller's own Python function over records runs through
-``mapInPandas`` on Arrow batches.
+``mapInArrow`` on Arrow batches.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ import datetime as dt
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from martwright.functions import greeting_message, round_half_even
 from martwright.sources.landed import read_landed
@@ -25,11 +26,6 @@ from martwright.sources.landed import read_landed
 PERSON = T.StructType([T.StructField("craft", T.StringType(), True),
                        T.StructField("name", T.StringType(), True)])
 PEOPLE = T.ArrayType(PERSON, True)
-_PAYLOAD = T.StructType([
-    T.StructField("number", T.StringType(), True),
-    T.StructField("people", PEOPLE, True),
-    T.StructField("_malformed", T.StringType(), True),
-])
 DEFAULT_GREETING = "Hello! :)"
 
 
@@ -48,27 +44,38 @@ def parse_payloads(df: DataFrame, body_col: str = "body", fallback_number: int =
                    fallback_people: Sequence[tuple[str | None, str | None]] = ()) -> DataFrame:
     """Add number, people and used_fallback parsed from a JSON body column.
 
-    Valid: the body is a well-formed JSON object whose ``number`` is an
-    integer (digits in a string count) and whose ``people`` is an array of
-    objects; a missing craft or name is NULL and other keys are ignored.
-    Anything else (NULL or broken body, missing key, wrong type) takes the
-    fallback for both fields.  ``number`` is kept even when it differs from
-    the list length.
+    Valid: the body is one well-formed JSON object whose ``number`` is an
+    integer (decimal digits in a string count) and whose ``people`` is an array
+    of objects with a string or NULL, or nothing, as craft and name; other keys
+    are ignored.  Anything else (NULL or broken body, text after the object,
+    missing key, wrong type) takes the fallback for both fields.  ``number`` is
+    kept even when it differs from the list length.
     """
-    parsed = F.from_json(F.col(body_col), _PAYLOAD,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"})
-    staged = df.withColumn("_p", parsed)
-    number_text = F.col("_p.number")
-    number = number_text.try_cast("int")
-    valid = (F.col(body_col).isNotNull() & F.col("_p._malformed").isNull()
-             & number_text.rlike(r"^-?[0-9]+$") & number.isNotNull()
-             & F.col("_p.people").isNotNull())
-    return staged.withColumn("used_fallback", ~F.coalesce(valid, F.lit(False))) \
-        .withColumn("number", F.when(F.col("used_fallback"), F.lit(fallback_number)).otherwise(number)
-                    .cast("int")) \
+    # The parser stops at the end of the first value.  In a list with a mark of
+    # its own behind the body, text after the object breaks the list or moves the mark.
+    mark = F.sha2(F.col(body_col), 256)
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(body_col), F.lit(', "'), mark, F.lit('"]')))
+    whole = F.try_variant_get("_listed", "$[1]", "string") == mark
+    number = F.try_variant_get("_listed", "$[0].number", "string")
+    number_type = F.schema_of_variant(F.try_variant_get("_listed", "$[0].number", "variant"))
+    integer = (number_type == "BIGINT") | ((number_type == "STRING") & number.rlike(r"\A[0-9]+\z"))
+    people = F.try_variant_get("_listed", "$[0].people", "array<variant>")
+
+    def text_or_nothing(person: F.Column, key: str) -> F.Column:
+        kind = F.schema_of_variant(F.try_variant_get(person, f"$.{key}", "variant"))
+        return F.coalesce(kind.isin("STRING", "VOID"), F.lit(True))
+
+    all_people = F.forall(people, lambda p: F.coalesce(F.schema_of_variant(p).startswith("OBJECT"), F.lit(False))
+                          & text_or_nothing(p, "craft") & text_or_nothing(p, "name"))
+    valid = whole & integer & number.try_cast("int").isNotNull() & all_people
+    found = F.transform(people, lambda p: F.struct(F.try_variant_get(p, "$.craft", "string").alias("craft"),
+                                                   F.try_variant_get(p, "$.name", "string").alias("name")))
+    return df.withColumn("_listed", listed).withColumn("used_fallback", ~F.coalesce(valid, F.lit(False))) \
+        .withColumn("number", F.when(F.col("used_fallback"), F.lit(fallback_number))
+                    .otherwise(number.try_cast("int")).cast("int")) \
         .withColumn("people", F.when(F.col("used_fallback"), _people_literal(fallback_people))
-                    .otherwise(F.col("_p.people"))) \
-        .drop("_p")
+                    .otherwise(found.cast(PEOPLE))) \
+        .drop("_listed")
 
 
 def explode_people(parsed: DataFrame, key: str = "payload_id") -> DataFrame:
@@ -86,20 +93,20 @@ def map_records(df: DataFrame, fn: Callable[..., dict], schema: T.StructType | s
                 **constants) -> DataFrame:
     """Apply ``fn(record: dict, **constants) -> dict`` to every row.
 
-    Runs in Python workers on Arrow batches through ``mapInPandas``; the
-    returned dicts must match ``schema``.  Prefer column expressions when
-    the function can be written with them.
+    Runs in Python workers on Arrow batches.  Values arrive as plain Python
+    values, NULL as None, and the returned dicts must match ``schema``.  Prefer
+    column expressions when the function can be written with them.
     """
     out_schema = schema if isinstance(schema, T.StructType) else \
         df.sparkSession.createDataFrame([], schema).schema
-    names = [f.name for f in out_schema.fields]
+    arrow_schema = to_arrow_schema(out_schema)
 
     def apply(batches):
-        for pdf in batches:
-            rows = [fn(rec, **constants) for rec in pdf.to_dict("records")]
-            yield pd.DataFrame(rows, columns=names)
+        for batch in batches:
+            rows = [fn(record, **constants) for record in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
-    return df.mapInPandas(apply, out_schema)
+    return df.mapInArrow(apply, out_schema)
 
 
 def region_run_stats(records: DataFrame, key: str = "record_id", region_col: str = "region",

@@ -72,7 +72,11 @@ checked as (
                     and json_type(j, '$.people') = 'ARRAY'
                     and (json_type(j, '$.number') in ('BIGINT', 'UBIGINT')
                          or (json_type(j, '$.number') = 'VARCHAR'
-                             and regexp_full_match(json_extract_string(j, '$.number'), '-?[0-9]+')))
+                             and regexp_full_match(json_extract_string(j, '$.number'), '[0-9]+')))
+                    and len(list_filter(json_extract(j, '$.people[*]'), lambda p:
+                            json_type(p) <> 'OBJECT'
+                            or coalesce(json_type(p, '$.craft'), 'NULL') not in ('VARCHAR', 'NULL')
+                            or coalesce(json_type(p, '$.name'), 'NULL') not in ('VARCHAR', 'NULL'))) = 0
                     and try_cast(json_extract_string(j, '$.number') as integer) is not null,
                     false) as valid
     from bodies

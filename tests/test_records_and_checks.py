@@ -20,6 +20,17 @@ BODIES = [
     (6, '{"people": [{"craft": "A", "name": "x"}]}'),               # missing number
     (7, '{"number": 1.5, "people": []}'),
     (8, '{"number": 4, "people": {"craft": "A"}}'),
+    (10, "{'number': 1, 'people': []}"),                            # single quotes
+    (11, '{"number": 1, "people": []} done'),                       # text after the object
+    (12, '{"number": 1, "people": []}, {"number": 2}'),
+    (13, '{"number": 1, "people": []}] x'),
+    (14, '{"number": 1, "people": [{"craft": 7, "name": "x"}]}'),   # craft is no string
+    (15, '{"number": 1, "people": [{"craft": {"a": 1}}]}'),
+    (16, '{"number": "-5", "people": []}'),                         # a sign is no digit
+    (17, '{"number": 99999999999, "people": []}'),
+    (18, '[{"number": 1, "people": []}]'),
+    (19, '{"number": 1, "people": ["x"]}'),
+    (20, ""),
     (9, '{"number": 9, "people": [{"craft": "Ça", "name": " Zoë "}]}'),
 ]
 
@@ -34,7 +45,7 @@ def test_parse_and_fallback(spark, payloads):
     assert not out[1]["used_fallback"] and out[1]["number"] == 2
     assert out[1]["people"][1]["craft"] is None and out[1]["people"][1]["name"] == "y"
     assert not out[2]["used_fallback"] and out[2]["number"] == 3 and out[2]["people"] == []
-    for bad in (3, 4, 5, 6, 7, 8):
+    for bad in (3, 4, 5, 6, 7, 8, *range(10, 21)):
         assert out[bad]["used_fallback"] and out[bad]["number"] == 0 and out[bad]["people"] == []
     assert out[9]["people"][0]["name"] == " Zoë "
 
@@ -61,6 +72,16 @@ def test_messages_and_record_function(spark, payloads):
         [(r["name"] or "").upper() + "!" for r in people.collect()])
 
 
+def test_record_functions_get_plain_values(spark):
+    df = spark.createDataFrame([(1, 9007199254740993), (2, None)], "id long, big long")
+
+    def describe(record):
+        return {"id": record["id"], "big": record["big"], "kind": type(record["big"]).__name__}
+
+    got = sorted(tuple(r) for r in records.map_records(df, describe, "id long, big long, kind string").collect())
+    assert got == [(1, 9007199254740993, "int"), (2, None, "NoneType")]
+
+
 def test_region_stats_and_summary(spark):
     rows = [(1, "zone_01", dt.date(2024, 1, 1), "success", T),
             (1, "zone_01", dt.date(2024, 1, 1), "success", T),     # logged twice
