@@ -69,7 +69,7 @@ TREND_NAMES = dict(position_col="order_sequence", previous_col="previous_order_a
                    next_col="next_order_amount", rolling_col="rolling_avg_amount")
 
 
-def _trend_columns(df: DataFrame, *extra: str) -> DataFrame:
+def _trend_columns(df: DataFrame, *extra: str | Column) -> DataFrame:
     return df.select(
         "order_id", "customer_id", "order_date", "amount", "previous_order_amount",
         "next_order_amount", F.col("order_sequence").cast("long").alias("order_sequence"),
@@ -80,6 +80,8 @@ def _trend_columns(df: DataFrame, *extra: str) -> DataFrame:
 def labelled_order_trends(orders: DataFrame, segments: DataFrame, chunk_rows: int = 500_000) -> DataFrame:
     """Order trends of known customers, each row with its customer's labels.
 
+    ``first_in_month`` marks each customer's first order of a month.
+
     The labels are joined before the history window, so the window reuses the
     join's partitioning by customer instead of shuffling the orders again.
     Customers longer than one chunk are split off first: their orders take
@@ -93,10 +95,13 @@ def labelled_order_trends(orders: DataFrame, segments: DataFrame, chunk_rows: in
     ordinary, long_histories = split_hot(base, "customer_id", hot)
     hot_labels = F.broadcast(segments.join(hot, F.col("customer_id") == F.col("_hot_key"), "left_semi"))
     plain = plain_neighbours(ordinary.join(segments, "customer_id", "inner"), "customer_id",
-                             "order_date", "order_id", "amount", 2, 2, **TREND_NAMES)
+                             "order_date", "order_id", "amount", 2, 2, previous_date_col="_previous_date", **TREND_NAMES)
     chunked = chunked_neighbours(long_histories.join(hot_labels, "customer_id", "inner"), "customer_id",
-                                 "order_date", "order_id", "amount", 2, 2, chunk_rows, **TREND_NAMES)
-    return _trend_columns(plain.unionByName(chunked), "frequency_segment", "value_segment")
+                                 "order_date", "order_id", "amount", 2, 2, chunk_rows,
+                                 previous_date_col="_previous_date", **TREND_NAMES)
+    same_month = month_start("order_date").eqNullSafe(month_start("_previous_date"))
+    first_in_month = ((F.col("order_sequence") == 1) | ~same_month).alias("first_in_month")
+    return _trend_columns(plain.unionByName(chunked), "frequency_segment", "value_segment", first_in_month)
 
 
 def order_trends(orders: DataFrame, chunk_rows: int = 500_000) -> DataFrame:
@@ -158,25 +163,19 @@ def _median_amount(approx: bool) -> Column:
     return F.percentile(cents, F.lit(0.5)) / 100.0
 
 
-def monthly_segment_analytics(trends: DataFrame, segments: DataFrame, approx: bool = False) -> DataFrame:
+def monthly_segment_analytics(orders: DataFrame, segments: DataFrame, approx: bool = False,
+                              chunk_rows: int = 500_000) -> DataFrame:
     """Per order month and segment pair: customers, orders and amount statistics.
 
-    Orders of customers missing from ``segments`` are dropped.  With
-    ``approx`` the distinct count and the median are estimated from
-    mergeable sketches, which keeps memory per group fixed.
+    Orders of customers missing from ``segments`` are dropped.  A customer is
+    counted at the first order of a month, so that no distinct count is needed.
+    With ``approx`` the median is estimated from a mergeable sketch, which keeps
+    memory per group fixed.
     """
-    return segment_month_stats(trends.join(segments, "customer_id", "inner"), approx)
-
-
-def segment_month_stats(labelled: DataFrame, approx: bool = False) -> DataFrame:
-    """The monthly statistics over trend rows that already carry their labels."""
-    joined = labelled.withColumn("order_month", month_start("order_date"))
+    joined = labelled_order_trends(orders, segments, chunk_rows).withColumn("order_month", month_start("order_date"))
     amount = F.col("amount")
-    keys = ["order_month", "frequency_segment", "value_segment"]
-    distinct = [F.approx_count_distinct("customer_id", rsd=0.01).cast("long").alias("unique_customers")] \
-        if approx else []
-    stats = joined.groupBy(*keys).agg(
-        *distinct,
+    return joined.groupBy("order_month", "frequency_segment", "value_segment").agg(
+        F.count_if("first_in_month").alias("unique_customers"),
         F.count("order_id").alias("total_orders"),
         F.sum(amount).alias("total_revenue"),
         F.try_divide(F.sum(amount).cast("double"), F.count(amount).cast("double")).alias("avg_order_value"),
@@ -186,14 +185,7 @@ def segment_month_stats(labelled: DataFrame, approx: bool = False) -> DataFrame:
         _median_amount(approx).alias("median_order_value"),
         F.sum("increased").cast("long").alias("orders_with_increased_value"),
         F.avg("rolling_avg_amount").alias("avg_rolling_amount"),
-    )
-    if not approx:
-        # Counted apart: a distinct count in the same grouping would first group
-        # by customer as well and keep a median buffer per customer and group.
-        customers = joined.select(*keys, "customer_id").distinct() \
-            .groupBy(*keys).agg(F.count(F.lit(1)).alias("unique_customers"))
-        stats = stats.join(customers, keys, "inner")
-    return stats.select(*MONTHLY_COLUMNS)
+    ).select(*MONTHLY_COLUMNS)
 
 
 def revenue_share(monthly: DataFrame) -> DataFrame:
@@ -214,7 +206,7 @@ def customer_analytics(customers: DataFrame, orders: DataFrame, approx: bool = F
     Sorted by order_month descending, then both labels ascending.
     """
     segments = customer_segments(customers)
-    monthly = segment_month_stats(labelled_order_trends(orders, segments, chunk_rows), approx=approx)
+    monthly = monthly_segment_analytics(orders, segments, approx, chunk_rows)
     profile = segment_lifetime_profile(customer_lifetime_analysis(customers)) \
         .select("frequency_segment", "value_segment", *PROFILE_COLUMNS)
     report = revenue_share(monthly.join(profile, ["frequency_segment", "value_segment"], "left"))

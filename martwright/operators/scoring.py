@@ -15,6 +15,8 @@ Plan notes
 * Random jitter comes from a hash of a salt, the stage and the row id, so a
   row's value does not depend on partitioning and a recomputed task after a
   lost executor produces the same numbers.
+* Statistics are joined by group and a hashed part of the group, so a group
+  is spread over many tasks also where the statistics are not broadcast.
 * Ranking happens once, after the last filter.  Keeping ranks up to k is
   planned as a partial top-k per map task before the shuffle; ranking every
   row goes through per-group counts of z-score buckets, so no task holds a
@@ -32,6 +34,7 @@ from martwright.functions import all_divisible, trig_feature, uniform_int, unit_
 from martwright.operators.sequences import bucketed_positions
 
 DEFAULT_MODULI = (19, 18, 17, 16, 15)
+GROUP_PARTS = 64
 
 
 def with_features(rows: DataFrame) -> DataFrame:
@@ -56,9 +59,12 @@ def group_zscore(rows: DataFrame) -> DataFrame:
     """Every row with vector_length, trig_result and its z-score in its group."""
     featured = with_features(rows)
     stats = featured.groupBy("group_id").agg(
-        F.avg("vector_length").alias("_mean"), F.stddev_samp("vector_length").alias("_std"))
+        F.avg("vector_length").alias("_mean"), F.stddev_samp("vector_length").alias("_std")) \
+        .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(GROUP_PARTS - 1))))
+    parted = featured.withColumn("_part", F.pmod(F.xxhash64("id"), F.lit(GROUP_PARTS)).cast("int"))
     z = F.try_divide(F.col("vector_length") - F.col("_mean"), F.nullif(F.col("_std"), F.lit(0.0)))
-    return featured.join(stats, "group_id", "inner").withColumn("z_score", z).drop("_mean", "_std")
+    return parted.join(stats, ["group_id", "_part"], "inner").withColumn("z_score", z) \
+        .drop("_mean", "_std", "_part")
 
 
 # z-scores are cut into buckets of this width for ranking, and rows without

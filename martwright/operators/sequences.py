@@ -62,11 +62,13 @@ def dated_positions(df: DataFrame, key: str, date_col: str, tie_col: str,
         .drop("_off_kf", "_off_kn", "_off_date", "_day_offset", "_kf", "_kn")
 
 
-def _neighbour_columns(ordered: Window, before: int, after: int, value_col: str, previous_col: str,
-                       next_col: str, rolling_col: str) -> list[Column]:
+def _neighbour_columns(ordered: Window, before: int, after: int, date_col: str, value_col: str,
+                       previous_col: str, next_col: str, rolling_col: str,
+                       previous_date_col: str | None) -> list[Column]:
     frame = ordered.rowsBetween(-before, after)
     value = F.col(value_col)
-    return [F.lag(value, 1).over(ordered).alias(previous_col),
+    dates = [F.lag(date_col, 1).over(ordered).alias(previous_date_col)] if previous_date_col else []
+    return [*dates, F.lag(value, 1).over(ordered).alias(previous_col),
             F.lead(value, 1).over(ordered).alias(next_col),
             F.try_divide(F.sum(value).over(frame).cast("double"),
                          F.count(value).over(frame).cast("double")).alias(rolling_col)]
@@ -91,12 +93,13 @@ def split_hot(df: DataFrame, key: str, hot: DataFrame) -> tuple[DataFrame, DataF
 def plain_neighbours(df: DataFrame, key: str, date_col: str, tie_col: str, value_col: str,
                      before: int = 2, after: int = 2, position_col: str = "position",
                      previous_col: str = "previous_value", next_col: str = "next_value",
-                     rolling_col: str = "rolling_mean") -> DataFrame:
+                     rolling_col: str = "rolling_mean", previous_date_col: str | None = None) -> DataFrame:
     """The neighbour columns with one window per key, for keys of ordinary size."""
     ordered = Window.partitionBy(key).orderBy(date_col, tie_col)
     return df.select(
         "*", F.row_number().over(ordered).cast("long").alias(position_col),
-        *_neighbour_columns(ordered, before, after, value_col, previous_col, next_col, rolling_col))
+        *_neighbour_columns(ordered, before, after, date_col, value_col, previous_col, next_col, rolling_col,
+                                previous_date_col))
 
 
 def ordered_neighbours(df: DataFrame, key: str, date_col: str, tie_col: str, value_col: str,
@@ -128,7 +131,8 @@ def check_reach(before: int, after: int, chunk_rows: int) -> None:
 def chunked_neighbours(df: DataFrame, key: str, date_col: str, tie_col: str, value_col: str,
                        before: int = 2, after: int = 2, chunk_rows: int = 500_000,
                        position_col: str = "position", previous_col: str = "previous_value",
-                       next_col: str = "next_value", rolling_col: str = "rolling_mean") -> DataFrame:
+                       next_col: str = "next_value", rolling_col: str = "rolling_mean",
+                       previous_date_col: str | None = None) -> DataFrame:
     """The neighbour columns for long keys: positions from per-day offsets, chunked windows."""
     check_reach(before, after, chunk_rows)
     halo_back, halo_ahead = max(before, 1), max(after, 1)
@@ -149,7 +153,8 @@ def chunked_neighbours(df: DataFrame, key: str, date_col: str, tie_col: str, val
 
     ordered = Window.partitionBy(key, "_chunk").orderBy("_pos")
     out = spread.select(
-        "*", *_neighbour_columns(ordered, before, after, value_col, previous_col, next_col, rolling_col))
+        "*", *_neighbour_columns(ordered, before, after, date_col, value_col, previous_col, next_col, rolling_col,
+                                previous_date_col))
     return out.where(F.col("_home")).drop("_chunk", "_home") \
         .withColumn(position_col, F.col("_pos").cast("long")).drop("_pos")
 

@@ -183,7 +183,7 @@ def segment_lifetime_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def monthly_segment_analytics(spark: SparkSession, base_dir: str) -> DataFrame:
     customers, orders = _marts(spark, base_dir)
     segments = analytics.customer_segments(customers)
-    return analytics.segment_month_stats(analytics.labelled_order_trends(orders, segments))
+    return analytics.monthly_segment_analytics(orders, segments)
 
 
 def monthly_revenue_share(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ def test_no_python_evaluation_outside_record_functions(spark):
                 records.region_run_summary):
         plan = plan_of(job(spark, base))
         assert "EvalPython" not in plan and "PythonUDF" not in plan, job.__name__
-    assert "MapInPandas" in plan_of(records.map_roster_records(spark, base))
+    assert "MapInArrow" in plan_of(records.map_roster_records(spark, base))
 
 
 def test_id_filter_reaches_the_scan(spark):
@@ -32,6 +32,17 @@ def test_top_k_is_limited_before_the_shuffle(spark):
         assert "WindowGroupLimit" in plan_of(df)
 
 
+def test_large_groups_are_cut_before_they_meet_in_a_task(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")   # as for large tables
+    try:
+        plan = plan_of(scoring.lowest_z_per_group(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    last = plan.index("Exchange hashpartitioning(group_id")         # the last shuffle is printed first
+    assert "WindowGroupLimit" in plan[last:]
+
+
 def test_staging_prunes_columns(spark):
     plan = plan_of(shop.customer_segments(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<id:bigint,loaded_at:timestamp_ntz>" in plan   # customers: names unused

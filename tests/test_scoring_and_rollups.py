@@ -132,3 +132,32 @@ def test_graph_problems_are_reported(spark):
     with pytest.raises(rollups.GraphError):
         rollups.validate_graph(graph)
     rollups.validate_graph(graph.where("model in ('raw_a', 'stg_a')"))
+
+
+def test_lowest_ranks_equal_plain_window(spark):
+    from pyspark.sql import Window
+    z = scoring.group_zscore(score_rows(spark, n=900, groups=3))
+    w = Window.partitionBy("group_id").orderBy(F.asc_nulls_last("z_score"), F.asc("id"))
+    want = z.select("id", F.row_number().over(w).alias("rank")).where("rank <= 20")
+    got = scoring.rank_by_zscore(z, k=20).select("id", F.col("rank_in_group").alias("rank"))
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_every_model_can_be_read_by_name(spark, scratch_dir):
+    import datetime as dt
+    from martwright.plans import rollups as rollup_jobs
+    t = dt.datetime(2024, 1, 1)
+    spark.createDataFrame([("d", 1, 1, "x", t, t, 1.0, 2.0, 3.0, 4.0, 5.0)], SCHEMAS["metric_sources"]) \
+        .write.parquet(f"{scratch_dir}/in/metric_sources.parquet")
+    spark.createDataFrame([
+        ("raw_a", "raw", "d", [], 1, "value_1", "value_2"),
+        ("raw_none", "raw", "d", [], 2, "value_1", "value_2"),          # a source without rows
+        ("stg_a", "staging", "d", ["raw_a"], None, None, None),
+    ], SCHEMAS["model_graph"]).write.parquet(f"{scratch_dir}/in/model_graph.parquet")
+    rows = {r["model"]: r["rows"] for r in rollup_jobs.layered_rollup(spark, f"{scratch_dir}/in", scratch_dir).collect()}
+    assert rows == {"raw_a": 1, "raw_none": 0, "stg_a": 1}
+    assert rollup_jobs.read_model(spark, "stg_a", scratch_dir).first()["total_metric_1"] == 1.0
+    empty = rollup_jobs.read_model(spark, "raw_none", scratch_dir)
+    assert empty.count() == 0 and "metric_1" in empty.columns
+    with pytest.raises(KeyError):
+        rollup_jobs.read_model(spark, "other", scratch_dir)
