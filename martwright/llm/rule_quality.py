@@ -179,9 +179,15 @@ def score_quality(docs: DataFrame, ensemble: RuleEnsemble, text: str = "text", s
     return with_statistics(docs.drop(score, OWN), text).withColumn(score, ensemble.score()).drop(OWN)
 
 
-def learning_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents that a classifier may learn from: crc32 of the id modulo 5 is not 0."""
-    return docs.join(labels.select("doc_id", "quality"), "doc_id").filter(~held_out())
+def learning_rows(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """Labelled documents that a classifier may learn from: crc32 of the id modulo 5 is not 0.
+
+    At most ``sample_rows`` labels, those with the least hash of their id, are
+    taken before they meet the texts, so that no text is shuffled.
+    """
+    usable = labels.select("doc_id", "quality").filter(F.col("quality").isin(0, 1) & ~held_out())
+    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows)
+    return docs.join(F.broadcast(chosen), "doc_id")
 
 
 def held_out() -> Column:
