@@ -18,6 +18,8 @@ from martwright.session import checkpoint_root
 LEAST_QUALITY = 0.3
 #: Mean probability of a text's main language below which it is no text in a known language.
 LEAST_LANGUAGE = 0.35
+#: Bytes of a passage that is cut where it repeats: passages of over 50 words of prose have more.
+PASSAGE_BYTES = 250
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,11 +45,11 @@ def no_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes and more that occur more than once, and correct ``n_chars``.
+    """Cut passages of PASSAGE_BYTES and more that occur more than once, and correct ``n_chars``.
 
     A cut through a character removes what is left of it.
     """
-    cut = phrase_dedup.remove_repeated_strings(docs)
+    cut = phrase_dedup.remove_repeated_strings(docs, length=PASSAGE_BYTES)
     rest = F.translate(F.make_valid_utf8(F.col("kept_bytes").cast("string")), "�", "")
     cut = cut.withColumn("text", F.when(F.col("n_removed") > 0, rest).otherwise(F.col("text")))
     if "n_chars" in docs.columns:

@@ -78,3 +78,13 @@ def test_pipeline_keeps_one_of_each_copy(spark):
     packed = corpus_pipeline.run(spark, data_dir("sf0.001"))
     texts = spark.read.parquet(data_dir("sf0.001") + "/documents.parquet").join(packed.select("doc_id").distinct(), "doc_id")
     assert texts.count() > 100 and texts.groupBy("text").count().filter("count > 1").isEmpty()
+
+
+def test_pipeline_cuts_repeated_passages_of_51_words(spark):
+    rng = random.Random(7)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    shared = words(51)
+    texts = [f"{words(80)} {shared} {words(80)}" for _ in range(2)] + [words(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.no_repeated_passages(spark, docs, "").collect()}
+    assert [kept[i] for i in range(3)] == [t.replace(f" {shared} ", "") for t in texts]
