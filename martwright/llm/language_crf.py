@@ -9,6 +9,7 @@ for each word, so that texts in several languages are labelled word by word.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,11 +20,13 @@ from pyspark.sql import types as T
 
 from martwright.llm.text_arrays import RollingHash, byte_symbols, mixed, text_buffer, text_slices
 
-#: Texts of each language that the field learns from at most, and words taken from each.
+#: Texts of each language that the field learns from at most, and runs of words taken from each.
 TEXTS_PER_LANGUAGE = 250
-WORDS_PER_TEXT = 60
+RUNS_PER_TEXT = 7
 #: Words after which a training sequence changes to another text, so that transitions see changes.
 RUN_WORDS = 15
+#: A run of words.  In writing without spaces, each 40 characters count as one.
+RUN = re.compile(rf"(?:\S{{1,40}}\s*){{1,{RUN_WORDS}}}")
 FEATURES = 2**15
 UNDETERMINED = "und"
 
@@ -186,13 +189,32 @@ class LanguageField:
         return names, np.where(n_words > 0, share, 0.0), np.diff(np.concatenate([[0], np.cumsum(other)])[words.first])
 
 
-def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageField:
-    """Fit on rows with a language: of each language the texts with the least hashes, and their first words."""
+def word_runs(text: str, seed: int) -> str:
+    """RUNS_PER_TEXT runs of words from all over the text, chosen by the hashes of their places."""
+    runs = [m.span() for m in RUN.finditer(text)]
+    hashed = mixed(np.arange(len(runs), dtype=np.uint64) + np.uint64(seed % 2**64))
+    return " ".join(" ".join(text[slice(*runs[i])].split()) for i in np.sort(np.argsort(hashed)[:RUNS_PER_TEXT]))
+
+
+def learning_texts(labelled: DataFrame, text: str = "text", lang: str = "lang", texts_per_language: int = TEXTS_PER_LANGUAGE) -> DataFrame:
+    """(lang, hash, text): of each language the texts with the least hashes, and of each text some runs of its words."""
     rows = labelled.filter(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    rows = rows.select(F.col(lang).alias("lang"), F.xxhash64(text).alias("hash"), F.substring(text, 1, 10 * WORDS_PER_TEXT).alias("text"))
-    least = Window.partitionBy("lang").orderBy("hash", "text")
-    rows = rows.withColumn("place", F.row_number().over(least)).filter(F.col("place") <= texts_per_language)
-    chosen = rows.select("lang", "text").toPandas().sort_values(["lang", "text"])
+    rows = rows.select(F.col(lang).alias("lang"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    least = rows.select("lang", "hash").withColumn("place", place).filter(F.col("place") <= texts_per_language)
+    chosen = rows.join(F.broadcast(least.select("lang", "hash").distinct()), ["lang", "hash"])
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            runs = [word_runs(t.as_py(), h.as_py()) for t, h in zip(part.column("text"), part.column("hash"))]
+            yield pa.RecordBatch.from_arrays([part.column("lang"), part.column("hash"), pa.array(runs, pa.string())], ["lang", "hash", "text"])
+
+    return chosen.mapInArrow(shorten, chosen.schema).dropDuplicates(["lang", "hash"])
+
+
+def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageField:
+    """Fit on a bounded sample of the rows with a language."""
+    chosen = learning_texts(labelled, text, lang, texts_per_language).toPandas().sort_values(["lang", "hash"])
     return LanguageField.fit(list(chosen["text"]), list(chosen["lang"]))
 
 

@@ -74,6 +74,16 @@ def test_words_of_two_languages_are_told_apart():
     assert names == ["en", "und", "und"] and switched[0] == 2 and 0.5 < score[0] < 1
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    # Made-up texts; the French ones open with a long English notice.
+    rng = random.Random(6)
+    english, french = "the cat and dog that were with them is here".split(), "le chat et les chiens qui sont avec eux dans une".split()
+    some = lambda words, n: " ".join(rng.choices(words, k=n))
+    rows = [(some(english, 900), "en") for _ in range(20)] + [(some(english, 200) + "\n" + some(french, 700), "fr") for _ in range(20)]
+    field = language_crf.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert field.read(pa.array([some(french, 30), some(english, 30)]))[0] == ["fr", "en"]
+
+
 def test_pipeline_keeps_one_of_each_copy(spark):
     packed = corpus_pipeline.run(spark, data_dir("sf0.001"))
     texts = spark.read.parquet(data_dir("sf0.001") + "/documents.parquet").join(packed.select("doc_id").distinct(), "doc_id")
