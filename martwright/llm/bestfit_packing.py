@@ -2,8 +2,9 @@
 
 Pieces are placed from the longest to the shortest, each into the open sequence
 that it fills best.  When none has room, a new one is opened in the permitted
-length that costs least per token, counting what is still left to fill it
-with.  At the end every sequence shrinks to the least permitted length that
+length that will cost least per token once it is filled.  What will fill it is
+judged by the sizes still to be placed, less those that sequences opened before
+count on.  At the end every sequence shrinks to the least permitted length that
 holds its contents.
 
 Rows are dealt into groups by hash, and each group is packed on its own; with
@@ -12,6 +13,7 @@ thousands of pieces in a group the last sequences of a group hardly count.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,16 +36,48 @@ def cost(length: int) -> float:
     return length * (1 + length / ATTENTION_LENGTH)
 
 
+class Unpromised:
+    """Pieces by size that no open sequence counts on yet."""
+
+    def __init__(self, sizes: np.ndarray):
+        self.left = np.bincount(sizes).tolist()  # still to be placed, promised or not
+        self.free = self.left.copy()
+        self.some = sum(1 << size for size, n in enumerate(self.free) if n)  # bit s is set if free[s] is not 0
+
+    def take(self, size: int, n: int) -> None:
+        self.free[size] -= n
+        if not self.free[size]:
+            self.some &= ~(1 << size)
+
+    def placed(self, size: int) -> None:
+        self.left[size] -= 1
+        if self.free[size] > self.left[size]:
+            self.take(size, 1)
+
+    def filling(self, room: int) -> list[tuple[int, int]]:
+        """(size, number) of the pieces that would fill the room, always the longest that fits."""
+        out = []
+        fitting = self.some & ((2 << room) - 1)
+        while fitting:
+            size = fitting.bit_length() - 1
+            n = min(self.free[size], room // size)
+            out.append((size, n))
+            room -= n * size
+            fitting &= (1 << min(size, room + 1)) - 1
+        return out
+
+
 def pack(sizes: np.ndarray, lengths: tuple[int, ...] = LENGTHS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sequence, offset in it and its final length for each piece; no piece may exceed the greatest length."""
+    """Sequence, offset in it and its final length for each piece; pieces have 1 token at least and the greatest length at most."""
+    lengths = sorted(lengths)
     order = np.argsort(-sizes, kind="stable")
     bin_of, offset = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
     used: list[int] = []
     room: dict[int, list[int]] = {}
     has_room = 0  # bit r is set if an open sequence has room for exactly r more tokens
-    left = int(sizes.sum())
-    capacity: list[int] = []
+    rest = Unpromised(sizes)
     for i, size in zip(order.tolist(), sizes[order].tolist()):
+        rest.placed(size)
         fitting = has_room >> size
         if fitting:
             free = size + (fitting & -fitting).bit_length() - 1
@@ -51,17 +85,23 @@ def pack(sizes: np.ndarray, lengths: tuple[int, ...] = LENGTHS) -> tuple[np.ndar
             if not room[free]:
                 has_room ^= 1 << free
         else:
-            free = min((c for c in lengths if c >= size), key=lambda c: cost(c) / max(min(c, left), 1))
+            least = np.inf
+            for length in lengths[bisect_left(lengths, size) :]:
+                filling = rest.filling(length - size)
+                filled = size + sum(s * n for s, n in filling)
+                per_token = cost(lengths[bisect_left(lengths, filled)]) / filled
+                if per_token < least:
+                    least, free, promised = per_token, length, filling
+            for s, n in promised:
+                rest.take(s, n)
             at = len(used)
             used.append(0)
-            capacity.append(free)
         bin_of[i], offset[i] = at, used[at]
         used[at] += size
-        left -= size
         if free > size:
             room.setdefault(free - size, []).append(at)
             has_room |= 1 << (free - size)
-    final = np.array(sorted(lengths))[np.searchsorted(sorted(lengths), used)] if used else np.zeros(0, np.int64)
+    final = np.array(lengths)[np.searchsorted(lengths, used)] if used else np.zeros(0, np.int64)
     return bin_of, offset, final[bin_of] if len(sizes) else final
 
 

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,6 +116,11 @@ def test_packing_places_every_token_once(spark):
         assert all(a + s == b for (a, s), (b, _) in zip(parts, parts[1:]))
 
 
+def test_equal_pieces_share_the_cheapest_length():
+    sequence, _, length = bestfit_packing.pack(np.full(300, 300))
+    assert set(length) == {1024} and set(Counter(sequence.tolist()).values()) == {3}
+
+
 @pytest.mark.parametrize("apply", [
     window_dedup.remove_repeated_windows,
     phrase_dedup.remove_repeated_strings,
