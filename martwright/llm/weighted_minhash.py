@@ -26,8 +26,8 @@ SIMILARITY = 0.8
 BANDS = 16
 ROWS_PER_BAND = 4
 REGISTERS = BANDS * ROWS_PER_BAND
-#: Registers in which two texts must agree to be compared outside their bands' first look: 2.5 standard deviations below the mean at SIMILARITY.
-LEAST_AGREEMENT = 43
+#: Registers in which two texts must agree to be compared outside their bands' first look: texts at SIMILARITY agree in fewer with a probability of 0.000004.
+LEAST_AGREEMENT = 36
 #: Rows of one side of a block of texts that are compared with each other.
 BLOCK = 2048
 

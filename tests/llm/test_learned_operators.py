@@ -45,6 +45,15 @@ def test_probability_jaccard_by_its_definition():
         assert abs(weighted_minhash.probability_jaccard(*sets) - want) < 1e-9
 
 
+def test_sketches_of_near_duplicates_agree_often_enough_to_be_compared():
+    n, size = 4000, weighted_minhash.REGISTERS
+    element = np.random.default_rng(3).integers(0, 2**63, (n, 100)).astype(np.uint64)
+    pairs = np.stack([element[:, :90], element[:, 10:]], axis=1)  # 80 of 100 in common
+    signature = weighted_minhash.signatures(np.repeat(np.arange(2 * n), 90), pairs.ravel(), np.ones(pairs.size), 2 * n, size)
+    agreement = (signature[::2] == signature[1::2]).sum(axis=1)
+    assert abs(agreement.mean() / size - 0.8) < 0.01 and agreement.min() >= weighted_minhash.LEAST_AGREEMENT
+
+
 def test_fingerprints_share_a_hash_where_texts_share_enough_words(spark):
     rng = random.Random(4)
     word = lambda: f"w{rng.randrange(10**6)}"
