@@ -197,12 +197,12 @@ def word_runs(text: str, seed: int) -> str:
 
 
 def learning_texts(labelled: DataFrame, text: str = "text", lang: str = "lang", texts_per_language: int = TEXTS_PER_LANGUAGE) -> DataFrame:
-    """(lang, hash, text): of each language the texts with the least hashes, and of each text some runs of its words."""
+    """(lang, hash, text): of each language the distinct texts with the least hashes, and of each some runs of its words."""
     rows = labelled.filter(F.col(text).isNotNull() & F.col(lang).isNotNull())
     rows = rows.select(F.col(lang).alias("lang"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    least = rows.select("lang", "hash").withColumn("place", place).filter(F.col("place") <= texts_per_language)
-    chosen = rows.join(F.broadcast(least.select("lang", "hash").distinct()), ["lang", "hash"])
+    least = rows.select("lang", "hash").distinct().withColumn("place", place).filter(F.col("place") <= texts_per_language)
+    chosen = rows.join(F.broadcast(least.select("lang", "hash")), ["lang", "hash"])
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):

@@ -93,6 +93,12 @@ def test_languages_are_learned_from_whole_texts(spark):
     assert field.read(pa.array([some(french, 30), some(english, 30)]))[0] == ["fr", "en"]
 
 
+def test_copies_take_one_place_among_the_learning_texts(spark):
+    rows = [(f"text number {i}", "en") for i in range(10) for _ in range(6)]
+    chosen = language_crf.learning_texts(spark.createDataFrame(rows, "text string, lang string"), texts_per_language=5).collect()
+    assert len({r.text for r in chosen}) == len(chosen) == 5
+
+
 def test_pipeline_keeps_one_of_each_copy(spark):
     packed = corpus_pipeline.run(spark, data_dir("sf0.001"))
     texts = spark.read.parquet(data_dir("sf0.001") + "/documents.parquet").join(packed.select("doc_id").distinct(), "doc_id")
