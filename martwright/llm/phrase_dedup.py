@@ -6,10 +6,10 @@ they are cut alike inside it, whatever stands before.  All strings of the
 searched length that see the same triggers start next to each other and form a
 *stretch*; a few stretches stand for hundreds of start positions.
 
-The corpus order that suffix arrays of the phrase dictionary and of the parse
-give together is needed only down to the searched length, and only to bring
-equal strings next to each other.  So each key range sorts its stretches by
-their phrases and then by the partial phrases around them, all as hashes:
+Suffix arrays of a phrase dictionary and of the parse would order the whole
+corpus.  Here equal strings of the searched length only have to meet, so neither
+is built.  Instead each key range sorts its stretches by their phrases and then
+by the partial phrases around them, all as hashes:
 
 * neighbours that agree in both are equal over their whole stretch;
 * stretches alone with their phrases repeat nothing;
