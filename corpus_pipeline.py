@@ -59,7 +59,7 @@ def no_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Say which training sequence the words of each document go to."""
-    return bestfit_packing.pack_rows(bestfit_packing.count_words(docs), "doc_id", "n_tokens")
+    return bestfit_packing.pack_words(docs)
 
 
 STAGES = [

@@ -148,8 +148,8 @@ def pack_rows(rows: DataFrame, identity: str, tokens: str, lengths: tuple[int, .
 
 
 def count_words(docs: DataFrame, identity: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, n_tokens): the words of each text and one mark for its end; null texts have none."""
-    schema = T.StructType([docs.schema[identity], T.StructField("n_tokens", T.LongType())])
+    """(id, n_words): the words of each text and one mark for its end; null texts have none."""
+    schema = T.StructType([docs.schema[identity], T.StructField("n_words", T.LongType())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, text):
@@ -159,6 +159,17 @@ def count_words(docs: DataFrame, identity: str = "doc_id", text: str = "text") -
     return docs.select(identity, text).mapInArrow(count, schema)
 
 
+def pack_words(docs: DataFrame, identity: str = "doc_id", text: str = "text") -> DataFrame:
+    """The training sequences that the words of each text go to; their lengths, too, are in words.
+
+    A word is a run without ASCII white space, so writing without spaces counts
+    as one.  To fill sequences by the tokens of a vocabulary, give their numbers
+    to ``pack_rows``.
+    """
+    packed = pack_rows(count_words(docs, identity, text), identity, "n_words")
+    return packed.withColumnsRenamed({"begin": "first_word", "size": "n_words", "sequence_length": "sequence_words"})
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training sequences that the words of each document go to."""
-    return pack_rows(count_words(spark.read.parquet(f"{tables_dir}/documents.parquet")), "doc_id", "n_tokens")
+    return pack_words(spark.read.parquet(f"{tables_dir}/documents.parquet"))

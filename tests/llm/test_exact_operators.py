@@ -116,6 +116,11 @@ def test_packing_places_every_token_once(spark):
         assert all(a + s == b for (a, s), (b, _) in zip(parts, parts[1:]))
 
 
+def test_packed_words_are_named_as_words(spark):
+    row = bestfit_packing.pack_words(documents(spark, ["one two three"])).first()
+    assert (row.first_word, row.n_words, row.sequence_words) == (0, 4, 512)  # the fourth marks the end
+
+
 def test_equal_pieces_share_the_cheapest_length():
     sequence, _, length = bestfit_packing.pack(np.full(300, 300))
     assert set(length) == {1024} and set(Counter(sequence.tolist()).values()) == {3}
@@ -125,7 +130,7 @@ def test_equal_pieces_share_the_cheapest_length():
     window_dedup.remove_repeated_windows,
     phrase_dedup.remove_repeated_strings,
     lambda d: bpe_codec.encode_documents(d, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")),
-    lambda d: bestfit_packing.pack_rows(bestfit_packing.count_words(d), "doc_id", "n_tokens"),
+    bestfit_packing.pack_words,
     lambda d: stratified_shards.interleaved_shards(d, 3, F.col("text"), [F.col("doc_id")]),
 ])
 def test_empty_tables_give_empty_results(spark, apply):
