@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martwright.session import cut_lineage
+
 BLOCK_ROWS = 8192
 LEAF_ROWS = 128
 CHILDREN = 16
@@ -112,10 +114,13 @@ def top_inner_products(rows: DataFrame, is_query: str, k: int = 5, identity: str
     ``vector`` is an array of integers and ``is_query`` a SQL condition on the
     rows.  Ties go to the smaller id; a query does not find rows with its own
     id; with fewer than k others it finds them all.  Rows whose id or vector is
-    null take no part, and vectors only meet those of their own length.
+    null take no part, and vectors only meet those of their own length.  Rows
+    that repeat both id and vector count once; an id with several vectors is
+    several candidates.
     """
     rows = rows.filter(F.col(identity).isNotNull() & F.col(vector).isNotNull())
     rows = rows.select(F.col(identity).alias("id"), F.col(vector).alias("v"), F.size(vector).alias("dim"), F.expr(is_query).alias("asks"))
+    rows = cut_lineage(rows.groupBy("id", "v", "dim").agg(F.bool_or("asks").alias("asks")))
     n, n_queries = rows.agg(F.count("*"), F.count_if("asks")).first()
     blocks, query_blocks = max(1, -(-n // BLOCK_ROWS)), max(1, -(-n_queries // BLOCK_ROWS))
     place, all_of = F.xxhash64("id"), lambda m: F.explode(F.sequence(F.lit(0), F.lit(m - 1)))

@@ -86,6 +86,12 @@ def test_highest_inner_products(spark):
             assert sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == i) == want
 
 
+def test_repeated_vectors_take_one_place(spark):
+    rows = [(0, [1])] * 2 + [(1, [9])] * 6 + [(i, [i]) for i in range(2, 8)]
+    found = cover_tree_search.top_inner_products(spark.createDataFrame(rows, "vec_id long, vector array<long>"), "vec_id = 0").collect()
+    assert sorted((r.rank, r.vec_id, r.score) for r in found) == [(1, 1, 9), (2, 7, 7), (3, 6, 6), (4, 5, 5), (5, 4, 4)]
+
+
 def test_shards_hold_the_mixture(spark):
     rows = spark.range(1000).select("id", F.expr("case when id % 3 = 0 then 'big' when id % 10 = 1 then null else 'rest' end").alias("source"), F.lit(9).alias("slot"))
     dealt = stratified_shards.interleaved_shards(rows, 7, F.col("source"), [F.col("id")]).collect()
