@@ -10,9 +10,7 @@ of every value; a payload that is not a well-formed object with an integer
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -138,72 +136,31 @@ def summarize_runs(stats: DataFrame) -> DataFrame:
         F.bool_and(F.col("status") == F.lit("completed")).alias("all_successful"))
 
 
-def _listed_ranges(starts: list[tuple[str, dt.date]]) -> list[tuple[dt.date, dt.date]]:
-    """Merged half-open date ranges covering the listed days and months."""
-    spans = []
-    for kind, start in starts:
-        if start is None:
-            continue
-        if kind == "day":
-            spans.append((start, start + dt.timedelta(days=1)))
-        else:
-            nxt = dt.date(start.year + start.month // 12, start.month % 12 + 1, 1)
-            spans.append((start, nxt))
-    merged: list[tuple[dt.date, dt.date]] = []
-    for lo, hi in sorted(spans):
-        if merged and lo <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(hi, merged[-1][1]))
-        else:
-            merged.append((lo, hi))
-    return merged
-
-
 def partition_row_counts(spark: SparkSession, manifest: DataFrame, base_dir: str) -> DataFrame:
     """Rows of each listed table partition (a day or a month); 0 when empty.
 
-    The manifest is a short list of table partitions, read to the Spark driver.
-    For every table it names, the listed days and months become date ranges
-    on the named column, pushed down to the scan so that only the files and
-    row groups that can hold them are read; one aggregation then counts the
-    remaining rows per calendar date (map-side combined), and the manifest's
-    days and months are matched against those daily counts.
+    Only the tables that the manifest names, and the first and last date it
+    lists for each, come to the Spark driver; that span is pushed down to the
+    scan.  Rows are counted per day, combined map-side, and the days and their
+    months are then joined to the manifest, however long it is.
     """
+    month = F.length("partition") == 7
     entries = manifest.select("database", "table_name", "partition", "date_column").distinct()
-    wanted = entries.select(
-        "database", "table_name", "partition", "date_column",
-        F.when(F.length("partition") == 7, F.lit("month")).otherwise(F.lit("day")).alias("_kind"),
-        F.when(F.length("partition") == 7, F.try_to_date(F.concat("partition", F.lit("-01")), "yyyy-MM-dd"))
-        .otherwise(F.try_to_date(F.col("partition"), "yyyy-MM-dd")).alias("_start"))
-    listed: dict[tuple[str, str], list] = {}
-    for r in wanted.select("table_name", "date_column", "_kind", "_start").collect():
-        listed.setdefault((r["table_name"], r["date_column"]), []).append((r["_kind"], r["_start"]))
-    counted = []
-    for (table, column), starts in sorted(listed.items()):
-        source = read_landed(spark, base_dir, table)
-        col_type = source.schema[column].dataType.simpleString()
-        ranges = _listed_ranges(starts)
-        if not ranges:
-            continue
-        c = F.col(column)
-        in_ranges = reduce(lambda a, b: a | b, [
-            (c >= F.lit(lo.isoformat()).cast(col_type)) & (c < F.lit(hi.isoformat()).cast(col_type))
-            for lo, hi in ranges])
-        daily = source.where(in_ranges).select(F.to_date(c).alias("_day")) \
-            .groupBy("_day").agg(F.count(F.lit(1)).alias("_rows"))
-        mine = wanted.where((F.col("table_name") == table) & (F.col("date_column") == column))
-        days = mine.where(F.col("_kind") == "day").join(
-            daily, F.col("_day") == F.col("_start"), "inner")
-        months = mine.where(F.col("_kind") == "month").join(
-            daily.withColumn("_month", F.trunc("_day", "month")), F.col("_month") == F.col("_start"), "inner")
-        counted.append(days.select("database", "table_name", "partition", "_rows"))
-        counted.append(months.select("database", "table_name", "partition", "_rows"))
-    keys = ["database", "table_name", "partition"]
-    if counted:
-        sums = reduce(DataFrame.unionByName, counted).groupBy(*keys).agg(F.sum("_rows").alias("_rows"))
-    else:
-        sums = spark.createDataFrame([], "database string, table_name string, partition string, _rows bigint")
-    return entries.select(*keys).distinct().join(sums, keys, "left").select(
-        *keys, F.coalesce(F.col("_rows"), F.lit(0)).cast("long").alias("rows_processed"))
+    start = F.try_to_date(F.when(month, F.concat("partition", F.lit("-01"))).otherwise(F.col("partition")), "yyyy-MM-dd")
+    end = F.when(month, F.add_months(start, 1)).otherwise(F.date_add(start, 1))
+    spans = entries.groupBy("table_name", "date_column").agg(F.min(start).alias("first"), F.max(end).alias("end")) \
+        .where("first is not null").orderBy("table_name", "date_column").collect()
+    counted = spark.createDataFrame([], "table_name string, date_column string, partition string, _rows bigint")
+    for span in spans:
+        source, column = read_landed(spark, base_dir, span["table_name"]), F.col(span["date_column"])
+        kind = source.schema[span["date_column"]].dataType
+        listed = source.where((column >= F.lit(span["first"]).cast(kind)) & (column < F.lit(span["end"]).cast(kind)))
+        days = listed.groupBy(F.to_date(column).alias("_day")).agg(F.count(F.lit(1)).alias("_rows"))
+        periods = F.explode(F.array(F.date_format("_day", "yyyy-MM-dd"), F.date_format("_day", "yyyy-MM"))).alias("partition")
+        counted = counted.union(days.select(F.lit(span["table_name"]), F.lit(span["date_column"]), periods, "_rows"))
+    sums = counted.groupBy("table_name", "date_column", "partition").agg(F.sum("_rows").alias("_rows"))
+    return entries.join(sums, ["table_name", "date_column", "partition"], "left") \
+        .groupBy("database", "table_name", "partition").agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows_processed"))
 
 
 def read_manifest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -153,6 +153,28 @@ def mart_layer(intermediate_rows: DataFrame, graph: DataFrame, small_graph: bool
         F.sum("record_count").cast("long").alias("total_records"))
 
 
+def routes_to_marts(graph: DataFrame) -> DataFrame:
+    """(mart_model, raw_model, routes): how many paths lead from each raw model to each mart through their inputs."""
+    paths = model_edges(graph, "mart").withColumnRenamed("model", "mart_model")
+    for layer in ("intermediate", "staging"):
+        below = model_edges(graph, layer).select(F.col("model").alias("input"), F.col("input").alias("_below"))
+        paths = paths.join(below, "input").select("mart_model", F.col("_below").alias("input"))
+    return paths.groupBy("mart_model", F.col("input").alias("raw_model")).agg(F.count(F.lit(1)).alias("routes"))
+
+
+def trace_metrics(sources: DataFrame, graph: DataFrame) -> DataFrame:
+    """What each raw model adds to every figure of the mart models, and over how many routes.
+
+    Raw rows are summed per model and name before they meet the routes, so a
+    raw model that many marts read is still summed once.
+    """
+    per_name = raw_layer(sources, graph).groupBy("model", "name").agg(
+        F.count(F.lit(1)).alias("raw_rows"), F.sum("metric_1").alias("_sum"))
+    routes = broadcast_if_small(routes_to_marts(graph))
+    return per_name.withColumnRenamed("model", "raw_model").join(routes, "raw_model").select(
+        "mart_model", "name", "raw_model", "routes", "raw_rows", (F.col("routes") * F.col("_sum")).alias("contribution"))
+
+
 def adjust_metrics(staging_rows: DataFrame, scale: float = 1.5, offset: float = 100.0) -> DataFrame:
     """Scaled totals and shifted means of staging rows; NULL stays NULL."""
     return staging_rows.select(

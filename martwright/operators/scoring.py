@@ -60,11 +60,13 @@ def group_zscore(rows: DataFrame) -> DataFrame:
     featured = with_features(rows)
     stats = featured.groupBy("group_id").agg(
         F.avg("vector_length").alias("_mean"), F.stddev_samp("vector_length").alias("_std")) \
-        .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(GROUP_PARTS - 1))))
+        .withColumnRenamed("group_id", "_group") \
+        .withColumn("_in_part", F.explode(F.sequence(F.lit(0), F.lit(GROUP_PARTS - 1))))
     parted = featured.withColumn("_part", F.pmod(F.xxhash64("id"), F.lit(GROUP_PARTS)).cast("int"))
     z = F.try_divide(F.col("vector_length") - F.col("_mean"), F.nullif(F.col("_std"), F.lit(0.0)))
-    return parted.join(stats, ["group_id", "_part"], "inner").withColumn("z_score", z) \
-        .drop("_mean", "_std", "_part")
+    # rows without a group are a group of their own
+    own = F.col("group_id").eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_in_part"))
+    return parted.join(stats, own).withColumn("z_score", z).drop("_mean", "_std", "_part", "_group", "_in_part")
 
 
 # z-scores are cut into buckets of this width for ranking, and rows without

@@ -48,18 +48,20 @@ def dated_positions(df: DataFrame, key: str, date_col: str, tie_col: str,
     else:
         # other key types compare through their text form
         filled = F.coalesce(F.col(key).cast("string"), F.lit(""))
-    tagged = df.withColumn("_kn", F.col(key).isNull()).withColumn("_kf", filled)
-    per_day = tagged.groupBy("_kf", "_kn", date_col).agg(F.count(F.lit(1)).alias("_day_rows"))
-    before_day = Window.partitionBy("_kf", "_kn").orderBy(date_col) \
+    # rows without a date come first, as in a plain window; the flag tells them from the filled-in day
+    tagged = df.withColumns({"_kn": F.col(key).isNull(), "_kf": filled, "_dated": F.col(date_col).isNotNull(),
+                             "_day": F.coalesce(F.col(date_col), F.lit("1970-01-01").cast(df.schema[date_col].dataType))})
+    per_day = tagged.groupBy("_kf", "_kn", "_dated", "_day").agg(F.count(F.lit(1)).alias("_day_rows"))
+    before_day = Window.partitionBy("_kf", "_kn").orderBy("_dated", "_day") \
         .rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_day.select(
-        F.col("_kf").alias("_off_kf"), F.col("_kn").alias("_off_kn"), F.col(date_col).alias("_off_date"),
+        F.col("_kf").alias("_off_kf"), F.col("_kn").alias("_off_kn"), F.col("_dated").alias("_off_dated"), F.col("_day").alias("_off_day"),
         F.coalesce(F.sum("_day_rows").over(before_day), F.lit(0)).alias("_day_offset"))
     joined = tagged.join(offsets, (F.col("_kf") == F.col("_off_kf")) & (F.col("_kn") == F.col("_off_kn"))
-                         & (F.col(date_col) == F.col("_off_date")), "inner")
-    in_day = Window.partitionBy("_kf", "_kn", date_col).orderBy(tie_col)
+                         & (F.col("_dated") == F.col("_off_dated")) & (F.col("_day") == F.col("_off_day")), "inner")
+    in_day = Window.partitionBy("_kf", "_kn", "_dated", "_day").orderBy(tie_col)
     return joined.withColumn(position_col, F.col("_day_offset") + F.row_number().over(in_day)) \
-        .drop("_off_kf", "_off_kn", "_off_date", "_day_offset", "_kf", "_kn")
+        .drop("_off_kf", "_off_kn", "_off_dated", "_off_day", "_day_offset", "_kf", "_kn", "_dated", "_day")
 
 
 def _neighbour_columns(ordered: Window, before: int, after: int, date_col: str, value_col: str,

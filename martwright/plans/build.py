@@ -17,7 +17,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from martwright.operators import analytics, marts, quality, scoring, staging
 from martwright.operators.quality import DECLARED_RULES, QualityCheckError, Rule
 from martwright.sources.landed import read_landed
 from martwright.sources.seeds import load_seed
-from martwright.sources.tables import TableStore
+from martwright.sources.tables import TableStore, Version
 
 BUILD_NAMESPACE = "shop_build"
 ALL_TABLES = ("stg_customers", "stg_orders", "stg_payments", "customers", "orders",
@@ -43,23 +43,28 @@ class BuildResult:
     unpublished: dict[str, list[str]]  # half-written folders left by a stopped run
 
 
-def _builders(spark: SparkSession, base_dir: str, store: TableStore) -> dict[str, Callable[[], DataFrame]]:
+def _builders(spark: SparkSession, base_dir: str, store: TableStore) -> dict[str, Callable[[], Version]]:
     def landed(name):
         return read_landed(spark, base_dir, name)
 
-    def orders_mart():
-        return marts.orders_mart(store.read("stg_orders"), store.read("stg_payments"))
+    @cache
+    def orders_mart() -> Version:
+        """Stored before the customers mart, which sums it, and published after it."""
+        return store.stage("orders", marts.orders_mart(store.read("stg_orders"), store.read("stg_payments")), count_rows=False)
 
-    return {
+    def stored(name: str, rows: Callable[[], DataFrame]) -> Callable[[], Version]:
+        return lambda: store.stage(name, rows(), count_rows=False)
+
+    tables = {
         "stg_customers": lambda: staging.stage_customers(landed("shop_customers")),
         "stg_orders": lambda: staging.stage_orders(landed("shop_orders")),
         "stg_payments": lambda: staging.stage_payments(landed("shop_payments")),
-        "customers": lambda: marts.customers_mart(store.read("stg_customers"), orders_mart()),
-        "orders": orders_mart,
+        "customers": lambda: marts.customers_mart(store.read("stg_customers"), store.open(orders_mart())),
         "customer_analytics": lambda: analytics.customer_analytics(
             store.read("customers"), store.read("orders")),
         "group_scores": lambda: scoring.group_scoring(landed("score_rows")),
     }
+    return {"orders": orders_mart} | {name: stored(name, rows) for name, rows in tables.items()}
 
 
 def _rules_by_table(rules: Sequence[Rule], selected: Sequence[str]) -> dict[str, list[Rule]]:
@@ -95,7 +100,7 @@ def run_shop_build(spark: SparkSession, base_dir: str, root: str | None = None,
         if table in done_before:
             skipped.append(table)
         else:
-            store.write(table, builders[table](), build_id=build_id, count_rows=False)
+            store.publish({table: builders[table]()}, build_id)
         written.append(table)
         # a reference to a table that this build leaves out cannot be checked
         ready = [r for r in table_rules[table] if r.check != "relationships" or r.parent in written]
@@ -185,6 +190,11 @@ def checked_orders_write(spark: SparkSession, base_dir: str, root: str | None =
     return stored
 
 
+def reported_orders_write(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Write and check the orders mart, and only report what fails, so that a scheduler can go on."""
+    return checked_orders_write(spark, base_dir, root, raise_on_failure=False)
+
+
 LOAD_TARGETS = {"raw_customers": "shop_customers", "raw_orders": "shop_orders",
                 "raw_payments": "shop_payments"}
 

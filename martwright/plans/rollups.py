@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators import rollups
@@ -45,50 +47,95 @@ def adjusted_intermediate_metrics(spark: SparkSession, base_dir: str,
                                   scale, offset)
 
 
+def trace_mart_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per mart model, name and raw model: routes between the two, rows and contribution, to find double counting."""
+    return rollups.trace_metrics(*_inputs(spark, base_dir))
+
+
 def approx_heavy_metric_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollups.heavy_names(read_landed(spark, base_dir, "metric_sources"))
 
 
+def build_models(sources: DataFrame, graph: DataFrame, store: TableStore, only: Sequence[str] | None = None,
+                 build_id: str | None = None) -> None:
+    """Write the tables of the graph's models, or of those in ``only``, from the stored tables of their inputs.
+
+    The models of a layer are written by one job, as partitions of one folder,
+    and published under their own names, also those without rows.  A graph with
+    a model that reads nothing, or reads outside the layer below, is rejected
+    before anything is written.
+    """
+    rollups.validate_graph(graph)
+    small = rollups.graph_is_small(graph)
+    layers = {"raw": None, "staging": rollups.staging_layer, "intermediate": rollups.intermediate_layer,
+              "mart": rollups.mart_layer}
+    chosen = graph if only is None else graph.where(F.col("model").isin(list(only)))
+    models: dict[str, list] = {layer: [] for layer in layers}
+    for row in chosen.select("layer", "model", "inputs").collect():
+        models[row["layer"]].append(row)
+    for layer, build in layers.items():
+        if not models[layer]:
+            continue
+        if build is None:
+            rows = rollups.raw_layer(sources, chosen, small)
+        else:
+            inputs = sorted({i for row in models[layer] for i in row["inputs"]})
+            rows = build(store.read_parts(inputs), chosen, small)
+        store.write_parts(f"{layer}_models", rows, "model", [row["model"] for row in models[layer]], build_id)
+
+
+def _model_rows(graph: DataFrame, store: TableStore, *columns: Column) -> DataFrame:
+    """One row per model with the number of rows of its stored table."""
+    stored = store.published().select(F.col("table_name").alias("model"), "rows")
+    return graph.join(stored, "model").select("model", "layer", *columns, "rows")
+
+
 def layered_rollup(spark: SparkSession, base_dir: str, root: str | None = None,
                    build_id: str | None = None) -> DataFrame:
-    """Build every model of the graph and write one table per model.
-
-    The tables of a layer are written by one job, as partitions of one folder,
-    and :func:`read_model` gives each by its name, also one without rows.  The
-    next layer reads the stored one, which also keeps each layer's plan short.  A graph with a
-    model that reads nothing, or reads outside the layer below, is rejected
-    before anything is written.  Returns the row count of every model in the
-    graph (0 for a model without rows).
+    """Build every model of the graph and write one table per model; returns each table's rows.
+
+    Tables are read back by the model's name, see :func:`read_model`.
     """
     sources, graph = _inputs(spark, base_dir)
-    rollups.validate_graph(graph)
-    small = rollups.graph_is_small(graph)
     store = TableStore(spark, root, ROLLUP_NAMESPACE)
-    builders = [("raw", lambda _lower: rollups.raw_layer(sources, graph, small)),
-                ("staging", lambda lower: rollups.staging_layer(lower, graph, small)),
-                ("intermediate", lambda lower: rollups.intermediate_layer(lower, graph, small)),
-                ("mart", lambda lower: rollups.mart_layer(lower, graph, small))]
-    store.write("model_layers", graph.select("model", "layer"), build_id=build_id, count_rows=False)
-    lower = None
-    counts = []
-    for layer, build in builders:
-        # bring the rows of a model together, so that not every task writes a file for it
-        store.write(f"{layer}_models", build(lower).hint("rebalance", F.col("model")), build_id=build_id, partition_by=["model"],
-                    count_rows=False)
-        lower = store.read(f"{layer}_models")
-        counts.append(lower.groupBy("model").agg(F.count(F.lit(1)).alias("rows")))
-    per_model = rollups.union_all(counts)
-    return graph.select("model", "layer").join(per_model, "model", "left").select(
-        "model", "layer", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))
+    build_models(sources, graph, store, build_id=build_id)
+    return _model_rows(graph, store)
 
 
 def read_model(spark: SparkSession, model: str, root: str | None = None) -> DataFrame:
-    """The table of one model of the last :func:`layered_rollup`; only its own files are read."""
-    store = TableStore(spark, root, ROLLUP_NAMESPACE)
-    row = store.read("model_layers").where(F.col("model") == model).first()
-    if row is None:
-        raise KeyError(f"no model {model!r} has been built")
-    return store.read(f"{row['layer']}_models").where(F.col("model") == model).drop("model")
+    """The stored table of one model; only its own files are read."""
+    return TableStore(spark, root, ROLLUP_NAMESPACE).read(model)
+
+
+def last_update_day(sources: DataFrame) -> Column:
+    """Start of the day of the latest update, as a literal (NULL if nothing was ever updated)."""
+    latest = sources.agg(F.date_trunc("day", F.max("updated_at")).cast("string")).first()[0]
+    return F.lit(latest).cast("timestamp_ntz")
+
+
+def affected_models(sources: DataFrame, graph: DataFrame, since: Column) -> list[str]:
+    """Models that read a source with rows updated at or after ``since``, directly or through other models."""
+    fresh = sources.where(F.col("updated_at") >= since).select("domain", "source_no").distinct()
+    found = graph.where(F.col("layer") == "raw").join(fresh, ["domain", "source_no"], "left_semi").select("model")
+    for layer in ("staging", "intermediate", "mart"):
+        edges = rollups.model_edges(graph, layer)
+        found = found.union(edges.join(found.select(F.col("model").alias("input")), "input", "left_semi").select("model"))
+    return sorted(r["model"] for r in found.distinct().collect())  # at most the models of the graph
+
+
+def refresh_models(sources: DataFrame, graph: DataFrame, store: TableStore, since: Column | None = None) -> DataFrame:
+    """Bring stored models up to date with rows updated at or after ``since`` (default: the latest day of updates).
+
+    Only models that depend on a source with such a row are built again, and
+    each replaces its table in full, so a repeated refresh changes nothing.  All
+    other tables keep their files.  One row per model: model, layer, rebuilt and
+    the rows of its table.
+    """
+    since = last_update_day(sources) if since is None else since
+    affected = affected_models(sources, graph, since)
+    if affected:
+        build_models(sources, graph, store, affected)
+    return _model_rows(graph, store, F.col("model").isin(affected).alias("rebuilt"))
 
 
 _RAW_CTE = """
@@ -131,6 +178,16 @@ RAW_METRIC_EXTRACT_SQL = "with " + _RAW_CTE + "select * from raw_rows"
 STAGING_ROLLUP_SQL = "with " + _RAW_CTE + "select * from staging_rows"
 INTERMEDIATE_ROLLUP_SQL = "with " + _RAW_CTE + "select * from intermediate_rows"
 MART_ROLLUP_SQL = "with " + _RAW_CTE + "select * from mart_rows"
+TRACE_MART_METRICS_SQL = "with " + _RAW_CTE + """
+, routes as (
+    select m.model as mart_model, s.input as raw_model, count(*) as routes
+    from edges m join edges i on i.model = m.input join edges s on s.model = i.input
+    where m.layer = 'mart' group by m.model, s.input
+)
+select t.mart_model, r.name, t.raw_model, t.routes, count(*) as raw_rows, t.routes * sum(r.metric_1) as contribution
+from routes t join raw_rows r on r.model = t.raw_model
+group by t.mart_model, r.name, t.raw_model, t.routes
+"""
 ADJUSTED_INTERMEDIATE_METRICS_SQL = "with " + _RAW_CTE + """
 select model, id, name, created_at, total_metric_1 * 1.5 as adjusted_metric_1,
        avg_metric_2 + 100 as normalized_metric_2

@@ -1,8 +1,8 @@
 """Declared schemas of the landed input tables and a reader for them.
 
 Input tables live as ``<name>.parquet`` under one folder.  They are read
-with their declared schema, never inferred, so that a drifted file fails
-loudly instead of changing a query's types.
+with their declared schema, so that a drifted file fails loudly instead of
+changing a query's types or filling a missing column with NULLs.
 """
 
 from __future__ import annotations
@@ -55,8 +55,12 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_landed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
-    reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(base_dir, name))
+    """Read one input table with its declared schema; a column that the files lack is an error."""
+    path = table_path(base_dir, name)
+    stored = spark.read.parquet(path)
+    if name not in SCHEMAS:
+        return stored
+    missing = sorted(set(SCHEMAS[name].names) - set(stored.columns))
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

@@ -7,6 +7,9 @@ that stops midway leaves an unpublished folder that nobody reads: every
 reader sees either the previous version or the new one.  A restarted build
 can ask which tables a given build id already published and skip them.
 
+Many tables of one shape can be written by a single job: each is then a
+partition of one folder, and still published and read by its own name.
+
 Nothing here deletes data; unpublished folders of a stopped run stay on the
 shared storage and are listed by :meth:`TableStore.unpublished`.
 """
@@ -17,7 +20,11 @@ import datetime as _dt
 import json
 import time
 import uuid
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -34,9 +41,19 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampNTZType(), False),
     T.StructField("seq", T.LongType(), False),
     T.StructField("columns", T.StringType(), True),
+    T.StructField("part_column", T.StringType(), True),
 ])
 
 
+class Version(NamedTuple):
+    """Stored rows of a table: a whole folder, or the partition of it that carries the table's name."""
+
+    path: str
+    columns: str | None
+    part_column: str | None = None
+    rows: int | None = None
+
+
 class TableStore:
     """Versioned table folders under one root, published through a commit log."""
 
@@ -45,7 +62,7 @@ class TableStore:
         base = (root or warehouse_root(spark)).rstrip("/")
         self.root = f"{base}/{namespace}"
         self.log_path = f"{self.root}/_commits"
-        self._written: dict[str, tuple[str, str | None]] = {}
+        self._written: dict[str, Version] = {}
 
     # -- publishing ---------------------------------------------------------
     def _commits(self) -> DataFrame | None:
@@ -63,49 +80,81 @@ class TableStore:
         w = Window.partitionBy("table_name").orderBy(F.desc("seq"), F.desc("version"))
         return commits.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
-    def write(self, name: str, df: DataFrame, build_id: str | None = None,
-              partition_by: list[str] | None = None, count_rows: bool = True) -> str:
-        """Write ``df`` as a new version of ``name`` and publish it.
+    def stage(self, name: str, df: DataFrame, partition_by: list[str] | None = None, count_rows: bool = True) -> Version:
+        """Write ``df`` as a new version of ``name`` that nobody reads until it is published.
 
-        ``count_rows`` records the row count in the commit log, at the cost
+        ``count_rows`` counts the stored rows for the commit log, at the cost
         of one more pass over the written files' footers.
         """
-        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        version = now.strftime("%Y%m%d%H%M%S%f") + "_" + uuid.uuid4().hex[:8]
-        path = f"{self.root}/{name}/v_{version}"
+        path = f"{self.root}/{name}/v_{_dt.datetime.now(_dt.timezone.utc):%Y%m%d%H%M%S%f}_{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        columns = df.schema.json()
-        rows = self._open(path, columns).count() if count_rows else None
-        seq = time.time_ns() // 1000
-        record = self.spark.createDataFrame(
-            [(name, version, path, build_id, rows, now, seq, columns)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").parquet(f"{self.log_path}/{name}_{version}")
-        self._written[name] = path, columns
-        return path
+        version = Version(path, df.schema.json())
+        return version._replace(rows=self.open(version).count()) if count_rows else version
+
+    def publish(self, versions: Mapping[str, Version], build_id: str | None = None) -> None:
+        """Make versions the ones that readers see, all of them at the same moment."""
+        same = {"build_id": build_id, "seq": time.time_ns() // 1000,
+                "committed_at": _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)}
+        records = [{"table_name": name, "version": v.path.rsplit("/v_", 1)[-1], **same, **v._asdict()} for name, v in versions.items()]
+        if records:
+            # an Arrow table reaches the log without starting Python workers
+            table = pa.table({c: [r[c] for r in records] for c in COMMIT_SCHEMA.names})
+            self.spark.createDataFrame(table, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
+                f"{self.log_path}/{next(iter(versions))}_{uuid.uuid4().hex}")
+        self._written.update(versions)
+
+    def write(self, name: str, df: DataFrame, build_id: str | None = None,
+              partition_by: list[str] | None = None, count_rows: bool = True) -> str:
+        """Write ``df`` as a new version of ``name`` and publish it."""
+        version = self.stage(name, df, partition_by, count_rows)
+        self.publish({name: version}, build_id)
+        return version.path
+
+    def write_parts(self, folder: str, df: DataFrame, part_column: str, names: Sequence[str],
+                    build_id: str | None = None) -> None:
+        """Replace the tables ``names`` by the rows of ``df`` whose ``part_column`` names them, in one job.
+
+        A table without rows is published as an empty one.
+        """
+        # bring the rows of a table together, so that not every task writes a file for it
+        version = self.stage(folder, df.hint("rebalance", F.col(part_column)), [part_column], count_rows=False)
+        rows = {r[0]: r[1] for r in self.open(version).groupBy(part_column).count().collect()}
+        self.publish({n: version._replace(part_column=part_column, rows=rows.get(n, 0)) for n in names}, build_id)
 
     # -- reading ------------------------------------------------------------
-    def _open(self, path: str, columns: str | None) -> DataFrame:
+    def open(self, version: Version) -> DataFrame:
+        """All rows of a version's folder."""
         # a partitioned table without rows has no file to take its columns from
-        reader = self.spark.read.schema(T.StructType.fromJson(json.loads(columns))) if columns else self.spark.read
-        return reader.parquet(path)
-
-    def _find(self, name: str) -> tuple[str, str | None] | None:
-        if name in self._written:
-            return self._written[name]
-        latest = self._latest()
-        if latest is None:
-            return None
-        row = latest.where(F.col("table_name") == name).select("path", "columns").first()
-        return tuple(row) if row else None
+        known = version.columns
+        reader = self.spark.read.schema(T.StructType.fromJson(json.loads(known))) if known else self.spark.read
+        return reader.parquet(version.path)
+
+    def _find(self, names: Sequence[str]) -> dict[str, Version]:
+        found = {n: self._written[n] for n in names if n in self._written}
+        missing = [n for n in names if n not in found]
+        latest = self._latest() if missing else None
+        if latest is not None:
+            rows = latest.where(F.col("table_name").isin(missing)).select("table_name", *Version._fields).collect()
+            found |= {r[0]: Version(*r[1:]) for r in rows}
+        unknown = [n for n in names if n not in found]
+        if unknown:
+            raise FileNotFoundError(f"table {unknown[0]!r} has not been published under {self.root}")
+        return found
 
     def read(self, name: str) -> DataFrame:
-        found = self._find(name)
-        if found is None:
-            raise FileNotFoundError(f"table {name!r} has not been published under {self.root}")
-        return self._open(*found)
+        version = self._find([name])[name]
+        rows = self.open(version)
+        return rows.where(F.col(version.part_column) == name).drop(version.part_column) if version.part_column else rows
+
+    def read_parts(self, names: Sequence[str]) -> DataFrame:
+        """Rows of several tables written by :meth:`write_parts`, with the column that names their table."""
+        folders: dict[Version, list[str]] = {}
+        for name, version in self._find(names).items():
+            folders.setdefault(version._replace(rows=None), []).append(name)
+        return reduce(DataFrame.unionByName, [self.open(v).where(F.col(v.part_column).isin(n)) for v, n in folders.items()])
 
     def published(self, build_id: str | None = None) -> DataFrame:
         """Latest published version of every table, optionally of one build."""

@@ -39,7 +39,7 @@ def task_outcome_stream(spark: SparkSession, records_path: str, out_path: str, c
         F.count_if(F.col("outcome") == F.lit("success")).alias("successes"))
 
     def replace(batch: DataFrame, epoch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(out_path)
+        write_bucketed(batch, out_path, "region", buckets=1)
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint) \
         .foreachBatch(replace)
@@ -47,7 +47,7 @@ def task_outcome_stream(spark: SparkSession, records_path: str, out_path: str, c
 
 
 def read_task_outcomes(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path).select(
+    return read_bucketed(spark, out_path).select(
         "region", "processed_count",
         round_half_even(F.col("successes") / F.col("processed_count"), 3).alias("success_rate"),
         F.lit("completed").alias("status"))

@@ -8,11 +8,17 @@ and replaced in the stored mart.  A corrected or moved payment, late rows and a
 batch that Spark replays after a stop therefore all lead to what one batch run
 over the landed rows gives.
 
-Daily revenue is summed from such a mart when it is read.
+Daily revenue is a stored table of its own.  A batch withdraws what the orders it
+touches counted before and adds what they count now, so only the days of these
+orders change.  The changes are stored before the orders are, and each day
+remembers the last ones it took in: a batch that is replayed counts once.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +27,7 @@ from martwright.functions import PAYMENT_METHODS
 from martwright.plans.upsert import recompute_orders
 from martwright.session import materialize
 from martwright.sources.buckets import DEFAULT_BUCKETS, merge_into_buckets, read_bucketed, write_bucketed
+from martwright.sources.tables import TableStore
 from martwright.streaming.landing import landed_rows, landing_stream, start
 
 MART_SCHEMA = "order_id bigint, customer_id bigint, order_date date, status string, " + ", ".join(
@@ -40,9 +47,13 @@ def touched_by(keys: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def orders_mart_stream(spark: SparkSession, orders_path: str, payments_path: str, mart_path: str,
-                       checkpoint: str, trigger: str = "availableNow",
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep the bucketed orders mart at ``mart_path`` current as rows land."""
+                       checkpoint: str, trigger: str = "availableNow", max_files_per_trigger: int | None = None,
+                       follow: Callable[[DataFrame, DataFrame, Callable[[], None], int], None] | None = None) -> StreamingQuery:
+    """Keep the bucketed orders mart at ``mart_path`` current as rows land.
+
+    ``follow`` is called with the new rows of the touched orders, their ids, a
+    function that puts them into the mart, and the number of the batch.
+    """
     orders = landing_stream(spark, orders_path, "shop_orders", max_files_per_trigger)
     payments = landing_stream(spark, payments_path, "shop_payments", max_files_per_trigger)
     keys = orders.select(F.col("id").alias("order_id"), F.lit(None).cast("bigint").alias("payment_id")) \
@@ -54,29 +65,65 @@ def orders_mart_stream(spark: SparkSession, orders_path: str, payments_path: str
         landed_keys = materialize(spark, batch.distinct(), "landed_keys")
         touched = materialize(spark, touched_by(landed_keys, landed_payments), "touched_orders")
         fresh = recompute_orders(landed_orders, landed_payments, touched)
-        merge_into_buckets(spark, mart_path, fresh, touched, "order_id")
+        if follow is None:
+            merge_into_buckets(spark, mart_path, fresh, touched, "order_id")
+        else:
+            fresh = materialize(spark, fresh, "fresh_orders")
+            follow(fresh, touched, lambda: merge_into_buckets(spark, mart_path, fresh, touched, "order_id"), epoch_id)
 
     writer = keys.writeStream.option("checkpointLocation", checkpoint).foreachBatch(replace_touched)
     return start(writer, trigger, "orders_mart_upkeep")
 
 
+DAY_SCHEMA = "order_date date, orders bigint, paid_orders bigint, revenue decimal(38,2), last_change string"
+
+
 def init_daily_revenue(spark: SparkSession, out_root: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Store an empty table of days, and of the orders behind them, for a stream to fill."""
     init_mart(spark, f"{out_root}/per_order", buckets)
+    write_bucketed(spark.createDataFrame([], DAY_SCHEMA), f"{out_root}/per_day", "order_date", buckets)
+
+
+def day_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per order date, what orders counted ``after`` less what they counted ``before``."""
+    signed = before.select("order_date", "amount", F.lit(-1).alias("sign")).union(after.select("order_date", "amount", F.lit(1)))
+    return signed.groupBy("order_date").agg(
+        F.sum("sign").alias("orders"), F.sum(F.when(F.col("amount").isNotNull(), F.col("sign")).otherwise(0)).alias("paid_orders"),
+        F.coalesce(F.sum(F.col("amount") * F.col("sign")), F.lit(0)).cast("decimal(38,2)").alias("revenue"))
+
+
+def apply_day_changes(spark: SparkSession, path: str, changes: DataFrame, change: str) -> None:
+    """Add ``changes`` to the stored days, except to those that took in the same ``change`` before."""
+    days = read_bucketed(spark, path).withColumnsRenamed({c: f"_{c}" for c in ("order_date", "orders", "paid_orders", "revenue")})
+    joined = changes.join(days, F.col("order_date").eqNullSafe(F.col("_order_date")), "left")
+    known = F.col("last_change").eqNullSafe(F.lit(change))
+    total = lambda c: F.when(known, F.col(f"_{c}")).otherwise(F.coalesce(f"_{c}", F.lit(0)) + F.col(c)).alias(c)
+    fresh = joined.select("order_date", total("orders"), total("paid_orders"), total("revenue"), F.lit(change).alias("last_change"))
+    merge_into_buckets(spark, path, fresh, changes, "order_date")
 
 
 def daily_revenue_stream(spark: SparkSession, orders_path: str, payments_path: str, out_root: str,
                          checkpoint: str, trigger: str = "availableNow",
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep the orders that daily revenue is summed from current under ``out_root``."""
-    return orders_mart_stream(spark, orders_path, payments_path, f"{out_root}/per_order", checkpoint,
-                              trigger, max_files_per_trigger)
+    """Keep the stored days under ``out_root`` current as orders and payments land."""
+    mart_path, store = f"{out_root}/per_order", TableStore(spark, out_root, "day_changes")
+    run = hashlib.md5(checkpoint.encode()).hexdigest()
+
+    def follow(fresh: DataFrame, touched: DataFrame, merge: Callable[[], None], epoch_id: int) -> None:
+        change = f"{run}_{epoch_id}"
+        if not store.has_commit(change, run):
+            before = read_bucketed(spark, mart_path).join(touched, "order_id", "left_semi")
+            store.write(change, day_changes(before, fresh), build_id=run, count_rows=False)
+        merge()
+        apply_day_changes(spark, f"{out_root}/per_day", store.read(change), change)
+
+    return orders_mart_stream(spark, orders_path, payments_path, mart_path, checkpoint, trigger, max_files_per_trigger, follow)
 
 
 def read_daily_revenue(spark: SparkSession, out_root: str) -> DataFrame:
     """Orders, paid orders and revenue per order date."""
-    return read_bucketed(spark, f"{out_root}/per_order").groupBy("order_date").agg(
-        F.count(F.lit(1)).alias("orders"), F.count("amount").alias("paid_orders"),
-        F.sum("amount").cast("decimal(38,2)").alias("revenue"))
+    return read_bucketed(spark, f"{out_root}/per_day").where("orders > 0").select(
+        "order_date", "orders", "paid_orders", F.when(F.col("paid_orders") > 0, F.col("revenue")).alias("revenue"))
 
 
 # Daily revenue restated over the final landed tables, for checking.

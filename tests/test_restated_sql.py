@@ -6,7 +6,7 @@ rows and repeated keys.
 
 import pytest
 
-from martwright.plans import build, build_sql, quality, records, rollups, scoring, shop, shop_sql
+from martwright.plans import build, build_sql, quality, records, rollups, scoring, shop, shop_history, shop_sql
 from martwright.streaming import records as stream_records
 from martwright.streaming import shop as stream_shop
 
@@ -43,6 +43,9 @@ CASES = [
     (shop.segment_payment_mix, shop_sql.SEGMENT_PAYMENT_MIX_SQL),
     (shop.order_value_bands, shop_sql.ORDER_VALUE_BANDS_SQL),
     (shop.customer_recency_bands, shop_sql.CUSTOMER_RECENCY_BANDS_SQL),
+    (shop_history.order_status_history, shop_history.ORDER_STATUS_HISTORY_SQL),
+    (shop_history.restated_monthly_revenue, shop_history.RESTATED_MONTHLY_REVENUE_SQL),
+    (rollups.trace_mart_metrics, rollups.TRACE_MART_METRICS_SQL),
     (quality.check_unique_keys, quality.CHECK_UNIQUE_KEYS_SQL),
     (quality.check_not_null, quality.CHECK_NOT_NULL_SQL),
     (quality.check_accepted_values, quality.CHECK_ACCEPTED_VALUES_SQL),

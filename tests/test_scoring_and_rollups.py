@@ -159,5 +159,5 @@ def test_every_model_can_be_read_by_name(spark, scratch_dir):
     assert rollup_jobs.read_model(spark, "stg_a", scratch_dir).first()["total_metric_1"] == 1.0
     empty = rollup_jobs.read_model(spark, "raw_none", scratch_dir)
     assert empty.count() == 0 and "metric_1" in empty.columns
-    with pytest.raises(KeyError):
+    with pytest.raises(FileNotFoundError):
         rollup_jobs.read_model(spark, "other", scratch_dir)
