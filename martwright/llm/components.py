@@ -20,19 +20,21 @@ def _stars(links: DataFrame, both_ways: bool) -> DataFrame:
     least = links.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
     joined = links.join(least, "a")
     if both_ways:
-        return joined.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-    own = joined.select("a", F.col("least").alias("b"))
-    return own.union(joined.filter("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))).distinct()
+        return joined.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    own = F.struct("a", F.col("least").alias("b"))
+    smaller = F.when(F.col("b") > F.col("least"), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))
+    return joined.select(F.inline(F.array_compact(F.array(own, smaller)))).distinct()
 
 
 def component_of(links: DataFrame) -> DataFrame:
     """(node, component) for every node of the links (a, b); a component is called by its least node."""
-    links = links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     while True:
         links = cut_lineage(_stars(_stars(links, both_ways=True), both_ways=False))
         # Done when every node points at one other, which points nowhere.
-        ends = links.select(F.col("a").alias("node"), F.lit(1).alias("points")).union(links.select("b", F.lit(0)).distinct())
-        if ends.groupBy("node").agg(F.count("*").alias("n"), F.sum("points").alias("points")).filter("points > 0 and n > 1").isEmpty():
+        end = lambda node, points: F.struct(F.col(node).alias("node"), F.lit(points).alias("points"), F.lit(1 - points).alias("aim"))
+        ends = links.select(F.inline(F.array(end("a", 1), end("b", 0))))
+        if ends.groupBy("node").agg(F.sum("points").alias("points"), F.max("aim").alias("aim")).filter("points + aim > 1 and points > 0").isEmpty():
             break
     members = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return members.union(links.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
+    return members.union(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

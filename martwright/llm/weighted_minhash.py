@@ -28,8 +28,8 @@ ROWS_PER_BAND = 4
 REGISTERS = BANDS * ROWS_PER_BAND
 #: Registers in which two texts must agree to be compared outside their bands' first look: texts at SIMILARITY agree in fewer with a probability of 0.000004.
 LEAST_AGREEMENT = 36
-#: Rows of one side of a block of texts that are compared with each other.
-BLOCK = 2048
+#: Rows of one side of a block of texts that are compared with each other, and shingles compared with a text at once.
+BLOCK, COMPARED = 1024, 2_000_000
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,6 +111,20 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["id", "copy_1", "copy_2", "bands", "sketch"])
 
 
+def _highest_similarities(mine: np.ndarray, total: float, element: np.ndarray, weight: np.ndarray, owner: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """For each of several sets a similarity to one set that the true one can't exceed; equal to it where nothing repeats.
+
+    ``mine`` has the one set's weight for every element, and ``owner`` the set
+    that an element belongs to.  Elements that only one side has can't overlap,
+    which bounds each inner sum of the index from below.
+    """
+    x = mine[element]
+    both = x > 0
+    x, y, owner = x[both], weight[both], owner[both]
+    my_rest, their_rest = (t - np.bincount(owner, w, len(totals)) for t, w in ((total, x), (totals, y)))
+    return np.bincount(owner, 1 / np.maximum(total / x + their_rest[owner] / y, totals[owner] / y + my_rest[owner] / x), len(totals))
+
+
 def _missing_links(table: pa.Table) -> pa.Table:
     """Links of a block between texts whose components differ: each asking text against all that answer.
 
@@ -121,29 +135,26 @@ def _missing_links(table: pa.Table) -> pa.Table:
     ids, parts = table.column("id").to_numpy(), table.column("component").to_numpy().copy()
     sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(ids), REGISTERS)
     text, element, weight = shingles(table.column("text"))
-    cut = np.searchsorted(text, np.arange(len(ids) + 1))
-    n, plain = np.diff(cut), np.bincount(text, weights=weight, minlength=len(ids)) == np.diff(cut)
-    codes = np.unique(element, return_inverse=True)[1]
-    marked = np.zeros(len(codes) + 1, bool)
+    cut, totals = np.searchsorted(text, np.arange(len(ids) + 1)), np.bincount(text, weight, len(ids))
+    codes, size = np.unique(element, return_inverse=True)[1], np.diff(cut)
+    mine = np.zeros(len(codes) + 1)
     others, links = np.flatnonzero(~asks), []
+    answers = sketch[others]
     for i in np.flatnonzero(asks):
-        near = others[(parts[others] != parts[i]) & ((sketch[others] == sketch[i]).sum(axis=1) >= LEAST_AGREEMENT)]
+        near = others[(parts[others] != parts[i]) & ((answers == sketch[i]).sum(axis=1) >= LEAST_AGREEMENT)]
         if not len(near):
             continue
-        mine = codes[cut[i] : cut[i + 1]]
-        marked[mine] = True
-        for j in near:
-            if parts[i] == parts[j]:
-                continue
-            if plain[i] and plain[j]:
-                common = np.count_nonzero(marked[codes[cut[j] : cut[j + 1]]])
-                similarity = common / (n[i] + n[j] - common)
-            else:
-                similarity = probability_jaccard(*((element[cut[k] : cut[k + 1]], weight[cut[k] : cut[k + 1]]) for k in (i, j)))
-            if similarity >= SIMILARITY:
-                links.append((ids[i], ids[j]))
-                parts[parts == parts[j]] = parts[i]
-        marked[mine] = False
+        own = slice(cut[i], cut[i + 1])
+        mine[codes[own]] = weight[own]
+        for some in np.split(near, np.flatnonzero(np.diff(np.cumsum(size[near]) // COMPARED)) + 1):
+            owner = np.repeat(np.arange(len(some)), size[some])
+            at = np.arange(len(owner)) + np.repeat(cut[some] - np.cumsum(size[some]) + size[some], size[some])
+            highest = _highest_similarities(mine, totals[i], codes[at], weight[at], owner, totals[some])
+            for j in some[highest >= SIMILARITY - 1e-9]:
+                if parts[i] != parts[j] and probability_jaccard(*((element[cut[k] : cut[k + 1]], weight[cut[k] : cut[k + 1]]) for k in (i, j))) >= SIMILARITY:
+                    links.append((ids[i], ids[j]))
+                    parts[parts == parts[j]] = parts[i]
+        mine[codes[own]] = 0
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
@@ -176,9 +187,9 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def missing_links(signed: DataFrame, texts: DataFrame, clusters: DataFrame, components: DataFrame) -> DataFrame:
     """Links (a, b) between texts of one cluster that have no component in common yet.
 
-    A cluster holds texts joined by shared bands, similar or not.  In each, all
-    texts outside its largest component are held against all its texts, in
-    blocks of bounded size, whose rows leave the task only where they link.
+    In each cluster, all texts outside its largest component are held against
+    all its texts, in blocks of bounded size, whose rows leave the task only
+    where they link.  Texts of one component are linked already.
     """
     placed = clusters.toDF("id", "cluster").join(components.toDF("id", "component"), "id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "id"))
@@ -212,16 +223,18 @@ def near_duplicate_classes(docs: DataFrame, identity: str = "doc_id", text: str
     copies = found.select("id", "copy_1", "copy_2").join(signed.select("copy_1", "copy_2", F.col("first.id").alias("text_id")), ["copy_1", "copy_2"])
     signed = signed.select("first.*")
 
-    # First look: every text in a band against one of them, another in each band.
+    # First look: every text in a band against the first of them in one order of all
+    # texts, so that the bands of a group lead to few pairs.
     entries = signed.select("id", F.explode("bands").alias("band"))
-    leaders = entries.groupBy("band").agg(F.min_by("id", F.xxhash64("id", "band")).alias("a"), F.count("*").alias("n")).filter("n > 1")
-    pairs = entries.join(leaders, "band").filter("id <> a").select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
-    pairs = cut_lineage(pairs)
+    leaders = entries.groupBy("band").agg(F.min_by("id", F.xxhash64("id")).alias("leader"), F.count("*").alias("n")).filter("n > 1")
+    banded = cut_lineage(entries.join(leaders, "band"))
+    pairs = banded.filter("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     links = cut_lineage(compare(pairs, texts).filter(F.col("similarity") >= SIMILARITY).select("a", "b"))
 
-    components = component_of(links)
-    more = cut_lineage(missing_links(signed, texts, component_of(pairs), components))
-    classes = component_of(components.toDF("a", "b").union(more))
+    # Second look: what else shares a band.  Texts linked to the same leader are linked already.
+    joined = links.groupBy("b").agg(F.min("a").alias("a"))
+    more = cut_lineage(missing_links(signed, texts, banded.filter("n > 2").select("id", "band"), joined))
+    classes = component_of(links.union(more))
     named = copies.join(classes.toDF("text_id", "class_id"), "text_id", "left").select("id", F.coalesce("class_id", "text_id").alias("class_id")).distinct()
     sizes = named.groupBy("class_id").agg(F.count("*").alias("class_size"))
     return named.join(sizes, "class_id").select(F.col("id").alias(identity), "class_id", "class_size")
