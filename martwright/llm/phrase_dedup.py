@@ -92,8 +92,8 @@ def stretches_of(data: np.ndarray, offsets: np.ndarray, length: int) -> Stretche
 class TileStretches:
     """The stretches of all texts of a tile, and what other tiles say about them."""
 
-    def __init__(self, docs: pa.Table, text: str, length: int):
-        self.length = length
+    def __init__(self, docs: pa.Table, text: str, length: int, keep_first: bool):
+        self.length, self.keep_first = length, keep_first
         self.slices = list(text_slices(docs.to_batches(), text))
         self.parts = []
         for part in self.slices:
@@ -111,7 +111,10 @@ class TileStretches:
         self.first = order[new]
         self.kind = np.empty(len(order), np.int64)
         self.kind[order] = np.cumsum(new) - 1
-        self.often = np.bincount(self.kind, minlength=len(self.first)) > 1
+        if keep_first:  # sorting is stable, so the first of a kind comes first in the tile
+            self.again = self.first[self.kind] != np.arange(len(order))
+        else:
+            self.again = (np.bincount(self.kind, minlength=len(self.first)) > 1)[self.kind]
 
     def keys(self) -> tuple[np.ndarray, np.ndarray]:
         """Twice each distinct pair of phrases and whole stretch: one entry for each of two answers."""
@@ -120,10 +123,10 @@ class TileStretches:
     def sorted_out(self, answers: Answers) -> tuple[np.ndarray, np.ndarray]:
         """By stretch: whether all its strings are repeated; whether to compare them one by one."""
         bits = answers.of(0, self.keys()[0])
-        repeated, compare = bits[::2] | self.often, bits[1::2]
+        repeated, compare = bits[::2], bits[1::2]
         chosen = np.zeros(len(self.kind), bool)
         chosen[self.first[compare]] = True
-        return repeated[self.kind], chosen
+        return repeated[self.kind] | self.again, chosen
 
     def strings(self, answers: Answers) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Single strings to compare: slice, start, distinct hashes, which of those each one has."""
@@ -148,7 +151,12 @@ class TileStretches:
         """For each slice, whether each byte lies in a repeated string."""
         repeated, _ = self.sorted_out(answers)
         where, starts, keys, back = self.strings(answers)
-        again = (answers.of(1, keys) | (np.bincount(back, minlength=len(keys)) > 1))[back]
+        if self.keep_first:
+            first = np.full(len(keys), len(back))
+            np.minimum.at(first, back, np.arange(len(back)))
+            again = answers.of(1, keys)[back] | (first[back] != np.arange(len(back)))
+        else:
+            again = (answers.of(1, keys) | (np.bincount(back, minlength=len(keys)) > 1))[back]
         done, out = 0, []
         for i, (part, found) in enumerate(zip(self.slices, self.parts)):
             mine = repeated[done : done + len(found.start)]
@@ -162,9 +170,11 @@ class TileStretches:
         return out
 
 
-def sort_stretches(phrases: np.ndarray, whole: np.ndarray, tile: np.ndarray) -> np.ndarray:
+def sort_stretches(phrases: np.ndarray, whole: np.ndarray, tile: np.ndarray, keep_first: bool) -> np.ndarray:
     """Two answers for each stretch: does another tile have it, and must its strings be compared.
 
+    With ``keep_first`` only an earlier tile counts.
+
     Of equal stretches in several tiles only the first is compared with others:
     that the rest are repeated is known already.
     """
@@ -177,12 +187,20 @@ def sort_stretches(phrases: np.ndarray, whole: np.ndarray, tile: np.ndarray) ->
     of_phrases, of_whole = np.cumsum(new_phrases) - 1, np.cumsum(new_whole) - 1
     kinds = np.bincount(of_phrases, weights=new_whole)
     bits = np.zeros((len(order), 2), bool)
-    bits[order, 0] = np.bincount(of_whole)[of_whole] > 1
+    bits[order, 0] = ~new_whole if keep_first else np.bincount(of_whole)[of_whole] > 1
     bits[order, 1] = new_whole & (kinds[of_phrases] > 1)
     return bits.ravel()
 
 
-def remove_repeated_strings(docs: DataFrame, identity: str = "doc_id", text: str = "text", length: int = 400) -> DataFrame:
+def in_earlier_tiles(keys: np.ndarray, extra: np.ndarray | None, tile: np.ndarray) -> np.ndarray:
+    """Keys that a tile with a smaller number sent as well."""
+    order = np.lexsort((tile, keys))
+    again = np.zeros(len(keys), bool)
+    again[order[1:]] = keys[order[1:]] == keys[order[:-1]]
+    return again
+
+
+def remove_repeated_strings(docs: DataFrame, identity: str = "doc_id", text: str = "text", length: int = 400, keep_first: bool = False) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts anywhere else.
 
     Texts are UTF-8 bytes; strings do not cross texts, may overlap, and count
@@ -190,12 +208,15 @@ def remove_repeated_strings(docs: DataFrame, identity: str = "doc_id", text: str
     given.  Adds ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs)
     and ``kept_bytes``, replacing columns of those names.  A null text counts
     as empty; texts shorter than ``length`` stay whole.
+
+    With ``keep_first`` one place of each string, the same in every run, doesn't
+    count as repeated, so that a passage stays in one of the texts that share it.
     """
     schema = added_schema(docs, ADDED)
     tiles = Tiles(docs, identity, text)
 
     def remove(table: pa.Table, answers: Answers) -> pa.Table:
-        tile = TileStretches(table, text, length)
+        tile = TileStretches(table, text, length, keep_first)
         columns = [[], [], [], []]
         for part, gone in zip(tile.slices, tile.removed(answers)):
             data, offsets = text_buffer(part.column(text))
@@ -212,8 +233,9 @@ def remove_repeated_strings(docs: DataFrame, identity: str = "doc_id", text: str
                 column.append(pa.array(values))
         return with_columns(table, schema, {f.name: pa.chunked_array(c) for f, c in zip(ADDED, columns)})
 
-    tiles.ask(lambda table, answers: TileStretches(table, text, length).keys(), sort_stretches)
-    tiles.ask(lambda table, answers: (TileStretches(table, text, length).strings(answers)[2], None), in_other_tiles)
+    stretches = lambda table: TileStretches(table, text, length, keep_first)
+    tiles.ask(lambda table, answers: stretches(table).keys(), lambda *sent: sort_stretches(*sent, keep_first))
+    tiles.ask(lambda table, answers: (stretches(table).strings(answers)[2], None), in_earlier_tiles if keep_first else in_other_tiles)
     return tiles.finish(remove, schema)
 
 

@@ -187,7 +187,7 @@ def learning_rows(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     """
     usable = labels.select("doc_id", "quality").filter(F.col("quality").isin(0, 1) & ~held_out())
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows)
-    return docs.join(F.broadcast(chosen), "doc_id")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def held_out() -> Column:

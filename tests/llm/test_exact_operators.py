@@ -141,3 +141,16 @@ def test_equal_pieces_share_the_cheapest_length():
 ])
 def test_empty_tables_give_empty_results(spark, apply):
     assert apply(documents(spark, ["x"]).filter("doc_id < 0")).count() == 0
+
+
+def test_one_place_of_a_repeated_string_stays(spark, texts):
+    length = 60
+    got = phrase_dedup.remove_repeated_strings(documents(spark, texts), length=length, keep_first=True).collect()
+    everywhere = {r.doc_id: r.n_removed for r in phrase_dedup.remove_repeated_strings(documents(spark, texts), length=length).collect()}
+    assert all(r.n_removed <= everywhere[r.doc_id] for r in got) and any(r.n_removed for r in got)
+    passage = texts[-1].split("\t")[0].encode()
+    assert sum(bytes(r.kept_bytes).count(passage) for r in got) == 1
+    assert sum(t is not None and passage in t.encode() for t in texts) > 5
+    # the outermost bytes may go with what follows a copy
+    copied = [t.encode()[5:-5] for t in texts[:6] if len(t) >= length]
+    assert [sum(bytes(r.kept_bytes).count(t) for r in got) for t in copied] == [1] * len(copied) != []

@@ -112,4 +112,47 @@ def test_pipeline_cuts_repeated_passages_of_51_words(spark):
     texts = [f"{words(80)} {shared} {words(80)}" for _ in range(2)] + [words(200)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     kept = {r.doc_id: r.text for r in corpus_pipeline.no_repeated_passages(spark, docs, "").collect()}
-    assert [kept[i] for i in range(3)] == [t.replace(f" {shared} ", "") for t in texts]
+    assert kept[2] == texts[2]
+    assert sorted(kept[i] == texts[i] for i in range(2)) == [False, True]      # the passage stays in one of them
+    assert all(kept[i] in (texts[i], texts[i].replace(f" {shared} ", "")) for i in range(2))
+
+
+def made_up_corpus(spark):
+    """Repeated ids and rows, rows without an id, and columns named like those that operators add."""
+    rng = random.Random(8)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    twice, alone = words(100), words(100)
+    rows = [(1, twice), (2, twice), (2, alone), (3, words(90)), (None, words(80)), (None, twice), (4, None)]
+    rows += [(5, rows[3][1] + " more")] * 2
+    return rows, spark.createDataFrame([(i, t, 0.5, f"{k}", 7, k) for k, (i, t) in enumerate(rows)], "doc_id long, text string, score double, quality string, n_removed int, class_id long")
+
+
+def test_near_duplicates_go_by_row(spark):
+    rows, docs = made_up_corpus(spark)
+    kept = corpus_pipeline.no_near_duplicates(spark, docs, "")
+    assert kept.schema == docs.schema
+    kept = kept.collect()
+    assert all((r.doc_id, r.text) == rows[r.class_id] and (r.score, r.quality, r.n_removed) == (0.5, str(r.class_id), 7) for r in kept)
+    groups = [{0, 1, 5}, {2}, {3, 7, 8}, {4}, {6}]
+    assert sorted(len(g & {r.class_id for r in kept}) for g in groups) == [1] * 5 and len(kept) == 5
+
+
+def test_stages_keep_columns_of_any_name(spark, scratch_dir):
+    _, docs = made_up_corpus(spark)
+    docs = docs.withColumn("lang", F.lit("en"))
+    spark.createDataFrame([(i, i % 2) for i in range(6)], "doc_id long, quality int").write.parquet(f"{scratch_dir}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, scratch_dir)
+        assert kept.columns == docs.columns
+        assert all((r.score, r.quality, r.n_removed) == (0.5, str(r.class_id), 7) for r in kept.collect())
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), scratch_dir).isEmpty()
+
+
+def test_packed_pieces_carry_their_text(spark):
+    long = " ".join(f"w{i}" for i in range(9000))
+    docs = spark.createDataFrame([(1, "a  b\nc"), (2, long), (2, "same id"), (3, None)], "doc_id long, text string")
+    packed = corpus_pipeline.packed_sequences(spark, docs, "").orderBy("doc_id", "n_words", "piece").collect()
+    assert [r.text for r in packed if r.doc_id != 2] == ["a  b\nc", None]
+    pieces = sorted((r.piece, r.text) for r in packed if r.doc_id == 2 and r.text != "same id")
+    assert " ".join(t for _, t in pieces).strip() == long and len(pieces) == 3
