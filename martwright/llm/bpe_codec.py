@@ -23,17 +23,18 @@ from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.text_arrays import text_slices
+from martwright.llm.text_arrays import WORD_SPACE, text_buffer, text_slices, word_bounds
 
-#: Characters that Python treats as white space and tokenizer patterns do not.
-SEPARATORS = regex.compile("[\x1c-\x1f]")
+#: White space beyond ASCII, as a pattern for Arrow.
+WIDE_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 NO_LIMIT = np.iinfo(np.int64).max
 #: Distinct words whose encoding a task remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
 #: Symbols up to which a word is merged without a heap.
 SHORT_WORD = 40
 
@@ -252,19 +253,25 @@ class WordEncoder:
             out[i] = tables.merge([tables.vocab[c] for c in text])
         return out
 
-    def encode(self, text: str) -> tuple[bytes, str]:
-        """Ids as little-endian 32-bit integers, and the decoded text."""
-        pieces = split_pieces(text)
-        self.learn(set(pieces))
-        return self.join(pieces)
+    def encode(self, column: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """For each text its ids as little-endian 32-bit integers, and the decoded text.
 
-    def join(self, pieces: list[str]) -> tuple[bytes, str]:
-        found = [self.known[p] for p in pieces]
-        return b"".join([ids for ids, _ in found]), " ".join([name for _, name in found if name])
-
-
-def split_pieces(text: str) -> list[str]:
-    return regex.split(r"\s+", text) if SEPARATORS.search(text) else text.split()
+        Each distinct piece of the column is encoded once; Arrow puts the results together.
+        """
+        column = pc.replace_substring_regex(pc.fill_null(column, ""), WIDE_SPACE, " ")
+        data, offsets = text_buffer(column)
+        begin, end, first = word_bounds(data, offsets)
+        bounds = np.concatenate([[0], np.cumsum(end - begin)])
+        pieces = pa.LargeStringArray.from_buffers(len(begin), pa.py_buffer(bounds), pa.py_buffer(data[~WORD_SPACE[data]])).dictionary_encode()
+        distinct = pieces.dictionary.to_pylist()
+        self.learn(set(distinct))
+        found = [self.known[p] for p in distinct]
+        ids = pa.array([i for i, _ in found], pa.large_binary()).take(pieces.indices)
+        words = pa.array([w for _, w in found], pa.large_string()).take(pieces.indices)
+        said = pc.greater(pc.binary_length(words), 0)  # a piece may decode to nothing
+        after = np.concatenate([[0], np.cumsum(said.to_numpy(zero_copy_only=False))])[first]
+        joined = lambda parts, ends, between: pc.binary_join(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), parts), between)
+        return joined(ids, first, pa.scalar(b"", pa.large_binary())), joined(words.filter(said), after, pa.scalar(" ", pa.large_string()))
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
@@ -286,9 +293,8 @@ def _encoded(docs: DataFrame, tokenizer_path: str, text: str, added: str, finish
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tables.value)
         for batch in text_slices(batches, text):
-            pieces = [split_pieces(t or "") for t in batch.column(text).to_pylist()]
-            encoder.learn({p for ps in pieces for p in ps})
-            columns = list(zip(*[finish(*encoder.join(ps)) for ps in pieces]))
+            ids, decoded = encoder.encode(batch.column(text))
+            columns = list(zip(*[finish(*found) for found in zip(ids.to_pylist(), decoded.to_pylist())]))
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, columns)], [*batch.schema.names, *names])
 
     return kept.mapInArrow(encode, schema)

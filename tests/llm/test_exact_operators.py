@@ -64,7 +64,7 @@ def test_encoding_equals_the_tokenizers_library(spark, texts):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    odd = ["It's 42 <|endoftext|>x", "ΑΣ ÉTÉ é", "a\x1cb　c", "日本語 😀!!", "The quick-brown fox's " * 3]
+    odd = ["It's 42 <|endoftext|>x", "ΑΣ ÉTÉ é", "a\x1cb　c", "\u2028 x\x85\xa0y \x1f", "　", "日本語 😀!!", "The quick-brown fox's " * 3]
     rows = documents(spark, [*texts, *odd])
     library = Tokenizer.from_file(path)
     for r in bpe_codec.encode_documents(rows, path).collect():
