@@ -1,4 +1,4 @@
-"""Remove byte strings that occur more than once, by prefix-free parsing.
+"""Remove byte strings that occur more than once, found where triggers cut texts alike.
 
 A rolling hash over a few bytes marks *triggers*, and triggers cut every text
 into phrases.  Where two texts share a long string they share its triggers, so
