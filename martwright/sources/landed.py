@@ -36,6 +36,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "feed_payloads": _schema(("payload_id", _L), ("fetched_at", _TS), ("source", _S), ("body", _S)),
     "task_records": _schema(("record_id", _L), ("region", _S), ("run_date", _D), ("outcome", _S),
                             ("processed_at", _TS)),
+    "payment_corrections": _schema(("id", _L), ("order_id", _L), ("payment_method", _S), ("amount", _L),
+                                   ("loaded_at", _TS)),
+    "erasure_requests": _schema(("request_id", _L), ("customer_id", _L), ("requested_at", _TS)),
     "partition_manifest": _schema(("database", _S), ("table_name", _S), ("partition", _S),
                                   ("date_column", _S)),
 }

@@ -10,8 +10,10 @@ can ask which tables a given build id already published and skip them.
 Many tables of one shape can be written by a single job: each is then a
 partition of one folder, and still published and read by its own name.
 
-Nothing here deletes data; unpublished folders of a stopped run stay on the
-shared storage and are listed by :meth:`TableStore.unpublished`.
+Replaced versions stay, since earlier readers may still use them, until
+:meth:`TableStore.remove_replaced` removes those that the same store object
+wrote.  Folders of other runs are never deleted; unpublished ones of a stopped
+run are listed by :meth:`TableStore.unpublished`.
 """
 
 from __future__ import annotations
@@ -63,6 +65,7 @@ class TableStore:
         self.root = f"{base}/{namespace}"
         self.log_path = f"{self.root}/_commits"
         self._written: dict[str, Version] = {}
+        self._made: list[tuple[str, str]] = []  # table and version folder
 
     # -- publishing ---------------------------------------------------------
     def _commits(self) -> DataFrame | None:
@@ -91,6 +94,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self._made.append((name, path))
         version = Version(path, df.schema.json())
         return version._replace(rows=self.open(version).count()) if count_rows else version
 
@@ -177,25 +181,39 @@ class TableStore:
         hit = commits.where((F.col("table_name") == name) & (F.col("build_id") == build_id))
         return hit.limit(1).count() > 0
 
-    def unpublished(self, name: str) -> list[str]:
-        """Version folders of ``name`` that no commit points to (stopped writes)."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
-        fs = folder.getFileSystem(conf)
+    def _folders(self, name: str) -> list[str]:
+        """Every version folder of ``name``, published or not."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(folder):
             return []
+        paths = [status.getPath() for status in fs.listStatus(folder)]
+        return sorted(p.toString() for p in paths if p.getName().startswith("v_"))
+
+    def unpublished(self, name: str) -> list[str]:
+        """Version folders of ``name`` that no commit points to (stopped writes)."""
+        folders, commits = self._folders(name), self._commits()
         seen = set()
-        commits = self._commits()
-        if commits is not None:
-            seen = {r["path"].rstrip("/").split("/")[-1] for r in
-                    commits.where(F.col("table_name") == name).select("path").collect()}
-        out = []
-        for status in fs.listStatus(folder):
-            leaf = status.getPath().getName()
-            if leaf.startswith("v_") and leaf not in seen:
-                out.append(status.getPath().toString())
-        return sorted(out)
+        if folders and commits is not None:
+            seen = {_leaf(r["path"]) for r in commits.where(F.col("table_name") == name).select("path").collect()}
+        return [f for f in folders if _leaf(f) not in seen]
+
+    def replaced(self, name: str) -> list[str]:
+        """Version folders of ``name`` other than the one that readers see."""
+        current = _leaf(self._find([name])[name].path)
+        return [f for f in self._folders(name) if _leaf(f) != current]
+
+    def remove_replaced(self, names: Sequence[str]) -> None:
+        """Remove the versions of ``names`` that this object wrote and that readers no longer see."""
+        current = {v.path for v in self._find(names).values()}
+        for name, path in [m for m in self._made if m[0] in names and m[1] not in current]:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+            self._made.remove((name, path))
+
+
+def _leaf(path: str) -> str:
+    return path.rstrip("/").rsplit("/", 1)[-1]
 
 
 def register_view(df: DataFrame, name: str) -> DataFrame:

@@ -10,7 +10,8 @@ import os
 import duckdb
 
 LANDED = ["shop_customers", "shop_orders", "shop_payments", "metric_sources", "model_graph",
-          "score_rows", "feed_payloads", "task_records", "partition_manifest"]
+          "score_rows", "feed_payloads", "task_records", "partition_manifest",
+          "payment_corrections", "erasure_requests"]
 
 
 def duckdb_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
