@@ -11,6 +11,7 @@ the job, and the error names the file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
@@ -39,15 +40,29 @@ class SeedLoadError(RuntimeError):
     """A seed file holds a row that does not fit its declared schema."""
 
 
+def holds_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a value in the file may go on in the next line.
+
+    The first line of such a value leaves a quote open, so it has an odd number
+    of quotes.  A lone carriage return counts as well.
+    """
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return not lines.where((quotes % 2 == 1) | line.rlike("\r(?s:.)")).isEmpty()
+
+
 def read_seed(spark: SparkSession, path: str, schema: T.StructType | None = None,
-              multiline: bool = True) -> DataFrame:
+              multiline: bool | None = None) -> DataFrame:
     """Read one seed file strictly (``FAILFAST``) with ``schema``.
 
     Without a schema, types are inferred, which needs an extra pass over the
-    file and is meant for exploration only.  Quoted values may hold line
-    breaks, so each file is read in one task; for files too large for that and
-    without such values, turn ``multiline`` off.
+    file and is meant for exploration only.  A file with ``multiline`` values is
+    parsed in one task, any other in as many as its size asks for; left out, a
+    pass over the file's lines finds out which it is.
     """
+    if multiline is None:
+        multiline = holds_line_breaks(spark, path)
     reader = spark.read.options(**READ_OPTIONS).option("mode", "FAILFAST")
     reader = reader.option("multiLine", "true" if multiline else "false")
     if schema is not None:
@@ -58,7 +73,7 @@ def read_seed(spark: SparkSession, path: str, schema: T.StructType | None = None
 
 
 def load_seed(spark: SparkSession, path: str, schema: T.StructType, store, name: str,
-              build_id: str | None = None, multiline: bool = True) -> str:
+              build_id: str | None = None, multiline: bool | None = None) -> str:
     """Load the seed at ``path`` into table ``name`` of ``store``.
 
     The write is where the file is parsed, so a malformed row surfaces there;

@@ -69,6 +69,20 @@ def test_seed_values_may_hold_line_breaks(spark, scratch_dir):
     assert store.read("raw_customers").count() == 4
 
 
+def test_seeds_without_line_breaks_are_read_in_many_tasks(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "long.csv")
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write("id,first_name,last_name,loaded_at\r\n")
+        fh.writelines(f'{i},"a ""b"", c",{"x" * 50},2020-01-02 03:04:05.000000\r\n' for i in range(20_000))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 200_000)
+    try:
+        df = read_seed(spark, path, SCHEMAS["shop_customers"])
+        assert df.rdd.getNumPartitions() > 3
+        assert df.distinct().count() == 20_000 and df.where("""first_name = 'a "b", c'""").count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", 256 * 1024 * 1024)
+
+
 def test_build_then_resume_equals_clean_run(spark, scratch_dir):
     base = data_dir("sf0.001")
     clean = build.run_shop_build(spark, base, scratch_dir, namespace="clean").tables.collect()
