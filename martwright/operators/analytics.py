@@ -24,6 +24,8 @@ Plan notes
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +39,7 @@ from martwright.functions import (
     safe_ratio,
     value_segment,
 )
+from martwright.operators.medians import median_of_counts
 from martwright.operators.sequences import (
     chunked_neighbours,
     hot_keys,
@@ -44,6 +47,7 @@ from martwright.operators.sequences import (
     plain_neighbours,
     split_hot,
 )
+from martwright.session import materialize
 
 MONTHLY_COLUMNS = [
     "order_month", "frequency_segment", "value_segment", "unique_customers", "total_orders",
@@ -155,26 +159,22 @@ def segment_lifetime_profile(lifetimes: DataFrame) -> DataFrame:
     )
 
 
-def _median_amount(approx: bool) -> Column:
-    # medians are taken over whole cents so that interpolation is exact
-    cents = cents_as_double("amount")
-    if approx:
-        return F.percentile_approx(cents, 0.5, 10000) / 100.0
-    return F.percentile(cents, F.lit(0.5)) / 100.0
-
-
 def monthly_segment_analytics(orders: DataFrame, segments: DataFrame, approx: bool = False,
                               chunk_rows: int = 500_000) -> DataFrame:
     """Per order month and segment pair: customers, orders and amount statistics.
 
     Orders of customers missing from ``segments`` are dropped.  A customer is
     counted at the first order of a month, so that no distinct count is needed.
-    With ``approx`` the median is estimated from a mergeable sketch, which keeps
-    memory per group fixed.
+    The same pass over the orders counts each group's amounts, from which the
+    median is taken without holding a group's amounts in one task.  With
+    ``approx`` it is estimated from a mergeable sketch instead.
     """
-    joined = labelled_order_trends(orders, segments, chunk_rows).withColumn("order_month", month_start("order_date"))
+    group = ["order_month", "frequency_segment", "value_segment"]
+    # medians are taken over whole cents so that interpolation is exact
+    joined = labelled_order_trends(orders, segments, chunk_rows) \
+        .select("*", month_start("order_date").alias("order_month"), cents_as_double("amount").alias("cents"))
     amount = F.col("amount")
-    return joined.groupBy("order_month", "frequency_segment", "value_segment").agg(
+    statistics = [
         F.count_if("first_in_month").alias("unique_customers"),
         F.count("order_id").alias("total_orders"),
         F.sum(amount).alias("total_revenue"),
@@ -182,10 +182,18 @@ def monthly_segment_analytics(orders: DataFrame, segments: DataFrame, approx: bo
         F.stddev_samp(amount.cast("double")).alias("order_value_stddev"),
         F.min(amount).alias("min_order_value"),
         F.max(amount).alias("max_order_value"),
-        _median_amount(approx).alias("median_order_value"),
         F.sum("increased").cast("long").alias("orders_with_increased_value"),
         F.avg("rolling_avg_amount").alias("avg_rolling_amount"),
-    ).select(*MONTHLY_COLUMNS)
+    ]
+    if approx:
+        median = (F.percentile_approx("cents", 0.5, 10000) / 100.0).alias("median_order_value")
+        return joined.groupBy(*group).agg(*statistics, median).select(*MONTHLY_COLUMNS)
+    both = materialize(orders.sparkSession, joined.groupingSets([group, [*group, "cents"]], *group, "cents")
+                       .agg(*statistics, F.grouping("cents").alias("all_amounts")), "monthly_amounts")
+    medians = median_of_counts(both.where("all_amounts = 0"), group, "cents", "total_orders")
+    same_group = reduce(lambda a, b: a & b, [F.col(f"g.{c}").eqNullSafe(F.col(f"m.{c}")) for c in group])
+    return both.where("all_amounts = 1").alias("g").join(medians.alias("m"), same_group, "left") \
+        .select("g.*", (F.col("median") / 100.0).alias("median_order_value")).select(*MONTHLY_COLUMNS)
 
 
 def revenue_share(monthly: DataFrame) -> DataFrame:
