@@ -161,13 +161,13 @@ def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_trends(spark: SparkSession, base_dir: str) -> DataFrame:
-    orders = _orders_mart(spark, base_dir)
+    # the trends read the mart along several branches, so it is computed once
+    orders = materialize(spark, _orders_mart(spark, base_dir), "orders_mart")
     return analytics.order_trends(orders)
 
 
 def customer_order_increases(spark: SparkSession, base_dir: str) -> DataFrame:
-    orders = _orders_mart(spark, base_dir)
-    return analytics.customer_order_increases(analytics.order_trends(orders))
+    return analytics.customer_order_increases(order_trends(spark, base_dir))
 
 
 def customer_lifetime_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
