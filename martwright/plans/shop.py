@@ -275,15 +275,15 @@ def approx_customer_analytics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def repeat_purchase_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each first-order cohort that ordered again within 1, 3 and 6 months."""
-    customers, orders = _marts(spark, base_dir)
-    return analytics.repeat_purchase_cohorts(customers, orders)
+    st = staged_tables(spark, base_dir)
+    return analytics.repeat_purchase_cohorts(st.customers, st.orders)
 
 
 def segment_payment_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payments and amount per month, segment pair and payment method."""
     st = staged_tables(spark, base_dir)
-    customers = marts.customers_mart(st.customers, marts.orders_mart(st.orders, st.payments))
-    return analytics.segment_payment_mix(customers, st.orders, st.payments)
+    orders = materialize(spark, marts.orders_mart(st.orders, st.payments), "orders_mart")
+    return analytics.segment_payment_mix(marts.customers_mart(st.customers, orders), orders, st.payments)
 
 
 def order_value_bands(spark: SparkSession, base_dir: str) -> DataFrame:
