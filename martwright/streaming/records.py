@@ -7,22 +7,25 @@
   payloads go to two file sinks, each exactly-once through its own sink log
   and checkpoint.
 * Metric source totals: distinct counts are not incremental, so rows are
-  aggregated per (source table, day, id) in update mode and every batch
-  replaces those totals in a stored table, from which days are summed when
-  they are read.  Each month has buckets of its own, so late rows rewrite only
-  parts of their own old months.
+  aggregated per (source table, day, id) in update mode.  Every batch adds the new
+  totals of the ids it touches to a stored table and leaves earlier ones where
+  they are; readers take the newest of each id and sum them to days.  A batch
+  therefore costs what it brings, however large the table has grown.
 """
 
 from __future__ import annotations
 
+import hashlib
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions import round_half_even
 from martwright.operators.records import explode_people, parse_payloads
-from martwright.session import materialize
-from martwright.sources.buckets import merge_into_buckets, read_bucketed, write_bucketed
+from martwright.sources.buckets import read_bucketed, write_bucketed
+from martwright.sources.tables import TableStore
 from martwright.streaming.landing import landing_stream, start
 
 
@@ -78,14 +81,13 @@ def roster_streams(spark: SparkSession, payloads_path: str, people_path: str, qu
 
 GROUP = ["domain", "source_no", "created_day"]
 PER_ID_SCHEMA = ("domain string, source_no int, created_day date, id bigint, rows bigint, "
-                 "value_sum double, values bigint")
-BUCKETS_PER_MONTH = 16
+                 "value_sum double, values bigint, written_at bigint")
+PER_ID, START = "per_id", "start"
 
 
-def init_metric_totals(spark: SparkSession, out_root: str, buckets: int = BUCKETS_PER_MONTH) -> None:
-    """Store an empty table of metric rows per id for a stream to fill."""
-    write_bucketed(spark.createDataFrame([], PER_ID_SCHEMA), f"{out_root}/per_id", [*GROUP, "id"],
-                   buckets, month_of="created_day")
+def init_metric_totals(spark: SparkSession, out_root: str) -> None:
+    """Store an empty table of metric rows per id for a stream to fill; totals stored before no longer count."""
+    TableStore(spark, out_root, PER_ID).write(START, spark.createDataFrame([], PER_ID_SCHEMA), count_rows=False)
 
 
 def metric_totals_stream(spark: SparkSession, sources_path: str, out_root: str, checkpoint: str,
@@ -97,19 +99,26 @@ def metric_totals_stream(spark: SparkSession, sources_path: str, out_root: str,
     per_id = rows.groupBy(*GROUP, "id").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("value_1").alias("value_sum"),
         F.count("value_1").alias("values"))
+    store, run = TableStore(spark, out_root, PER_ID), hashlib.md5(checkpoint.encode()).hexdigest()
 
-    def replace_ids(batch: DataFrame, epoch_id: int) -> None:
-        totals = materialize(spark, batch, "metric_ids")
-        merge_into_buckets(spark, f"{out_root}/per_id", totals, totals, [*GROUP, "id"])
+    def add_totals(batch: DataFrame, epoch_id: int) -> None:
+        # a replayed batch has the same name and so takes the place of its first write
+        totals = batch.withColumn("written_at", F.lit(time.time_ns())).hint("rebalance")
+        store.write(f"{run}_{epoch_id}", totals, count_rows=False)
 
     writer = per_id.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
-        .foreachBatch(replace_ids)
+        .foreachBatch(add_totals)
     return start(writer, trigger, "metric_totals_upkeep")
 
 
 def read_metric_totals(spark: SparkSession, out_root: str) -> DataFrame:
     """Rows, distinct ids and the value_1 sum (NULL if none) per source table and day."""
-    per_id = read_bucketed(spark, f"{out_root}/per_id")
+    batches = {r["table_name"]: r for r in TableStore(spark, out_root, PER_ID).published().collect()}
+    if START not in batches:
+        raise FileNotFoundError(f"no metric totals have been started at {out_root}")
+    paths = [r["path"] for r in batches.values() if r["seq"] >= batches[START]["seq"]]
+    newest = F.max_by(F.struct("rows", "value_sum", "values"), "written_at").alias("newest")
+    per_id = spark.read.schema(PER_ID_SCHEMA).parquet(*paths).groupBy(*GROUP, "id").agg(newest).select(*GROUP, "id", "newest.*")
     return per_id.groupBy(*GROUP).agg(
         F.sum("rows").cast("long").alias("rows"), F.count("id").alias("distinct_ids"),
         F.when(F.sum("values") > 0, F.sum("value_sum")).alias("sum_value_1"))

@@ -121,3 +121,20 @@ def test_task_roster_and_metric_streams(spark, scratch_dir):
     for k in w:
         assert g[k][:2] == w[k][:2]
         assert (g[k][2] is None and w[k][2] is None) or abs(g[k][2] - w[k][2]) < 1e-6 * max(1, abs(w[k][2]))
+
+
+def test_metric_batches_store_only_the_ids_they_bring(spark, scratch_dir):
+    day = dt.datetime(2024, 1, 1)
+    row = lambda i, value: ("d", 1, i, "n", day, day, value, None, None, None, None)
+    batches = [[row(i, 1.0) for i in range(200)], [row(7, 5.0)], [row(7, None), row(900, 2.0)]]  # made up for the test
+    srec.init_metric_totals(spark, scratch_dir)
+    stored = []
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, SCHEMAS["metric_sources"]).coalesce(1).write.parquet(f"{scratch_dir}/landing/slice_{i}")
+        run_to_end(srec.metric_totals_stream(spark, f"{scratch_dir}/landing/*", scratch_dir, f"{scratch_dir}/ck"))
+        stored.append(spark.read.option("recursiveFileLookup", "true").schema("id bigint").parquet(f"{scratch_dir}/per_id")
+                      .where("id is not null").count())
+    assert stored == [200, 201, 203]
+    assert [tuple(r)[3:] for r in srec.read_metric_totals(spark, scratch_dir).collect()] == [(203, 201, 207.0)]
+    srec.init_metric_totals(spark, scratch_dir)
+    assert srec.read_metric_totals(spark, scratch_dir).count() == 0
