@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.sources.landed import SCHEMAS
@@ -32,6 +33,17 @@ def landed_rows(spark: SparkSession, path: str, table: str) -> DataFrame:
         return spark.createDataFrame([], SCHEMAS[table])
 
 
+def file_time() -> F.Column:
+    """When the file of a row was last written, in milliseconds."""
+    return F.unix_millis("_metadata.file_modification_time")
+
+
+def newest_file_time(spark: SparkSession, path: str, table: str) -> int | None:
+    """The latest :func:`file_time` of the rows in ``path``; None if there are none."""
+    rows = landed_rows(spark, path, table)
+    return rows.agg(F.max(file_time())).first()[0] if rows.inputFiles() else None
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query and surface its failure, if any."""
     query.awaitTermination()

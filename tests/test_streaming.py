@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators import marts, records, staging
@@ -85,6 +86,37 @@ def test_orders_mart_follows_corrected_and_moved_payments(spark, scratch_dir):
         assert sorted(map(str, read_bucketed(spark, f"{scratch_dir}/mart").collect())) == sorted(map(str, want.collect()))
 
 
+def test_waiting_files_are_merged_once_and_a_stopped_merge_is_made_up_for(spark, scratch_dir, monkeypatch):
+    day = lambda d: dt.datetime(2019, 3, d)
+    # made up for the test: order i lands on day i, and its payment moves to the next order a day later
+    orders = [(i, 7, dt.date(2019, 3, i), "placed", day(i)) for i in range(1, 7)]
+    payments = [(i, i + moved, "coupon", 100 * i, day(i + moved)) for i in range(1, 7) for moved in (0, 1)]
+    for i in range(1, 5):
+        spark.createDataFrame(orders[i - 1:i], SCHEMAS["shop_orders"]).coalesce(1).write.parquet(f"{scratch_dir}/o/{i}")
+        spark.createDataFrame(payments[2 * i - 2:2 * i], SCHEMAS["shop_payments"]).coalesce(1).write.parquet(f"{scratch_dir}/p/{i}")
+    sshop.init_daily_revenue(spark, f"{scratch_dir}/out", 2)
+    run = lambda: run_to_end(sshop.daily_revenue_stream(spark, f"{scratch_dir}/o/*", f"{scratch_dir}/p/*", f"{scratch_dir}/out",
+                                                        f"{scratch_dir}/ck", max_files_per_trigger=1))
+    merges, merge = [], sshop.merge_into_buckets
+
+    def stop_once(spark, path, *rows):
+        merges.append(path.rsplit("/", 1)[1])
+        if len(merges) == 2:
+            raise RuntimeError("stopped before the days are changed")
+        merge(spark, path, *rows)
+
+    monkeypatch.setattr(sshop, "merge_into_buckets", stop_once)
+    with pytest.raises(Exception, match="stopped before"):
+        run()
+    assert merges == ["per_order", "per_day"]
+    for i in (5, 6):
+        spark.createDataFrame(orders[i - 1:i], SCHEMAS["shop_orders"]).coalesce(1).write.parquet(f"{scratch_dir}/o/{i}")
+    run()
+    assert merges[2:] == ["per_order", "per_day"] * 2  # the stopped one again, then both new files together
+    got = {r["order_date"].day: (r["orders"], r["paid_orders"], r["revenue"]) for r in sshop.read_daily_revenue(spark, f"{scratch_dir}/out").collect()}
+    assert got == {1: (1, 0, None), **{d: (1, 1, d - 1) for d in range(2, 6)}, 6: (1, 0, None)}
+
+
 def test_task_roster_and_metric_streams(spark, scratch_dir):
     base = data_dir("sf0.001")
     tasks = spark.read.schema(SCHEMAS["task_records"]).parquet(f"{base}/task_records.parquet")
