@@ -117,6 +117,20 @@ def test_waiting_files_are_merged_once_and_a_stopped_merge_is_made_up_for(spark,
     assert got == {1: (1, 0, None), **{d: (1, 1, d - 1) for d in range(2, 6)}, 6: (1, 0, None)}
 
 
+def test_orders_mart_takes_all_waiting_files_in_one_merge(spark, scratch_dir, monkeypatch):
+    day = lambda d: dt.datetime(2019, 3, d)
+    for i in range(1, 5):  # made up for the test
+        spark.createDataFrame([(i, 7, dt.date(2019, 3, i), "placed", day(i))], SCHEMAS["shop_orders"]).coalesce(1).write.parquet(f"{scratch_dir}/o/{i}")
+    spark.createDataFrame([(1, 2, "coupon", 300, day(1))], SCHEMAS["shop_payments"]).coalesce(1).write.parquet(f"{scratch_dir}/p/1")
+    sshop.init_mart(spark, f"{scratch_dir}/mart", 2)
+    merges, merge = [], sshop.merge_into_buckets
+    monkeypatch.setattr(sshop, "merge_into_buckets", lambda *args: (merges.append(1), merge(*args)))
+    run_to_end(sshop.orders_mart_stream(spark, f"{scratch_dir}/o/*", f"{scratch_dir}/p/*", f"{scratch_dir}/mart",
+                                        f"{scratch_dir}/ck", max_files_per_trigger=1))
+    assert len(merges) == 1
+    assert {r["order_id"]: r["amount"] for r in read_bucketed(spark, f"{scratch_dir}/mart").collect()} == {1: None, 2: 3, 3: None, 4: None}
+
+
 def test_task_roster_and_metric_streams(spark, scratch_dir):
     base = data_dir("sf0.001")
     tasks = spark.read.schema(SCHEMAS["task_records"]).parquet(f"{base}/task_records.parquet")
