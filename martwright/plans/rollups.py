@@ -12,6 +12,7 @@ from martwright.sources.landed import read_landed
 from martwright.sources.tables import TableStore
 
 ROLLUP_NAMESPACE = "rollups"
+ROWS_PER_TASK = 200_000
 
 
 def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -56,6 +57,16 @@ def approx_heavy_metric_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollups.heavy_names(read_landed(spark, base_dir, "metric_sources"))
 
 
+def rows_by_record(store: TableStore, models: Sequence[str]) -> DataFrame:
+    """Stored rows of ``models``, dealt by record into parts whose number follows the rows.
+
+    Nearly every record is a group of its own in the layers that read them, so a
+    task holds about as many groups as it reads rows, however large the tables are.
+    """
+    parts = store.stored_rows(models) // ROWS_PER_TASK + 1
+    return store.read_parts(models).repartition(parts, "id", "name", "created_at")
+
+
 def build_models(sources: DataFrame, graph: DataFrame, store: TableStore, only: Sequence[str] | None = None,
                  build_id: str | None = None) -> None:
     """Write the tables of the graph's models, or of those in ``only``, from the stored tables of their inputs.
@@ -80,7 +91,8 @@ def build_models(sources: DataFrame, graph: DataFrame, store: TableStore, only:
             rows = rollups.raw_layer(sources, chosen, small)
         else:
             inputs = sorted({i for row in models[layer] for i in row["inputs"]})
-            rows = build(store.read_parts(inputs), chosen, small)
+            # marts have few groups, which are best summed where their rows lie
+            rows = build(store.read_parts(inputs) if layer == "mart" else rows_by_record(store, inputs), chosen, small)
         store.write_parts(f"{layer}_models", rows, "model", [row["model"] for row in models[layer]], build_id)
 
 

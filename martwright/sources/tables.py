@@ -160,6 +160,10 @@ class TableStore:
             folders.setdefault(version._replace(rows=None), []).append(name)
         return reduce(DataFrame.unionByName, [self.open(v).where(F.col(v.part_column).isin(n)) for v, n in folders.items()])
 
+    def stored_rows(self, names: Sequence[str]) -> int:
+        """Rows of several tables together, as counted when they were written."""
+        return sum(v.rows or 0 for v in self._find(names).values())
+
     def published(self, build_id: str | None = None) -> DataFrame:
         """Latest published version of every table, optionally of one build."""
         latest = self._latest()

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators import rollups, scoring
+from martwright.plans import rollups as rollup_plans
 from martwright.sources.landed import SCHEMAS
+from martwright.sources.tables import TableStore
 
 
 def score_rows(spark, n=400, groups=5):
@@ -161,3 +163,15 @@ def test_every_model_can_be_read_by_name(spark, scratch_dir):
     assert empty.count() == 0 and "metric_1" in empty.columns
     with pytest.raises(FileNotFoundError):
         rollup_jobs.read_model(spark, "other", scratch_dir)
+
+
+def test_stored_rows_are_dealt_into_parts_that_follow_their_number(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(rollup_plans, "ROWS_PER_TASK", 100)
+    store = TableStore(spark, scratch_dir)
+    for copies, parts in ((2, 5), (10, 21)):
+        rows = spark.range(100 * copies).selectExpr("'m' as model", "id", "'n' as name", "timestamp_ntz'2024-01-01 00:00:00' as created_at")
+        store.write_parts("models", rows.union(rows), "model", ["m"])
+        dealt = rollup_plans.rows_by_record(store, ["m"]).withColumn("part", F.spark_partition_id())
+        assert dealt.rdd.getNumPartitions() == parts
+        assert dealt.groupBy("id").agg(F.count_distinct("part").alias("parts"), F.count("id").alias("rows")) \
+            .where("parts = 1 and rows = 2").count() == 100 * copies
