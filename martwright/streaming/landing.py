@@ -33,15 +33,19 @@ def landed_rows(spark: SparkSession, path: str, table: str) -> DataFrame:
         return spark.createDataFrame([], SCHEMAS[table])
 
 
-def file_time() -> F.Column:
-    """When the file of a row was last written, in milliseconds."""
-    return F.unix_millis("_metadata.file_modification_time")
+def file_of_row() -> list[F.Column]:
+    """The file a row came from, and when that was last written, in milliseconds."""
+    return [F.col("_metadata.file_path").alias("file"), F.unix_millis("_metadata.file_modification_time").alias("file_time")]
 
 
-def newest_file_time(spark: SparkSession, path: str, table: str) -> int | None:
-    """The latest :func:`file_time` of the rows in ``path``; None if there are none."""
-    rows = landed_rows(spark, path, table)
-    return rows.agg(F.max(file_time())).first()[0] if rows.inputFiles() else None
+def newest_files(rows: DataFrame) -> dict[str, tuple[int, int]]:
+    """Per table (``landed_in``) of the rows, the latest ``file_time`` and how many files have it.
+
+    Files often share a time: some file systems keep whole seconds only.
+    """
+    per_time = rows.groupBy("landed_in", "file_time").agg(F.count_distinct("file").alias("files"))
+    newest = per_time.groupBy("landed_in").agg(F.max(F.struct("file_time", "files")))
+    return {table: tuple(files) for table, files in newest.collect()}
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -35,11 +35,11 @@ from martwright.plans.upsert import recompute_orders
 from martwright.session import materialize
 from martwright.sources.buckets import DEFAULT_BUCKETS, merge_into_buckets, read_bucketed, write_bucketed
 from martwright.sources.tables import TableStore
-from martwright.streaming.landing import file_time, landed_rows, landing_stream, newest_file_time, start
+from martwright.streaming.landing import file_of_row, landed_rows, landing_stream, newest_files, start
 
 MART_SCHEMA = "order_id bigint, customer_id bigint, order_date date, status string, " + ", ".join(
     f"{c} decimal(28,2)" for c in [*(f"{m}_amount" for m in PAYMENT_METHODS), "amount"])
-KEY_SCHEMA = "order_id bigint, payment_id bigint, landed_in string, file_time bigint"
+KEY_SCHEMA = "order_id bigint, payment_id bigint, landed_in string, file string, file_time bigint"
 
 
 def init_mart(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
@@ -57,32 +57,35 @@ def touched_by(keys: DataFrame, payments: DataFrame) -> DataFrame:
 class LandedKeys:
     """The stored keys of a stream's batches, and which of them the mart has not taken in yet."""
 
-    def __init__(self, spark: SparkSession, mart_path: str, run: str, newest: dict[str, int | None]) -> None:
+    def __init__(self, spark: SparkSession, mart_path: str, run: str, newest: dict[str, tuple[int, int]]) -> None:
         self.spark, self.run = spark, run
         self.store = TableStore(spark, mart_path, "_landed_keys")
-        # files that had landed when the stream started, by the time of the newest one of each table
-        self.newest = {table: t for table, t in newest.items() if t is not None}
+        # what had landed when the stream started: the newest file time of each table, and how many files have it
+        self.newest = newest
         stored = {r["table_name"]: r["path"] for r in self.store.published(run).select("table_name", "path").collect()}
         merged = stored.pop(f"{run}_merged", None)
         last = self.spark.read.parquet(merged).first()["epoch"] if merged else -1
         self.begun = {int(name.rsplit("_", 1)[1]): path for name, path in stored.items()}
         self.pending = {epoch: path for epoch, path in self.begun.items() if epoch > last}
-        self.taken = self._newest_taken(list(self.begun.values()))
+        self.taken: dict[str, tuple[int, int]] = {}
+        if self.begun:
+            self._take(list(self.begun.values()))
 
-    def _newest_taken(self, paths: list[str]) -> dict[str, int]:
-        if not paths:
-            return {}
-        return {r[0]: r[1] for r in self.spark.read.schema(KEY_SCHEMA).parquet(*paths).groupBy("landed_in").agg(F.max("file_time")).collect()}
+    def _take(self, paths: list[str]) -> None:
+        """Note the newest files behind stored keys; batches share no file, so those of one time add up."""
+        for table, (time, files) in newest_files(self.spark.read.schema(KEY_SCHEMA).parquet(*paths)).items():
+            known_time, known_files = self.taken.get(table, (time, 0))
+            self.taken[table] = (time, known_files + files) if time == known_time else max((time, files), self.taken[table])
 
     def add(self, keys: DataFrame, epoch_id: int) -> None:
         """Store the keys of a batch; a replayed batch takes the place of its first write."""
         self.pending[epoch_id] = self.store.write(f"{self.run}_{epoch_id}", keys, self.run, count_rows=False)
-        for table, t in self._newest_taken([self.pending[epoch_id]]).items():
-            self.taken[table] = max(t, self.taken.get(table, t))
+        if epoch_id not in self.begun:
+            self._take([self.pending[epoch_id]])
 
     def can_wait(self, epoch_id: int) -> bool:
         """Whether a later batch of this run is sure to come; one that was begun before may have changed tables and must end that."""
-        return epoch_id not in self.begun and any(self.taken.get(table, t - 1) < t for table, t in self.newest.items())
+        return epoch_id not in self.begun and any(self.taken.get(table, (0, 0)) < files for table, files in self.newest.items())
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(KEY_SCHEMA).parquet(*self.pending.values())
@@ -110,11 +113,14 @@ def orders_mart_stream(spark: SparkSession, orders_path: str, payments_path: str
     orders = landing_stream(spark, orders_path, "shop_orders", max_files_per_trigger)
     payments = landing_stream(spark, payments_path, "shop_payments", max_files_per_trigger)
     keys = orders.select(F.col("id").alias("order_id"), F.lit(None).cast("bigint").alias("payment_id"),
-                         F.lit("shop_orders").alias("landed_in"), file_time().alias("file_time")) \
-        .union(payments.select("order_id", F.col("id").alias("payment_id"), F.lit("shop_payments"), file_time()))
-    landed = LandedKeys(spark, mart_path, hashlib.md5(checkpoint.encode()).hexdigest(), {
-        "shop_orders": newest_file_time(spark, orders_path, "shop_orders"),
-        "shop_payments": newest_file_time(spark, payments_path, "shop_payments")})
+                         F.lit("shop_orders").alias("landed_in"), *file_of_row()) \
+        .union(payments.select("order_id", F.col("id").alias("payment_id"), F.lit("shop_payments"), *file_of_row()))
+    newest = {}
+    for table, path in (("shop_orders", orders_path), ("shop_payments", payments_path)):
+        rows = landed_rows(spark, path, table)
+        if rows.inputFiles():
+            newest |= newest_files(rows.select(F.lit(table).alias("landed_in"), *file_of_row()))
+    landed = LandedKeys(spark, mart_path, hashlib.md5(checkpoint.encode()).hexdigest(), newest)
 
     def replace_touched(batch: DataFrame, epoch_id: int) -> None:
         landed.add(batch, epoch_id)

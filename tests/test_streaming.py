@@ -1,6 +1,8 @@
 """Streams stopped midway and restarted end where one batch run ends."""
 
 import datetime as dt
+import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -131,6 +133,23 @@ def test_orders_mart_takes_all_waiting_files_in_one_merge(spark, scratch_dir, mo
     assert {r["order_id"]: r["amount"] for r in read_bucketed(spark, f"{scratch_dir}/mart").collect()} == {1: None, 2: 3, 3: None, 4: None}
 
 
+def test_files_of_one_time_take_one_merge(spark, scratch_dir, monkeypatch):
+    day = lambda d: dt.datetime(2019, 3, d)
+    merges, merge = [], sshop.merge_into_buckets
+    monkeypatch.setattr(sshop, "merge_into_buckets", lambda *args: (merges.append(1), merge(*args)))
+    sshop.init_mart(spark, f"{scratch_dir}/mart", 2)
+    for newest in (4, 7):  # the second run finds the files of the first as well
+        for i in range(newest - 3, newest):  # made up for the test
+            spark.createDataFrame([(i, 7, dt.date(2019, 3, i), "placed", day(i))], SCHEMAS["shop_orders"]).coalesce(1).write.parquet(f"{scratch_dir}/o/{i}")
+            spark.createDataFrame([(i, i, "coupon", 100 * i, day(i))], SCHEMAS["shop_payments"]).coalesce(1).write.parquet(f"{scratch_dir}/p/{i}")
+            for file in (f for table in "op" for f in Path(scratch_dir, table, str(i)).glob("part-*")):
+                os.utime(file, (1_700_000_000 + newest,) * 2)  # as on file systems that keep whole seconds
+        run_to_end(sshop.orders_mart_stream(spark, f"{scratch_dir}/o/*", f"{scratch_dir}/p/*", f"{scratch_dir}/mart",
+                                            f"{scratch_dir}/ck", max_files_per_trigger=1))
+    assert len(merges) == 2
+    assert {r["order_id"]: r["amount"] for r in read_bucketed(spark, f"{scratch_dir}/mart").collect()} == {i: i for i in range(1, 7)}
+
+
 def test_task_roster_and_metric_streams(spark, scratch_dir):
     base = data_dir("sf0.001")
     tasks = spark.read.schema(SCHEMAS["task_records"]).parquet(f"{base}/task_records.parquet")
